@@ -1,0 +1,31 @@
+"""Metric and mart jobs agree with their DuckDB statements on real and odd tables."""
+
+import pytest
+
+from tests.conftest import data_dir, duck_rows, rows_of
+from topicfolio.operators import metrics_sql as S
+from topicfolio.plans import marts_jobs as J
+
+QUERIES = [
+    "concept_period_facts", "unit_period_totals", "globals_by_period", "global_concept_counts", "concepts_dim",
+    "unit_concept_period", "location_quotient", "latest_panel_rows", "lq_growth", "critical_mass",
+    "critical_mass_matrix", "concept_labels", "unit_concept_latest", "global_momentum", "gap_portfolio",
+    "portfolio_treemap", "matrix_points", "treemap_nodes", "top_gaps", "gap_table", "matrix_extents",
+    "unit_dashboard_slice",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_sql(spark, data_root, folder, name):
+    d = data_dir(data_root, folder)
+    got = rows_of(getattr(J, name)(spark, d))
+    want = duck_rows(d, getattr(S, name.upper() + "_SQL"))
+    assert got == want
+
+
+def test_gap_portfolio_order(spark, data_root):
+    rows = J.gap_portfolio(spark, data_dir(data_root, "sf0.001")).collect()
+    keys = [(-r["gap_score"], r["unit_id"], r["concept_id"]) for r in rows]
+    assert keys == sorted(keys)
+    assert all(r["gap_score"] == 0 or r["lq"] is None or r["lq"] < 1 for r in rows)
