@@ -10,12 +10,17 @@ shipped to the executors inside the matching function.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Ship these helpers to Python workers by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def compiles(pattern: str | None) -> bool:
