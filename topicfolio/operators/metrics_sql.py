@@ -168,3 +168,7 @@ UNION ALL SELECT 'gaps_opportunities', count(*) FROM gaps
 UNION ALL SELECT 'critical_mass_matrix', count(*) FROM matrix
 UNION ALL SELECT 'portfolio_treemap', count(*) FROM treemap
 """)
+
+# Streaming queries end at the same tables as their batch counterparts.
+GLOBAL_COUNTS_STREAM_SQL = GLOBAL_CONCEPT_COUNTS_SQL
+LATEST_MARTS_STREAM_SQL = UNIT_CONCEPT_LATEST_SQL
