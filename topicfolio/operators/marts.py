@@ -38,21 +38,21 @@ def global_momentum(totals: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     return ranked.where(F.col("rk") == 1).select("concept_id", growth.alias("global_growth"))
 
 
-def concept_labels(works: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Display label per concept: taxonomy label, else greatest harvested label, else the ID."""
+def labels_from_dim(dim: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Display label per concept of ``dim``: taxonomy label, else harvested label, else the ID."""
     tax = taxonomy.select(F.col("id").alias("concept_id"), F.col("label").alias("tax_label")).where(
         F.col("tax_label").isNotNull()
     )
-    return (
-        concepts_dim(works)
-        .join(tax, "concept_id", "left")
-        .select(
-            "concept_id",
-            F.coalesce("tax_label", "concept_label_openalex", "concept_id").alias("concept_label"),
-        )
+    return dim.join(tax, "concept_id", "left").select(
+        "concept_id", F.coalesce("tax_label", "concept_label_openalex", "concept_id").alias("concept_label")
     )
 
 
+def concept_labels(works: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Display label per concept: taxonomy label, else greatest harvested label, else the ID."""
+    return labels_from_dim(concepts_dim(works), taxonomy)
+
+
 def build_snapshot(works: DataFrame, totals: DataFrame, taxonomy: DataFrame, *, unit_col: str = "institution_ror",
                    levels=DEFAULT_LEVELS, n: int = DEFAULT_N, threshold: int = DEFAULT_THRESHOLD,
                    as_of: dt.date | str | None = None) -> DataFrame:
@@ -62,10 +62,16 @@ def build_snapshot(works: DataFrame, totals: DataFrame, taxonomy: DataFrame, *,
     ``active_hits`` (NULL as 0), ``has_critical_mass`` and ``global_growth``.
     """
     facts = concept_period_facts(works, unit_col=unit_col, levels=levels, as_of=as_of)
+    return snapshot_from_facts(facts, concepts_dim(works), totals, taxonomy, n=n, threshold=threshold)
+
+
+def snapshot_from_facts(facts: DataFrame, dim: DataFrame, totals: DataFrame, taxonomy: DataFrame, *,
+                        n: int = DEFAULT_N, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The snapshot from already counted facts and a concept label dimension."""
     snap = snapshot(facts, totals, n=n)
     hits = F.coalesce(F.col("active_author_hits"), F.lit(0)).cast("bigint")
     return (
-        snap.join(concept_labels(works, taxonomy), "concept_id", "left")
+        snap.join(labels_from_dim(dim, taxonomy), "concept_id", "left")
         .join(global_momentum(totals, n=n), "concept_id", "left")
         .select(
             *snap.columns, "concept_label", "global_growth",

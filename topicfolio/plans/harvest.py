@@ -29,9 +29,14 @@ def harvest_works(records: DataFrame, roster: DataFrame, aliases: DataFrame, ove
     alias patterns that do not compile are skipped and logged.
     """
     counts = roster_id_counts(roster_ids(roster))
-    rule_table = alias_rule_table(aliases)
-    current = with_dates(dedupe_work_records(records)).where(since_condition(start))
-    pairs = roster_pairs(current, counts, keep=["published_date", "year", "concepts"])
+    return harvest_current(dedupe_work_records(records), counts, alias_rule_table(aliases), overrides, start)
+
+
+def harvest_current(current: DataFrame, id_counts: DataFrame, rule_table: DataFrame, overrides: DataFrame,
+                    start: dt.date | str = DEFAULT_START) -> DataFrame:
+    """The harvest of records already reduced to one version per work, with prepared seeds."""
+    dated = with_dates(current).where(since_condition(start))
+    pairs = roster_pairs(dated, id_counts, keep=["published_date", "year", "concepts"])
     resolved = resolve(pairs, rule_table, overrides)
     keep = ["work_id", "published_date", "year", "author_openalex_id", "raw_affiliation", "unit_id_auto",
             "unit_name_auto", "institution_ror", "roster_rows"]
