@@ -30,15 +30,26 @@ def global_concept_counts(works: DataFrame) -> DataFrame:
     )
 
 
-def approx_global_concept_counts(works: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of :func:`global_concept_counts` with relative error ``rsd``.
+# log2 of the HLL sketch size: 2^14 slots, about 0.8% relative standard error at large
+# cardinalities; small groups are kept as exact lists of item hashes.
+DEFAULT_LG_K = 14
 
-    The estimate needs one fixed-size sketch per group instead of a shuffle
-    of every (group, work) pair, so it stays cheap when groups are huge.
+
+def approx_distinct(c, lg_k: int = DEFAULT_LG_K):
+    """Estimated distinct count of ``c`` per group, from a mergeable HLL sketch; at least 1."""
+    return F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(1)).cast("bigint")
+
+
+def approx_global_concept_counts(works: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Sketch estimate of :func:`global_concept_counts`.
+
+    Each task builds one fixed-size sketch per group and only sketches are
+    shuffled, instead of every distinct (group, work) pair, so huge groups
+    stay cheap; small groups are counted exactly.
     """
     return (
         works.groupBy("concept_id", F.col("year").alias("period"))
-        .agg(F.greatest(F.approx_count_distinct("work_id", rsd), F.lit(1)).cast("bigint").alias("global_works"))
+        .agg(approx_distinct(F.col("work_id"), lg_k).alias("global_works"))
     )
 
 
@@ -67,15 +78,14 @@ def concept_period_facts(works: DataFrame, unit_col: str = "institution_ror", le
 
 
 def approx_concept_period_facts(works: DataFrame, unit_col: str = "institution_ror", levels=DEFAULT_LEVELS,
-                                rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the works and authors of :func:`concept_period_facts`."""
+                                lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Sketch estimates of the distinct works and authors of :func:`concept_period_facts`."""
     return (
         level_filter(works, levels)
         .groupBy(F.col(unit_col).alias("unit_id"), "concept_id", F.col("year").alias("period"))
         .agg(
-            F.greatest(F.approx_count_distinct("work_id", rsd), F.lit(1)).cast("bigint").alias("works"),
-            F.greatest(F.approx_count_distinct("author_openalex_id", rsd), F.lit(1)).cast("bigint")
-            .alias("authors_touching"),
+            approx_distinct(F.col("work_id"), lg_k).alias("works"),
+            approx_distinct(F.col("author_openalex_id"), lg_k).alias("authors_touching"),
         )
     )
 

@@ -92,7 +92,10 @@ def rollup(latest: DataFrame, nodes: DataFrame, ancestor_pairs: DataFrame) -> Da
     """
     own = nodes.select(F.col("id").alias("concept_id"), F.col("id").alias("area_id"), F.lit(0).alias("depth"))
     up = ancestor_pairs.select(F.col("id").alias("concept_id"), F.col("ancestor").alias("area_id"), "depth")
-    areas = broadcast_if_small(own.unionByName(up))
+    # A node on a cycle is its own ancestor too; keep each (concept, area) once.
+    areas = broadcast_if_small(
+        own.unionByName(up).groupBy("concept_id", "area_id").agg(F.min("depth").alias("depth"))
+    )
     labels = broadcast_if_small(nodes.select(
         F.col("id").alias("area_id"), F.col("label").alias("area_label"), F.col("level").alias("area_level")
     ))
