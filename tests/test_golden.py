@@ -145,7 +145,9 @@ def test_unit_cascade(spark):
     ids = spark.createDataFrame([("a1", 1), ("a9", 1)], "openalex_id string, roster_rows long")
     rule_table = seeds.alias_rule_table(spark.createDataFrame(RULES, schemas.ALIAS_RULES))
     overrides = spark.createDataFrame([("a9", " unit:micro ", "Micro", 1)], schemas.OVERRIDES)
-    resolved = attribution.resolve(attribution.roster_pairs(recs, ids), rule_table, overrides)
+    rules = seeds.load_alias_rules(rule_table)
+    assert rules.invalid == [5]
+    resolved = attribution.resolve(attribution.roster_pairs(recs, ids), rules, overrides)
     got = {r.work_id: (r.unit_id_auto, r.institution_ror, r.step) for r in resolved.collect()}
     assert got == {w: (u, k, s) for (w, _a, _r, _i, u, k, s) in CASCADE}
     invalid = [r.rule_order for r in rule_table.where(~F.col("valid")).collect()]

@@ -11,7 +11,10 @@ name), and the unit resolved by the first step that applies:
 4. the author's own bucket ``author:<id>``.
 
 Everything but the regex search is built-in expressions over arrays and
-structs; seeds are joined with size-checked broadcasts.
+structs.  Joins with the roster and the seeds carry no broadcast hints:
+Spark broadcasts a side when its estimated or, under adaptive execution,
+measured size is below the broadcast threshold, and falls back to a
+sort-merge join (with skew splitting) beyond it.
 """
 
 from __future__ import annotations
@@ -21,9 +24,8 @@ from pyspark.sql import functions as F
 
 from topicfolio.functions.pyregex import first_match
 from topicfolio.functions.text import blank_to_null, ustrip
-from topicfolio.operators.seeds import override_table, ranked_valid_rules
+from topicfolio.operators.seeds import AliasRules, override_table
 from topicfolio.schemas import INSTITUTION
-from topicfolio.session import broadcast_if_small
 
 
 def best_institution(institutions: Column) -> Column:
@@ -86,10 +88,10 @@ def roster_pairs(current: DataFrame, id_counts: DataFrame, keep: list | None = N
     """Distinct (roster author, work) pairs with the author's authorship and ``roster_rows``.
 
     ``id_counts`` has one row per distinct roster ID (``openalex_id``,
-    ``roster_rows``); it is broadcast when its size allows.
+    ``roster_rows``), so the join key is unique on the roster side.
     """
     slots = author_slots(current, keep)
-    ids = broadcast_if_small(id_counts.withColumnRenamed("openalex_id", "author_openalex_id"))
+    ids = id_counts.withColumnRenamed("openalex_id", "author_openalex_id")
     return slots.join(ids, "author_openalex_id").select(
         "work_id", *(keep or []), "author_openalex_id", "position", "authorship", "roster_rows"
     )
@@ -124,28 +126,25 @@ def with_candidate(pairs: DataFrame) -> DataFrame:
     return out.withColumn("haystack", hay).drop("_inst")
 
 
-def with_alias_match(pairs: DataFrame, rule_table: DataFrame) -> DataFrame:
+def with_alias_match(pairs: DataFrame, rules: AliasRules) -> DataFrame:
     """Adds ``rule_order`` of the first valid rule by rank found in the haystack (NULL if none)."""
-    rules = ranked_valid_rules(rule_table)
-    return pairs.withColumn("rule_order", first_match(F.col("haystack"), rules))
+    return pairs.withColumn("rule_order", first_match(F.col("haystack"), rules.ranked))
 
 
-def alias_matches(pairs: DataFrame, rule_table: DataFrame) -> DataFrame:
-    matched = with_alias_match(with_candidate(pairs), rule_table)
+def alias_matches(pairs: DataFrame, rules: AliasRules) -> DataFrame:
+    matched = with_alias_match(with_candidate(pairs), rules)
     return matched.select("author_openalex_id", "work_id", "haystack", "rule_order")
 
 
-def resolve(pairs: DataFrame, rule_table: DataFrame, overrides: DataFrame) -> DataFrame:
+def resolve(pairs: DataFrame, rules: AliasRules, overrides: DataFrame) -> DataFrame:
     """Adds unit_id_auto, unit_name_auto, institution_ror and the ``step`` that decided them."""
-    matched = with_alias_match(with_candidate(pairs), rule_table)
-    rules = broadcast_if_small(rule_table.where(F.col("valid")).select(
-        "rule_order", F.col("unit_id").alias("rule_unit_id"), F.col("unit_name").alias("rule_unit_name")
-    ))
-    ovr = broadcast_if_small(override_table(overrides).select(
+    matched = with_alias_match(with_candidate(pairs), rules)
+    units = rules.unit_frame(pairs.sparkSession)
+    ovr = override_table(overrides).select(
         "author_openalex_id", F.lit(True).alias("_overridden"),
         F.col("unit_id").alias("ovr_unit_id"), F.col("unit_name").alias("ovr_unit_name"),
-    ))
-    joined = matched.join(rules, "rule_order", "left").join(ovr, "author_openalex_id", "left")
+    )
+    joined = matched.join(units, "rule_order", "left").join(ovr, "author_openalex_id", "left")
     a = F.col("author_openalex_id")
     bucket_id = F.concat(F.lit("author:"), a)
     bucket_name = F.concat(F.lit("Author "), a)

@@ -8,6 +8,7 @@ order breaking ties; overrides keep the last row per author in file order.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,11 +29,11 @@ class SeedTooLarge(ValueError):
 def alias_rule_table(aliases: DataFrame) -> DataFrame:
     """Cleaned rules with ``valid`` (compiles as a Python regex) and ``rank`` (valid rules only).
 
-    Ranking needs one global order, so the seed's size is checked first: it
-    is ranked in a single task only because it is bounded.
+    Ranking needs one global order, so the seed's size is checked first (a
+    row count that never evaluates the regex check): it is ranked in a single
+    task only because it is bounded.
     """
-    n = aliases.limit(MAX_ALIAS_RULES + 1).count()
-    if n > MAX_ALIAS_RULES:
+    if aliases.limit(MAX_ALIAS_RULES + 1).count() > MAX_ALIAS_RULES:
         raise SeedTooLarge(f"alias rule seed has more than {MAX_ALIAS_RULES} rows")
     cleaned = aliases.select(
         "rule_order",
@@ -48,13 +49,35 @@ def alias_rule_table(aliases: DataFrame) -> DataFrame:
     )
 
 
-def ranked_valid_rules(rule_table: DataFrame) -> list[tuple[int, str]]:
-    """The valid rules as ``(rule_order, pattern)`` in rank order; invalid rules are logged."""
-    rows = rule_table.select("rule_order", "pattern", "valid", "rank").collect()
+@dataclass(frozen=True)
+class AliasRules:
+    """The valid rules in rank order, collected once from the bounded rule seed."""
+
+    ranked: list  # (rule_order, pattern), best rank first
+    units: list  # (rule_order, unit_id, unit_name) of the valid rules
+    invalid: list  # rule_order of rules that can never apply
+
+    def unit_frame(self, spark):
+        """The valid rules' units as a small local table (planned as a broadcast by its known size)."""
+        return spark.createDataFrame(
+            self.units, "rule_order bigint, rule_unit_id string, rule_unit_name string"
+        )
+
+
+def load_alias_rules(rule_table: DataFrame) -> AliasRules:
+    """Collect the ranked rule table once (at most ``MAX_ALIAS_RULES`` rows); invalid rules are logged."""
+    rows = rule_table.limit(MAX_ALIAS_RULES + 1).collect()
+    if len(rows) > MAX_ALIAS_RULES:
+        raise SeedTooLarge(f"alias rule seed has more than {MAX_ALIAS_RULES} rows")
     invalid = sorted(r["rule_order"] for r in rows if not r["valid"])
     if invalid:
         log.warning("alias rules skipped, pattern missing or not a valid regex: rule_order %s", invalid)
-    return [(r["rule_order"], r["pattern"]) for r in sorted((r for r in rows if r["valid"]), key=lambda r: r["rank"])]
+    valid = sorted((r for r in rows if r["valid"]), key=lambda r: r["rank"])
+    return AliasRules(
+        ranked=[(r["rule_order"], r["pattern"]) for r in valid],
+        units=[(r["rule_order"], r["unit_id"], r["unit_name"]) for r in valid],
+        invalid=invalid,
+    )
 
 
 def invalid_rules(rule_table: DataFrame) -> DataFrame:

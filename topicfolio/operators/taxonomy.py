@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicfolio.session import broadcast_if_small
 
 # Deepest hierarchy walked before giving up; a curated taxonomy is a few levels deep.
 MAX_DEPTH = 64
@@ -37,7 +36,7 @@ def parent_links(nodes: DataFrame) -> DataFrame:
 
 def dangling_parents(nodes: DataFrame) -> DataFrame:
     """Links whose parent names no node."""
-    ids = broadcast_if_small(nodes.select(F.col("id").alias("parent")))
+    ids = nodes.select(F.col("id").alias("parent"))
     return parent_links(nodes).join(ids, "parent", "left_anti").select("id", "parent")
 
 
@@ -47,7 +46,7 @@ def ancestors(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     Each round joins the newest pairs with the links and keeps the pairs not
     seen before; results are checkpointed every round so the plan stays short.
     """
-    links = broadcast_if_small(parent_links(nodes).withColumnRenamed("id", "child").checkpoint(eager=True))
+    links = parent_links(nodes).withColumnRenamed("id", "child").checkpoint(eager=True)
     found = links.select(F.col("child").alias("id"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
     found = found.checkpoint(eager=True)
     frontier = found
@@ -69,7 +68,7 @@ def ancestors(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
 
 def coverage(nodes: DataFrame, works: DataFrame) -> DataFrame:
     """Distinct works per taxonomy node whose id equals a concept id exactly (0 if none)."""
-    ids = broadcast_if_small(nodes.select(F.col("id").alias("concept_id")))
+    ids = nodes.select(F.col("id").alias("concept_id"))
     per_concept = works.join(ids, "concept_id", "left_semi").groupBy("concept_id").agg(
         F.count_distinct("work_id").alias("works")
     )
@@ -93,12 +92,10 @@ def rollup(latest: DataFrame, nodes: DataFrame, ancestor_pairs: DataFrame) -> Da
     own = nodes.select(F.col("id").alias("concept_id"), F.col("id").alias("area_id"), F.lit(0).alias("depth"))
     up = ancestor_pairs.select(F.col("id").alias("concept_id"), F.col("ancestor").alias("area_id"), "depth")
     # A node on a cycle is its own ancestor too; keep each (concept, area) once.
-    areas = broadcast_if_small(
-        own.unionByName(up).groupBy("concept_id", "area_id").agg(F.min("depth").alias("depth"))
-    )
-    labels = broadcast_if_small(nodes.select(
+    areas = own.unionByName(up).groupBy("concept_id", "area_id").agg(F.min("depth").alias("depth"))
+    labels = nodes.select(
         F.col("id").alias("area_id"), F.col("label").alias("area_label"), F.col("level").alias("area_level")
-    ))
+    )
     return (
         latest.join(areas, "concept_id")
         .groupBy("unit_id", "area_id")

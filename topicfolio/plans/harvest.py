@@ -17,7 +17,7 @@ from topicfolio.operators.attribution import repeat_by, resolve, roster_pairs
 from topicfolio.operators.facts import global_concept_counts
 from topicfolio.operators.records import DEFAULT_START, dedupe_work_records, explode_concepts, since_condition, with_dates
 from topicfolio.operators.roster import roster_id_counts, roster_ids
-from topicfolio.operators.seeds import alias_rule_table
+from topicfolio.operators.seeds import AliasRules, alias_rule_table, load_alias_rules
 from topicfolio.schemas import GLOBALS, WORKS, WORKS_COLUMNS
 
 
@@ -29,15 +29,16 @@ def harvest_works(records: DataFrame, roster: DataFrame, aliases: DataFrame, ove
     alias patterns that do not compile are skipped and logged.
     """
     counts = roster_id_counts(roster_ids(roster))
-    return harvest_current(dedupe_work_records(records), counts, alias_rule_table(aliases), overrides, start)
+    rules = load_alias_rules(alias_rule_table(aliases))
+    return harvest_current(dedupe_work_records(records), counts, rules, overrides, start)
 
 
-def harvest_current(current: DataFrame, id_counts: DataFrame, rule_table: DataFrame, overrides: DataFrame,
+def harvest_current(current: DataFrame, id_counts: DataFrame, rules: AliasRules, overrides: DataFrame,
                     start: dt.date | str = DEFAULT_START) -> DataFrame:
     """The harvest of records already reduced to one version per work, with prepared seeds."""
     dated = with_dates(current).where(since_condition(start))
     pairs = roster_pairs(dated, id_counts, keep=["published_date", "year", "concepts"])
-    resolved = resolve(pairs, rule_table, overrides)
+    resolved = resolve(pairs, rules, overrides)
     keep = ["work_id", "published_date", "year", "author_openalex_id", "raw_affiliation", "unit_id_auto",
             "unit_name_auto", "institution_ror", "roster_rows"]
     rows = repeat_by(explode_concepts(resolved, keep))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topicfolio.operators import attribution, records, roster, seeds
 from topicfolio.plans import harvest
-from topicfolio.session import broadcast_if_small, fresh_dir
+from topicfolio.session import fresh_dir
 from topicfolio.sources.tables import read_table
 
 
@@ -28,11 +28,13 @@ def _pairs(spark, data_dir):
     return attribution.roster_pairs(_current(spark, data_dir), _counts(spark, data_dir))
 
 
+def _rules(spark, data_dir):
+    return seeds.load_alias_rules(seeds.alias_rule_table(read_table(spark, data_dir, "unit_aliases")))
+
+
 def _resolved(spark, data_dir):
-    return attribution.resolve(
-        _pairs(spark, data_dir), seeds.alias_rule_table(read_table(spark, data_dir, "unit_aliases")),
-        read_table(spark, data_dir, "author_overrides"),
-    )
+    return attribution.resolve(_pairs(spark, data_dir), _rules(spark, data_dir),
+                               read_table(spark, data_dir, "author_overrides"))
 
 
 def dedupe_work_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +100,7 @@ def best_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attribution.alias_matches(
-        _pairs(spark, data_dir), seeds.alias_rule_table(read_table(spark, data_dir, "unit_aliases"))
-    )
+    return attribution.alias_matches(_pairs(spark, data_dir), _rules(spark, data_dir))
 
 
 def resolve_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,8 @@ def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alias_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     rule_table = seeds.alias_rule_table(read_table(spark, data_dir, "unit_aliases"))
-    resolved = attribution.resolve(_pairs(spark, data_dir), rule_table, read_table(spark, data_dir, "author_overrides"))
+    rules = seeds.load_alias_rules(rule_table)
+    resolved = attribution.resolve(_pairs(spark, data_dir), rules, read_table(spark, data_dir, "author_overrides"))
     return attribution.alias_rule_usage(resolved, rule_table)
 
 
@@ -156,4 +157,3 @@ def works_upsert(spark: SparkSession, data_dir: str, works_path: str | None = No
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "broadcast_if_small"}]

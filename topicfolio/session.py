@@ -1,4 +1,4 @@
-"""Session helpers: a tuned local session, the shared work folder and size-checked broadcasts."""
+"""Session helpers: a tuned local session and the shared work folder."""
 
 from __future__ import annotations
 
@@ -6,12 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows below which a side is small enough to ship to every executor.
-DEFAULT_BROADCAST_ROWS = 200_000
-
+from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "topicfolio") -> SparkSession:
     """A session with adaptive execution and skew handling on and the web UI off."""
@@ -57,15 +52,3 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Larger inputs are returned
-    unchanged, so the join falls back to a shuffle join (and adaptive
-    execution may still broadcast it at run time from measured sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

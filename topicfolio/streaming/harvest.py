@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicfolio.operators.records import DEFAULT_START
 from topicfolio.operators.roster import roster_id_counts, roster_ids
-from topicfolio.operators.seeds import alias_rule_table
+from topicfolio.operators.seeds import alias_rule_table, load_alias_rules
 from topicfolio.plans.harvest import harvest_current
 from topicfolio.schemas import WORKS, WORKS_COLUMNS
 
@@ -45,11 +45,11 @@ def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFra
                   available_now: bool = True) -> StreamingQuery:
     """Start the incremental harvest; see :func:`current_works` for the table it maintains."""
     id_counts = roster_id_counts(roster_ids(roster))
-    rule_table = alias_rule_table(aliases)
+    rules = load_alias_rules(alias_rule_table(aliases))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         current = batch.select("rec.*").persist()
-        rows = harvest_current(current, id_counts, rule_table, overrides, start).withColumn(
+        rows = harvest_current(current, id_counts, rules, overrides, start).withColumn(
             "is_marker", F.lit(False)
         )
         markers = current.select(
