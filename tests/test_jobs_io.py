@@ -14,7 +14,8 @@ from topicfolio.sources.tables import read_table
 
 def test_csv_round_trip_keeps_awkward_text(spark):
     # Labels made up for the test, with a comma, a quote, a newline, a pipe and an empty value.
-    rows = [("a", 'Label, with "quotes"\nand a newline', 1), ("b", "", 2), ("c", None, 3), ("d", "x|y,z", 4)]
+    rows = [("a", 'Label, with "quotes"\nand a newline', 1), ("b", "", 2), ("c", None, 3), ("d", "x|y,z", 4),
+            ("e", "  padded\t", 5)]
     schema = "k string, label string, n int"
     df = spark.createDataFrame(rows, schema)
     path = tempfile.mkdtemp(prefix="csv-") + "/t"
