@@ -70,3 +70,12 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         read_table(spark, data_dir, "unit_aliases"), read_table(spark, data_dir, "author_overrides"),
         read_table(spark, data_dir, "taxonomy_nodes"), out_dir or fresh_dir(spark, "refresh"), as_of=AS_OF,
     )
+
+
+def keyword_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current works tagged with taxonomy topics by the topics' include and exclude keywords."""
+    from topicfolio.operators.keywords import keyword_tags
+    from topicfolio.operators.records import dedupe_work_records
+
+    return keyword_tags(dedupe_work_records(read_table(spark, data_dir, "work_records")),
+                        read_table(spark, data_dir, "taxonomy_nodes"))
