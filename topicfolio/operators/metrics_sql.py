@@ -172,3 +172,14 @@ UNION ALL SELECT 'portfolio_treemap', count(*) FROM treemap
 # Streaming queries end at the same tables as their batch counterparts.
 GLOBAL_COUNTS_STREAM_SQL = GLOBAL_CONCEPT_COUNTS_SQL
 LATEST_MARTS_STREAM_SQL = UNIT_CONCEPT_LATEST_SQL
+UNIT_PROFILE_SQL = _with("""
+SELECT g.unit_id, count(*) AS concepts,
+       count(*) FILTER (WHERE g.lq >= 1) AS specialised,
+       count(*) FILTER (WHERE lu.has_critical_mass) AS critical,
+       count(*) FILTER (WHERE g.gap_score > 0) AS gaps,
+       CAST(sum(g.works_latest) AS BIGINT) AS works_latest,
+       CASE WHEN max(g.gap_score) > 0 THEN arg_min(g.concept_id, (-g.gap_score, g.concept_id)) END
+         AS top_gap_concept
+FROM gaps g JOIN unit_concept_latest lu ON lu.unit_id = g.unit_id AND lu.concept_id = g.concept_id
+GROUP BY 1
+""")

@@ -80,3 +80,23 @@ def unit_slice(table: DataFrame, unit: str | None) -> DataFrame:
     """Rows of one unit, the ID typed in with surrounding white space removed; blank selects nothing."""
     typed = ustrip(F.lit(unit if unit is not None else "").cast("string"))
     return table.where((typed != F.lit("")) & (F.col("unit_id") == typed))
+
+
+def unit_profile(snap: DataFrame) -> DataFrame:
+    """One summary row per unit for the dashboard's unit picker.
+
+    concepts, specialised (LQ >= 1), critical (has critical mass) and gaps
+    (positive gap score) count the unit's concepts; works_latest sums its
+    latest works; top_gap_concept is the concept with the highest gap score
+    (ties: smallest concept ID), NULL when no score is positive.
+    """
+    scored = snap.withColumn("gap_score", gap_score_expr())
+    best = F.min_by(F.col("concept_id"), F.struct(-F.col("gap_score"), F.col("concept_id")))
+    return scored.groupBy("unit_id").agg(
+        F.count(F.lit(1)).alias("concepts"),
+        F.count(F.when(F.col("lq") >= 1.0, 1)).alias("specialised"),
+        F.count(F.when(F.col("has_critical_mass"), 1)).alias("critical"),
+        F.count(F.when(F.col("gap_score") > 0, 1)).alias("gaps"),
+        F.sum("works").cast("bigint").alias("works_latest"),
+        F.when(F.max("gap_score") > 0, best).alias("top_gap_concept"),
+    )

@@ -154,3 +154,8 @@ def unit_dashboard_slice(spark: SparkSession, data_dir: str, unit: str | None =
         top = largest_unit(marts.unit_concept_latest(snap)).first()
         unit = f"  {top['unit_id']}\t" if top is not None else ""
     return views.unit_slice(views.gap_table(snap), unit)
+
+
+def unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit: concept counts by standing, latest works and the most promising gap."""
+    return views.unit_profile(_snapshot(spark, data_dir))
