@@ -40,6 +40,8 @@ def test_seed_csv_keeps_file_order_and_headers(spark):
         f.write("author_openalex_id,unit_id,unit_name\nA1,unit:x,X\nA1,unit:y,Y\n")
     ovr = seeds.override_table(seeds_csv.read_overrides_csv(spark, os.path.join(folder, "ovr.csv"))).collect()
     assert [(r.author_openalex_id, r.unit_id) for r in ovr] == [("A1", "unit:y")]
+    assert seeds_csv.read_alias_rules_csv(spark, os.path.join(folder, "absent.csv")).count() == 0
+    assert seeds_csv.read_overrides_csv(spark, os.path.join(folder, "absent.csv")).count() == 0
 
 
 def test_works_and_totals_from_text(spark, data_root):
@@ -56,6 +58,15 @@ def test_works_and_totals_from_text(spark, data_root):
     assert got == [("C1", 2020, 3), ("C2", None, 1)]
 
 
+def test_taxonomy_seed_csv(spark, data_root):
+    from topicfolio.plans import catalog_jobs
+
+    d = data_dir(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="seed-csv-")
+    want = rows_of(catalog_jobs.taxonomy_seed(spark, d, out))
+    assert rows_of(seeds_csv.read_taxonomy_seed_csv(spark, f"{out}/concept_taxonomy")) == want
+
+
 def test_taxonomy_yaml(spark):
     folder = tempfile.mkdtemp(prefix="yaml-")
     # Topic nodes made up for the test.

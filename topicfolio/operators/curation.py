@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def concept_label_variants(works: DataFrame) -> DataFrame:
     """Concepts harvested under two or more distinct labels, with the label the dimension keeps."""
     return (
-        works.groupBy("concept_id")
+        works.select("concept_id", "concept_label_openalex").distinct()
+        .groupBy("concept_id")
         .agg(
             F.count_distinct("concept_label_openalex").alias("variants"),
             F.max("concept_label_openalex").alias("chosen"),

@@ -101,5 +101,11 @@ def globals_by_period(totals: DataFrame) -> DataFrame:
 
 
 def concepts_dim(works: DataFrame) -> DataFrame:
-    """The greatest harvested label per concept, in code point order, over all levels."""
-    return works.groupBy("concept_id").agg(F.max("concept_label_openalex").alias("concept_label_openalex"))
+    """The greatest harvested label per concept, in code point order, over all levels.
+
+    Rows are first reduced to distinct (concept, label) pairs with a hash
+    aggregate, so the string maximum (a sort-based aggregate) only sees the
+    few label variants of each concept.
+    """
+    pairs = works.select("concept_id", "concept_label_openalex").distinct()
+    return pairs.groupBy("concept_id").agg(F.max("concept_label_openalex").alias("concept_label_openalex"))

@@ -147,13 +147,14 @@ def unit_dashboard_slice(spark: SparkSession, data_dir: str, unit: str | None =
     """One unit's gap table as the dashboard shows it when a unit ID is typed in.
 
     Without ``unit``, the unit with the largest total of latest works is
-    shown, typed with stray white space around it.
+    shown; it is chosen inside the same plan, so the snapshot is built once.
     """
     snap = _snapshot(spark, data_dir)
-    if unit is None:
-        top = largest_unit(marts.unit_concept_latest(snap)).first()
-        unit = f"  {top['unit_id']}\t" if top is not None else ""
-    return views.unit_slice(views.gap_table(snap), unit)
+    table = views.gap_table(snap)
+    if unit is not None:
+        return views.unit_slice(table, unit)
+    chosen = largest_unit(marts.unit_concept_latest(snap)).select("unit_id")
+    return table.join(chosen, "unit_id", "left_semi")
 
 
 def unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:

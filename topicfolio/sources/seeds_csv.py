@@ -8,6 +8,7 @@ as ``2020.0`` by spreadsheet tools are read as numbers first, then cast.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,23 @@ def _with_file_order(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def _optional(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """An empty seed when the file does not exist: the seeds are optional."""
+    try:
+        spark.read.text(path).limit(0).count()
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return None
+
+
 def read_alias_rules_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Alias rules with lower-cased headers; a missing priority column reads as NULL (treated as 0)."""
+    """Alias rules with lower-cased headers; a missing priority column reads as NULL (treated as 0).
+
+    A missing file gives no rules.
+    """
+    empty = _optional(spark, path, schemas.ALIAS_RULES)
+    if empty is not None:
+        return empty
     df = _read_text_columns(spark, path)
     out = df.select(_col_or_null(df, "pattern", "string"), _col_or_null(df, "unit_id", "string"),
                     _col_or_null(df, "unit_name", "string"),
@@ -47,6 +63,10 @@ def read_alias_rules_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_overrides_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Author overrides; a missing file gives no overrides."""
+    empty = _optional(spark, path, schemas.OVERRIDES)
+    if empty is not None:
+        return empty
     df = _read_text_columns(spark, path)
     out = df.select(_col_or_null(df, "author_openalex_id", "string"), _col_or_null(df, "unit_id", "string"),
                     _col_or_null(df, "unit_name", "string"))
@@ -78,3 +98,13 @@ def read_globals_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("period").try_cast("double").cast("int").alias("period"),
         F.col("global_works").try_cast("double").cast("bigint").alias("global_works"),
     )
+
+
+def read_taxonomy_seed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The flat taxonomy seed (lists joined into text), its seven columns typed."""
+    df = _read_text_columns(spark, path)
+    return df.select(*[
+        (F.col(f.name).try_cast("double").cast("int") if f.name == "level" else F.col(f.name).cast(f.dataType))
+        .alias(f.name)
+        for f in schemas.TAXONOMY_SEED.fields
+    ])
