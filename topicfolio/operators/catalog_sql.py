@@ -81,3 +81,24 @@ CONCEPT_LABEL_VARIANTS_SQL = """
 SELECT concept_id, count(DISTINCT concept_label_openalex) AS variants, max(concept_label_openalex) AS chosen
 FROM authored_works GROUP BY 1 HAVING count(DISTINCT concept_label_openalex) >= 2
 """
+
+AUTHOR_UNIT_MOVES_SQL = """
+WITH per_year AS (
+  SELECT author_openalex_id, year, unit_id_auto, count(DISTINCT work_id) AS n
+  FROM authored_works WHERE year IS NOT NULL GROUP BY 1, 2, 3
+),
+main AS (
+  SELECT author_openalex_id, year, unit_id_auto FROM per_year
+  QUALIFY row_number() OVER (PARTITION BY author_openalex_id, year ORDER BY n DESC, unit_id_auto) = 1
+),
+stepped AS (
+  SELECT *, lag(unit_id_auto) OVER (PARTITION BY author_openalex_id ORDER BY year) AS prev FROM main
+)
+SELECT author_openalex_id,
+       arg_min(unit_id_auto, year) AS first_unit, min(year) AS first_year,
+       arg_max(unit_id_auto, year) AS last_unit, max(year) AS last_year,
+       count(DISTINCT unit_id_auto) AS units,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> unit_id_auto) AS moves
+FROM stepped GROUP BY 1
+HAVING count(*) FILTER (WHERE prev IS NOT NULL AND prev <> unit_id_auto) > 0
+"""

@@ -79,3 +79,8 @@ def keyword_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return keyword_tags(dedupe_work_records(read_table(spark, data_dir, "work_records")),
                         read_table(spark, data_dir, "taxonomy_nodes"))
+
+
+def author_unit_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors whose main attributed unit changes across years, for curating overrides."""
+    return curation.author_unit_moves(read_table(spark, data_dir, "authored_works"))
