@@ -8,8 +8,37 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "topicfolio") -> SparkSession:
-    """A session with adaptive execution and skew handling on and the web UI off."""
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized from the input volume for a cluster run.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input,
+    at least two and at most eight per core (map x reduce shuffle blocks grow
+    with the square of the count), and adaptive execution coalesces them
+    towards half that size, splits skewed partitions and turns joins with
+    small measured sides into broadcasts.  Scans split files at
+    ``partition_bytes``.  Streaming state goes to RocksDB so large state
+    spills to local disk.  For 100 TB on 1,000 executors of 8 cores this
+    gives 64,000 initial shuffle partitions.
+    """
+    partitions = min(max(2 * cores, input_bytes // partition_bytes), 8 * cores)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "topicfolio",
+                  conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with adaptive execution and skew handling on and the web UI off.
+
+    ``conf`` (for example from :func:`scale_conf`) overrides the defaults.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -22,6 +51,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
