@@ -20,13 +20,18 @@ def concept_label_variants(works: DataFrame) -> DataFrame:
 
 
 def unit_directory(works: DataFrame) -> DataFrame:
-    """Every attributed unit with one of its names, its name count, authors and works."""
-    return works.groupBy("unit_id_auto").agg(
-        F.min("unit_name_auto").alias("name"),
-        F.count_distinct("unit_name_auto").alias("names"),
-        F.count_distinct("author_openalex_id").alias("authors"),
-        F.count_distinct("work_id").alias("works"),
+    """Every attributed unit with one of its names, its name count, authors and works.
+
+    Names come from the distinct (unit, name) pairs, so the string minimum
+    (a sort-based aggregate) never sees the full works table.
+    """
+    names = works.select("unit_id_auto", "unit_name_auto").distinct().groupBy("unit_id_auto").agg(
+        F.min("unit_name_auto").alias("name"), F.count("unit_name_auto").alias("names")
+    )
+    sizes = works.groupBy("unit_id_auto").agg(
+        F.count_distinct("author_openalex_id").alias("authors"), F.count_distinct("work_id").alias("works")
     )
+    return names.join(sizes, "unit_id_auto").select("unit_id_auto", "name", "names", "authors", "works")
 
 
 def author_unit_moves(works: DataFrame) -> DataFrame:
