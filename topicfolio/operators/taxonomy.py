@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicfolio.session import checkpointed
+
 
 # Deepest hierarchy walked before giving up; a curated taxonomy is a few levels deep.
 MAX_DEPTH = 64
@@ -46,22 +48,21 @@ def ancestors(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     Each round joins the newest pairs with the links and keeps the pairs not
     seen before; results are checkpointed every round so the plan stays short.
     """
-    links = parent_links(nodes).withColumnRenamed("id", "child").checkpoint(eager=True)
+    links = checkpointed(parent_links(nodes).withColumnRenamed("id", "child"))
     found = links.select(F.col("child").alias("id"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
-    found = found.checkpoint(eager=True)
+    found = checkpointed(found)
     frontier = found
     for depth in range(2, max_depth + 1):
-        step = (
+        step = checkpointed(
             frontier.join(links, frontier["ancestor"] == links["child"])
             .select(frontier["id"], links["parent"].alias("ancestor"))
             .distinct()
             .join(found.select("id", "ancestor"), ["id", "ancestor"], "left_anti")
             .withColumn("depth", F.lit(depth))
-            .checkpoint(eager=True)
         )
         if step.isEmpty():
             break
-        found = found.unionByName(step).checkpoint(eager=True)
+        found = checkpointed(found.unionByName(step))
         frontier = step
     return found
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicfolio.operators import marts
 from topicfolio.plans.harvest import harvest_works, write_works
+from topicfolio.session import checkpointed
 from topicfolio.sources.exports import export_marts
 
 EXPORT_NAMES = ("unit_concept_latest", "gaps_opportunities", "critical_mass_matrix", "portfolio_treemap")
@@ -23,7 +24,7 @@ def build_marts(works: DataFrame, totals: DataFrame, taxonomy: DataFrame, *, uni
                 as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
     """The four exported marts, keyed by export name."""
     snap = marts.build_snapshot(works, totals, taxonomy, unit_col=unit_col, n=n, threshold=threshold, as_of=as_of)
-    snap = snap.checkpoint(eager=True)
+    snap = checkpointed(snap)
     latest = marts.unit_concept_latest(snap)
     return {
         "unit_concept_latest": latest,

@@ -19,6 +19,7 @@ from topicfolio.operators.records import DEFAULT_START, dedupe_work_records, exp
 from topicfolio.operators.roster import roster_id_counts, roster_ids
 from topicfolio.operators.seeds import AliasRules, alias_rule_table, load_alias_rules
 from topicfolio.schemas import GLOBALS, WORKS, WORKS_COLUMNS
+from topicfolio.session import checkpointed
 
 
 def harvest_works(records: DataFrame, roster: DataFrame, aliases: DataFrame, overrides: DataFrame,
@@ -92,6 +93,6 @@ def upsert_works(spark: SparkSession, existing: DataFrame, records: DataFrame, r
     same table.
     """
     merged = merge_works(existing, records, harvest_works(records, roster, aliases, overrides, start))
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     merged.write.mode("overwrite").parquet(out_path)
     return spark.read.schema(WORKS).parquet(out_path)

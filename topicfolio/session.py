@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings sized from the input volume for a cluster run.
@@ -56,15 +56,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return builder.getOrCreate()
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster session has no shared folder for checkpoints and written tables."""
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``; it is
-    only chosen here when the session has none, as in local runs.
+    This is the folder named by ``spark.checkpoint.dir`` (or already set on
+    the context).  Only a local session without one gets a new temporary
+    folder; a cluster session without one is an error, because a
+    machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise NoSharedFolder("set spark.checkpoint.dir to a folder on shared storage")
         current = tempfile.mkdtemp(prefix="topicfolio-")
     sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current
@@ -83,3 +91,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Checkpoint files live on shared storage, so they survive the loss of the
+    executors that wrote them.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
