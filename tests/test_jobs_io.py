@@ -132,3 +132,19 @@ def test_rollup_matches_brute_force(spark, data_root):
         assert (g.concepts, g.works_latest, g.critical_concepts, g.specialised_concepts, g.min_depth) == (
             n, works, crit, spec, depth)
         assert (g.max_lq is None and max_lq is None) or abs(g.max_lq - max_lq) < 1e-9
+
+
+def test_empty_harvest_still_writes_both_tables(spark, data_root):
+    from topicfolio.plans.harvest import harvest_works, write_works
+
+    d = data_dir(data_root, "sf0.001")
+    empty = harvest_works(read_table(spark, d, "work_records"), read_table(spark, d, "roster"),
+                          read_table(spark, d, "unit_aliases"), read_table(spark, d, "author_overrides"),
+                          start="2999-01-01")
+    out = tempfile.mkdtemp(prefix="empty-harvest-")
+    works = write_works(spark, empty, f"{out}/works", f"{out}/totals")
+    assert works.count() == 0
+    raw_works = spark.read.parquet(f"{out}/works")
+    raw_totals = spark.read.parquet(f"{out}/totals")
+    assert raw_works.columns == schemas.WORKS_COLUMNS
+    assert raw_totals.columns == ["concept_id", "period", "global_works"] and raw_totals.count() == 0

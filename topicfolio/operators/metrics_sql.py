@@ -183,3 +183,7 @@ SELECT g.unit_id, count(*) AS concepts,
 FROM gaps g JOIN unit_concept_latest lu ON lu.unit_id = g.unit_id AND lu.concept_id = g.concept_id
 GROUP BY 1
 """)
+# The same marts keyed on the attributed unit instead of the registry key.
+GAP_PORTFOLIO_BY_ALIAS_UNIT_SQL = GAP_PORTFOLIO_SQL.replace(
+    "SELECT institution_ror AS unit_id", "SELECT unit_id_auto AS unit_id"
+)
