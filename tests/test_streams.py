@@ -100,3 +100,43 @@ def test_harvest_resume_and_revisions(spark, source):
     assert between > 0
     got = rows_of(harvest.current_works(spark, f"{out}/log"))
     assert got == rows_of(harvest_jobs.harvest_works(spark, source))
+
+
+def test_harvest_versions_by_hand(spark):
+    """Made-up records: a revision replaces, a late stale version is ignored, a too-old revision removes."""
+    import datetime as dt
+
+    from topicfolio import schemas
+
+    use_rocksdb_state(spark)
+    t1, t2, t3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1), dt.datetime(2024, 9, 1)
+    author = [(("A1",), "Dept of Things", [(None, "ror:x", "X Univ")])]
+
+    def rec(wid, date, concepts, ts):
+        return (wid, date, None, None, None, author, concepts, ts)
+
+    batches = [
+        [rec("w1", "2020-01-01", [("C1", 2, "One")], t1), rec("w2", "2021-01-01", [("C2", 2, "Two")], t1)],
+        [rec("w1", "2020-01-01", [("C9", 3, "Nine")], t2), rec("w2", "2010-01-01", [("C2", 2, "Two")], t3)],
+        [rec("w1", "2020-01-01", [("C1", 2, "One")], t1), rec("w1", "2020-01-01", [("C9", 3, "Nine")], t2)],
+    ]
+    inbox = tempfile.mkdtemp(prefix="stream-hand-")
+    out = tempfile.mkdtemp(prefix="stream-hand-out-")
+    roster = spark.createDataFrame([tuple("A1" if c == "OpenAlexID" else "x" for c in schemas.ROSTER_COLUMNS)],
+                                   schemas.ROSTER)
+    aliases = spark.createDataFrame([], schemas.ALIAS_RULES)
+    overrides = spark.createDataFrame([], schemas.OVERRIDES)
+    seen = []
+    for i, rows in enumerate(batches):
+        import glob
+        import shutil
+
+        staged = tempfile.mkdtemp(prefix="stream-stage-")
+        spark.createDataFrame(rows, schemas.WORK_RECORD).coalesce(1).write.mode("append").parquet(staged)
+        shutil.copy(glob.glob(f"{staged}/part-*.parquet")[0], os.path.join(inbox, f"b{i}.parquet"))
+        stream = table_stream(spark, inbox, "work_records", files_per_batch=1, file_glob="*.parquet")
+        harvest.start_harvest(stream, roster, aliases, overrides, f"{out}/log", f"{out}/ck").awaitTermination()
+        seen.append(sorted((r.work_id, r.concept_id) for r in harvest.current_works(spark, f"{out}/log").collect()))
+    assert seen[0] == [("w1", "C1"), ("w2", "C2")]
+    assert seen[1] == [("w1", "C9")]
+    assert seen[2] == [("w1", "C9")]

@@ -43,7 +43,11 @@ def newest_versions(records_stream: DataFrame) -> DataFrame:
 def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFrame, overrides: DataFrame,
                   log_path: str, checkpoint: str, start: dt.date | str = DEFAULT_START,
                   available_now: bool = True) -> StreamingQuery:
-    """Start the incremental harvest; see :func:`current_works` for the table it maintains."""
+    """Start the incremental harvest; see :func:`current_works` for the table it maintains.
+
+    ``log_path`` and ``checkpoint`` belong together: batch ids come from the
+    checkpoint, so a new checkpoint needs a new log folder.
+    """
     id_counts = roster_id_counts(roster_ids(roster))
     rules = load_alias_rules(alias_rule_table(aliases))
 
