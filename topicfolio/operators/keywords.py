@@ -52,17 +52,22 @@ def label_grams(concepts: DataFrame, max_words: int) -> DataFrame:
     )
 
 
-def keyword_hits(grams: DataFrame, kws: DataFrame) -> DataFrame:
-    """(work_id, topic_id, kind, raw) for every keyword matching some label of the work."""
+def keyword_hits(grams: DataFrame, kws: DataFrame, prefix_lengths: list[int] | None = None) -> DataFrame:
+    """(work_id, topic_id, kind, raw) for every keyword matching some label of the work.
+
+    ``prefix_lengths`` are the distinct lengths of the prefix keywords (a
+    few dozen at most); only prefixes of those lengths are generated.
+    """
     exact = grams.join(kws.where(~F.col("is_prefix")), (grams["gram"] == kws["key"])
                        & (grams["n_words"] == kws["n_words"]))
+    if prefix_lengths is None:
+        prefix_lengths = [r[0] for r in kws.where(F.col("is_prefix")).select(F.length("key")).distinct().collect()]
+    lengths = F.array(*[F.lit(int(n)) for n in sorted(prefix_lengths)]) if prefix_lengths else F.array().cast(
+        "array<int>")
     # A prefix keyword of k characters matches a gram whose first k characters equal it,
-    # with the same number of words; every prefix length of the gram is generated.
-    prefixes = grams.select(
-        "work_id", "n_words",
-        F.explode(F.transform(F.sequence(F.lit(1), F.length("gram")), lambda k: F.substring("gram", 1, k)))
-        .alias("head"),
-    ).distinct()
+    # with the same number of words.
+    heads = F.transform(F.filter(lengths, lambda k: k <= F.length("gram")), lambda k: F.substring("gram", 1, k))
+    prefixes = grams.select("work_id", "n_words", F.explode(heads).alias("head")).distinct()
     by_prefix = prefixes.join(kws.where(F.col("is_prefix")), (prefixes["head"] == kws["key"])
                               & (prefixes["n_words"] == kws["n_words"]))
     cols = ["work_id", "topic_id", "kind", "raw"]
