@@ -40,16 +40,20 @@ def keyword_table(nodes: DataFrame) -> DataFrame:
 
 
 def label_grams(concepts: DataFrame, max_words: int) -> DataFrame:
-    """Every run of 1..max_words consecutive words of each label, as (work_id, n_words, gram)."""
+    """Every run of 1..max_words consecutive words of each label, as (work_id, n_words, gram).
+
+    The runs are built inside the label's word array and exploded once, so
+    no output row carries the whole array.
+    """
     words = concepts.select("work_id", _words(F.col("concept_label")).alias("w")).where(F.size("w") > 0)
-    starts = words.select("work_id", "w", F.explode(F.sequence(F.lit(1), F.size("w"))).alias("i"))
-    sized = starts.select(
-        "work_id", "w", "i",
-        F.explode(F.sequence(F.lit(1), F.least(F.lit(max_words), F.size("w") - F.col("i") + 1))).alias("n"),
-    )
-    return sized.select(
-        "work_id", F.col("n").alias("n_words"), F.array_join(F.slice("w", F.col("i"), F.col("n")), " ").alias("gram")
-    )
+    runs = F.flatten(F.transform(
+        F.sequence(F.lit(1), F.size("w")),
+        lambda i: F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(max_words), F.size("w") - i + 1)),
+            lambda n: F.struct(n.alias("n_words"), F.array_join(F.slice("w", i, n), " ").alias("gram")),
+        ),
+    ))
+    return words.select("work_id", F.explode(runs).alias("g")).select("work_id", "g.n_words", "g.gram")
 
 
 def keyword_hits(grams: DataFrame, kws: DataFrame, prefix_lengths: list[int] | None = None) -> DataFrame:
