@@ -187,3 +187,32 @@ GROUP BY 1
 GAP_PORTFOLIO_BY_ALIAS_UNIT_SQL = GAP_PORTFOLIO_SQL.replace(
     "SELECT institution_ror AS unit_id", "SELECT unit_id_auto AS unit_id"
 )
+
+# Unit metrics rolled up the topic hierarchy: each (unit, concept) counts once toward
+# the concept's own node (depth 0) and each ancestor area.
+TAXONOMY_ROLLUP_SQL = "WITH RECURSIVE " + _PANEL.strip() + """,
+links AS (
+  SELECT DISTINCT id, parent FROM (SELECT id, unnest(parents) AS parent FROM taxonomy_nodes) WHERE parent IS NOT NULL
+),
+walk(id, ancestor, depth) AS (
+  SELECT id, parent, 1 FROM links
+  UNION
+  SELECT w.id, l.parent, w.depth + 1 FROM walk w JOIN links l ON l.id = w.ancestor WHERE w.depth < 100
+),
+areas AS (
+  SELECT concept_id, area_id, min(depth) AS depth FROM (
+    SELECT id AS concept_id, id AS area_id, 0 AS depth FROM taxonomy_nodes
+    UNION ALL SELECT id, ancestor, depth FROM walk
+  ) GROUP BY 1, 2
+)
+SELECT lu.unit_id, a.area_id, t.label AS area_label, t.level AS area_level,
+       CAST(min(a.depth) AS INTEGER) AS min_depth, count(*) AS concepts,
+       CAST(sum(lu.works_latest) AS BIGINT) AS works_latest,
+       count(*) FILTER (WHERE lu.has_critical_mass) AS critical_concepts,
+       count(*) FILTER (WHERE lu.lq >= 1) AS specialised_concepts,
+       max(lu.lq) AS max_lq
+FROM unit_concept_latest lu
+JOIN areas a ON a.concept_id = lu.concept_id
+LEFT JOIN taxonomy_nodes t ON t.id = a.area_id
+GROUP BY lu.unit_id, a.area_id, t.label, t.level
+"""
