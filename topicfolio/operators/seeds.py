@@ -26,14 +26,16 @@ class SeedTooLarge(ValueError):
     """A curated seed exceeds the size it is designed for."""
 
 
-def alias_rule_table(aliases: DataFrame) -> DataFrame:
+def alias_rule_table(aliases: DataFrame, check_size: bool = True) -> DataFrame:
     """Cleaned rules with ``valid`` (compiles as a Python regex) and ``rank`` (valid rules only).
 
     Ranking needs one global order, so the seed's size is checked first (a
     row count that never evaluates the regex check): it is ranked in a single
-    task only because it is bounded.
+    task only because it is bounded.  Callers that go on to
+    :func:`load_alias_rules`, which enforces the same bound while collecting,
+    may skip the check.
     """
-    if aliases.limit(MAX_ALIAS_RULES + 1).count() > MAX_ALIAS_RULES:
+    if check_size and aliases.limit(MAX_ALIAS_RULES + 1).count() > MAX_ALIAS_RULES:
         raise SeedTooLarge(f"alias rule seed has more than {MAX_ALIAS_RULES} rows")
     cleaned = aliases.select(
         "rule_order",

@@ -30,7 +30,7 @@ def harvest_works(records: DataFrame, roster: DataFrame, aliases: DataFrame, ove
     alias patterns that do not compile are skipped and logged.
     """
     counts = roster_id_counts(roster_ids(roster))
-    rules = load_alias_rules(alias_rule_table(aliases))
+    rules = load_alias_rules(alias_rule_table(aliases, check_size=False))
     return harvest_current(dedupe_work_records(records), counts, rules, overrides, start)
 
 

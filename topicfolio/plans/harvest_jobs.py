@@ -29,7 +29,8 @@ def _pairs(spark, data_dir):
 
 
 def _rules(spark, data_dir):
-    return seeds.load_alias_rules(seeds.alias_rule_table(read_table(spark, data_dir, "unit_aliases")))
+    return seeds.load_alias_rules(seeds.alias_rule_table(read_table(spark, data_dir, "unit_aliases"),
+                                                         check_size=False))
 
 
 def _resolved(spark, data_dir):

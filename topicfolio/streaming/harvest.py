@@ -49,7 +49,7 @@ def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFra
     checkpoint, so a new checkpoint needs a new log folder.
     """
     id_counts = roster_id_counts(roster_ids(roster))
-    rules = load_alias_rules(alias_rule_table(aliases))
+    rules = load_alias_rules(alias_rule_table(aliases, check_size=False))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         current = batch.select("rec.*").persist()
