@@ -26,14 +26,17 @@ def taxonomy_seed(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def taxonomy_dangling_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent links that name no existing taxonomy node."""
     return taxonomy.dangling_parents(read_table(spark, data_dir, "taxonomy_nodes"))
 
 
 def taxonomy_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node's ancestors through parent links, with the smallest number of steps."""
     return taxonomy.ancestors(read_table(spark, data_dir, "taxonomy_nodes"))
 
 
 def taxonomy_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct works per taxonomy node, exposing nodes that match no concept."""
     return taxonomy.coverage(read_table(spark, data_dir, "taxonomy_nodes"), read_table(spark, data_dir, "authored_works"))
 
 
@@ -48,10 +51,12 @@ def taxonomy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concept_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concepts harvested under several labels, with the label the dimension keeps."""
     return curation.concept_label_variants(read_table(spark, data_dir, "authored_works"))
 
 
 def unit_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attributed unit with a display name, its name count, authors and works."""
     return curation.unit_directory(read_table(spark, data_dir, "authored_works"))
 
 

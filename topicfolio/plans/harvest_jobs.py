@@ -39,30 +39,37 @@ def _resolved(spark, data_dir):
 
 
 def dedupe_work_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per work: the newest version by update time."""
     return _current(spark, data_dir)
 
 
 def record_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current work's publication date text and year."""
     return records.record_dates(_current(spark, data_dir))
 
 
 def records_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current works published on or after 2015-01-01 (by date, else by year)."""
     return records.records_since(_current(spark, data_dir))
 
 
 def work_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current work's usable concepts with a label."""
     return records.work_concepts(_current(spark, data_dir))
 
 
 def roster_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned author IDs to harvest, one per roster row; fails when none remains."""
     return roster.roster_ids(read_table(spark, data_dir, "roster"))
 
 
 def staged_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster as the authors table: name, author ID, empty affiliation."""
     return roster.staged_authors(read_table(spark, data_dir, "roster"))
 
 
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current records the harvest cannot use, one row per reason."""
     ids = _counts(spark, data_dir).select("openalex_id")
     return records.record_quarantine(_current(spark, data_dir), ids)
 
@@ -81,38 +88,47 @@ def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned, validated and ranked alias rules."""
     return seeds.alias_rule_table(read_table(spark, data_dir, "unit_aliases"))
 
 
 def override_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hard unit assignment per author: the last override row."""
     return seeds.override_table(read_table(spark, data_dir, "author_overrides"))
 
 
 def override_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors whose override rows disagree, with the winning assignment."""
     return seeds.override_conflicts(read_table(spark, data_dir, "author_overrides"))
 
 
 def roster_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every roster row paired with each current work listing that author, with the author's position."""
     return attribution.roster_works(_pairs(spark, data_dir))
 
 
 def best_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen (longest-named) institution of every authorship that has one."""
     return attribution.best_institutions(_current(spark, data_dir))
 
 
 def alias_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each roster authorship, the haystack text and the first alias rule found in it."""
     return attribution.alias_matches(_pairs(spark, data_dir), _rules(spark, data_dir))
 
 
 def resolve_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit of each roster authorship and the attribution step that decided it."""
     return _resolved(spark, data_dir).select(*attribution.RESOLVED_COLUMNS)
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit and attribution step: roster authorships and distinct authors."""
     return attribution.attribution_summary(_resolved(spark, data_dir))
 
 
 def alias_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many roster authorships each alias rule attributes (0 for dead or invalid rules)."""
     rule_table = seeds.alias_rule_table(read_table(spark, data_dir, "unit_aliases"))
     rules = seeds.load_alias_rules(rule_table)
     resolved = attribution.resolve(_pairs(spark, data_dir), rules, read_table(spark, data_dir, "author_overrides"))
@@ -133,6 +149,7 @@ def harvest_works(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def union_harvests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored works table followed by a fresh harvest, every row kept."""
     return harvest.union_harvests(read_table(spark, data_dir, "authored_works"), _harvest(spark, data_dir))
 
 

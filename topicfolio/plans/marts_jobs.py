@@ -38,66 +38,82 @@ def _facts(spark, data_dir):
 
 
 def global_concept_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct works per (concept, year) over the whole works table; NULL year is its own group."""
     return facts.global_concept_counts(_works(spark, data_dir))
 
 
 def approx_global_concept_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of the distinct works per (concept, year), for fast exploration at scale."""
     return facts.approx_global_concept_counts(_works(spark, data_dir))
 
 
 def concept_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (institution, concept, year) at levels 2 and 3: distinct works, recent works and authors."""
     return _facts(spark, data_dir)
 
 
 def approx_concept_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of the distinct works and authors per (institution, concept, year)."""
     return facts.approx_concept_period_facts(_works(spark, data_dir))
 
 
 def unit_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (unit, year): the sum of its concept-work counts, the within-unit share denominator."""
     return facts.unit_period_totals(_facts(spark, data_dir))
 
 
 def globals_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic totals with batch rows summed to one count per (year, concept)."""
     return facts.globals_by_period(_totals(spark, data_dir))
 
 
 def concepts_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest harvested label of each concept."""
     return facts.concepts_dim(_works(spark, data_dir))
 
 
 def unit_concept_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly unit x concept panel: works, within-unit and global shares, trailing author hits."""
     return panel.unit_concept_period(_facts(spark, data_dir), _totals(spark, data_dir))
 
 
 def location_quotient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location quotient of every panel row (NULL when the global share is 0 or missing)."""
     return panel.location_quotient(unit_concept_period(spark, data_dir))
 
 
 def latest_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit x concept's newest panel row with all its measures."""
     return panel.latest_panel_rows(panel.snapshot(_facts(spark, data_dir), _totals(spark, data_dir)))
 
 
 def lq_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest LQ and works per unit x concept, with compound growth over eight observed years."""
     return marts.lq_growth(_snapshot(spark, data_dir))
 
 
 def critical_mass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit x concept: the latest trailing author hits and whether they reach four."""
     return marts.critical_mass(_snapshot(spark, data_dir))
 
 
 def critical_mass_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit x concept: latest LQ against headcount, for the critical-mass matrix export."""
     return marts.critical_mass_matrix(_snapshot(spark, data_dir))
 
 
 def concept_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each concept's display label: taxonomy label, else harvested label, else the ID."""
     return marts.concept_labels(_works(spark, data_dir), read_table(spark, data_dir, "taxonomy_nodes"))
 
 
 def unit_concept_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled latest snapshot per unit x concept, the main dashboard export."""
     return marts.unit_concept_latest(_snapshot(spark, data_dir))
 
 
 def global_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each concept's compound yearly growth of global works over eight observed years."""
     return marts.global_momentum(_totals(spark, data_dir))
 
 
@@ -112,26 +128,32 @@ def gap_portfolio_by_alias_unit(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def portfolio_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest works summed per (label, unit), the treemap export."""
     return marts.portfolio_treemap(marts.unit_concept_latest(_snapshot(spark, data_dir)))
 
 
 def matrix_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit's matrix points: label, LQ and headcount with NULL as 0, guide-line sides marked."""
     return views.matrix_points(_snapshot(spark, data_dir))
 
 
 def treemap_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit's flat treemap nodes: label, empty parent, size."""
     return views.treemap_nodes(portfolio_treemap(spark, data_dir))
 
 
 def top_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's fifty highest gap scores, ranked."""
     return views.top_gaps(_snapshot(spark, data_dir))
 
 
 def gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's dashboard gap table: top fifty with label, link, LQ, headcount, growth, score."""
     return views.gap_table(_snapshot(spark, data_dir))
 
 
 def matrix_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's matrix axis extents, never below the guide lines 1 and 4."""
     return views.matrix_extents(marts.critical_mass_matrix(_snapshot(spark, data_dir)))
 
 

@@ -19,6 +19,7 @@ from topicfolio.streaming.sources import table_stream, use_rocksdb_state
 
 
 def harvest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The works table kept current as record versions stream in; returns it after the stream ends."""
     use_rocksdb_state(spark)
     out = out_dir or fresh_dir(spark, "harvest_stream")
     q = harvest.start_harvest(
@@ -31,6 +32,7 @@ def harvest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def global_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Concept-year distinct work counts kept current as works rows stream in."""
     use_rocksdb_state(spark)
     out = out_dir or fresh_dir(spark, "global_counts_stream")
     q = counts.start_global_counts(
@@ -41,6 +43,7 @@ def global_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def latest_marts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The labelled latest unit x concept snapshot kept current as works rows stream in."""
     use_rocksdb_state(spark)
     out = out_dir or fresh_dir(spark, "latest_marts_stream")
     q = marts.start_latest_marts(
