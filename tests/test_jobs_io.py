@@ -88,9 +88,13 @@ def test_works_upsert_replaces_carried_works_and_is_idempotent(spark, data_root)
 
 
 def test_union_harvests_keeps_every_row(spark, data_root):
+    from tests import brute
+    from tests.conftest import norm
+
     d = data_dir(data_root, "sf0.001")
-    n = harvest_jobs.union_harvests(spark, d).count()
-    assert n == read_table(spark, d, "authored_works").count() + harvest_jobs.harvest_works(spark, d).count()
+    stored = [tuple(r[c] for c in schemas.WORKS_COLUMNS) for r in brute.load(d, "authored_works")]
+    want = sorted((tuple(norm(x) for x in r) for r in stored + brute.harvest(d)), key=repr)
+    assert rows_of(harvest_jobs.union_harvests(spark, d)) == want
 
 
 def test_approx_counts_within_five_percent(spark, data_root):
