@@ -75,15 +75,17 @@ def test_taxonomy_seed_round_trip(spark, data_root):
 
 
 def test_works_upsert_replaces_carried_works_and_is_idempotent(spark, data_root):
+    from tests import brute
+    from tests.conftest import norm
+
     d = data_dir(data_root, "sf0.001")
     table = tempfile.mkdtemp(prefix="upsert-") + "/works"
     read_table(spark, d, "authored_works").write.parquet(table)
     first = rows_of(harvest_jobs.works_upsert(spark, d, works_path=table))
-    carried = {r.id for r in read_table(spark, d, "work_records").select("id").distinct().collect()}
-    old = read_table(spark, d, "authored_works")
-    kept = old.where(~F.col("work_id").isin(list(carried)))
-    fresh = harvest_jobs.harvest_works(spark, d)
-    assert first == rows_of(kept.unionByName(fresh))
+    carried = {r["id"] for r in brute.load(d, "work_records")}
+    kept = [tuple(r[c] for c in schemas.WORKS_COLUMNS) for r in brute.load(d, "authored_works")
+            if r["work_id"] not in carried]
+    assert first == sorted((tuple(norm(x) for x in r) for r in kept + brute.harvest(d)), key=repr)
     assert rows_of(harvest_jobs.works_upsert(spark, d, works_path=table)) == first
 
 
