@@ -2,7 +2,6 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of
 from topicfolio import schemas
