@@ -2,7 +2,6 @@
 
 import tempfile
 
-
 from tests.conftest import data_dir, rows_of
 from topicfolio import schemas
 from topicfolio.plans import catalog_jobs, harvest_jobs, marts_jobs
