@@ -30,6 +30,7 @@ def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 

@@ -9,12 +9,21 @@ from topicfolio import schemas
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed) unless a provider was chosen."""
+    """Keep streaming state in RocksDB unless a provider was chosen.
+
+    State lives on the executors' local disks and is checkpointed to the
+    query's checkpoint folder; with changelog checkpointing each micro-batch
+    uploads only the changed keys instead of a snapshot of all state.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set(CHANGELOG_CHECKPOINTING, "true")
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None,
