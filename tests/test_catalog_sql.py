@@ -12,7 +12,7 @@ JOBS = {
     "override_conflicts": H.override_conflicts, "taxonomy_seed": C.taxonomy_seed,
     "taxonomy_dangling_parents": C.taxonomy_dangling_parents, "taxonomy_ancestors": C.taxonomy_ancestors,
     "taxonomy_coverage": C.taxonomy_coverage, "concept_label_variants": C.concept_label_variants,
-    "author_unit_moves": C.author_unit_moves,
+    "author_unit_moves": C.author_unit_moves, "unit_directory": C.unit_directory,
 }
 MART_SQL = {"taxonomy_rollup": C.taxonomy_rollup}
 

@@ -102,3 +102,10 @@ SELECT author_openalex_id,
 FROM stepped GROUP BY 1
 HAVING count(*) FILTER (WHERE prev IS NOT NULL AND prev <> unit_id_auto) > 0
 """
+
+# The library reports the smallest of a unit's names, which the statement states too.
+UNIT_DIRECTORY_SQL = """
+SELECT unit_id_auto, min(unit_name_auto) AS name, count(DISTINCT unit_name_auto) AS names,
+       count(DISTINCT author_openalex_id) AS authors, count(DISTINCT work_id) AS works
+FROM authored_works GROUP BY 1
+"""
