@@ -135,8 +135,11 @@ def test_harvest_versions_by_hand(spark):
         spark.createDataFrame(rows, schemas.WORK_RECORD).coalesce(1).write.mode("append").parquet(staged)
         shutil.copy(glob.glob(f"{staged}/part-*.parquet")[0], os.path.join(inbox, f"b{i}.parquet"))
         stream = table_stream(spark, inbox, "work_records", files_per_batch=1, file_glob="*.parquet")
-        harvest.start_harvest(stream, roster, aliases, overrides, f"{out}/log", f"{out}/ck").awaitTermination()
+        harvest.start_harvest(stream, roster, aliases, overrides, f"{out}/log", f"{out}/ck",
+                              publish_path=f"{out}/works").awaitTermination()
         seen.append(sorted((r.work_id, r.concept_id) for r in harvest.current_works(spark, f"{out}/log").collect()))
+        published = sorted((r.work_id, r.concept_id) for r in spark.read.parquet(f"{out}/works").collect())
+        assert published == seen[-1]
     assert seen[0] == [("w1", "C1"), ("w2", "C2")]
     assert seen[1] == [("w1", "C9")]
     assert seen[2] == [("w1", "C9")]

@@ -42,11 +42,14 @@ def newest_versions(records_stream: DataFrame) -> DataFrame:
 
 def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFrame, overrides: DataFrame,
                   log_path: str, checkpoint: str, start: dt.date | str = DEFAULT_START,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, publish_path: str | None = None) -> StreamingQuery:
     """Start the incremental harvest; see :func:`current_works` for the table it maintains.
 
     ``log_path`` and ``checkpoint`` belong together: batch ids come from the
-    checkpoint, so a new checkpoint needs a new log folder.
+    checkpoint, so a new checkpoint needs a new log folder.  With
+    ``publish_path`` the current works table is also rewritten there as a
+    plain Parquet table after every batch, for readers that should not pay
+    for the log view (each batch then costs a rewrite of the whole table).
     """
     id_counts = roster_id_counts(roster_ids(roster))
     rules = load_alias_rules(alias_rule_table(aliases, check_size=False))
@@ -67,6 +70,8 @@ def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFra
             .parquet(log_path)
         )
         current.unpersist()
+        if publish_path is not None:
+            current_works(batch.sparkSession, log_path).write.mode("overwrite").parquet(publish_path)
 
     writer = newest_versions(records_stream).writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", checkpoint
