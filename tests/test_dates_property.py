@@ -20,7 +20,8 @@ date_like = st.one_of(
     st.builds(lambda y, m, d, t: f"{y}-{m}-{d}{t}", year, digits, digits, time_part),
     st.builds(lambda y, m, d: f"{y}{m}{d}", year, digits, digits),
     st.builds(lambda y, m, d: f"{y}-{int(m)}-{int(d)}", year, digits, digits),
-    st.text(alphabet="0123456789-T:Z ./abc", max_size=14),
+    st.text(alphabet="0123456789-T:Z ./abc\n", max_size=14),
+    st.builds(lambda y, m, d: f"{y}-{m}-{d}\n", year, digits, digits),
 )
 
 

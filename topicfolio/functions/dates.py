@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 _TIME = r"(?:T([01][0-9]|2[0-3])(?::[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?(?:Z|[+-][01][0-9](?::?[0-5][0-9])?)?)?"
 # Groups: 1 year; 2 month and 3 day of the dashed form; 4 month and 5 day of the compact form.
-DATE_SHAPE = r"^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?|([0-9]{2})([0-9]{2}))?" + _TIME + r"$"
-FULL_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Anchored with \z (end of input): Java's $ would also accept a trailing line break.
+DATE_SHAPE = r"^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?|([0-9]{2})([0-9]{2}))?" + _TIME + r"\z"
+FULL_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_publication_date(text: Column) -> Column:
