@@ -11,7 +11,7 @@ QUERIES = [
     "unit_concept_period", "location_quotient", "latest_panel_rows", "lq_growth", "critical_mass",
     "critical_mass_matrix", "concept_labels", "unit_concept_latest", "global_momentum", "gap_portfolio",
     "portfolio_treemap", "matrix_points", "treemap_nodes", "top_gaps", "gap_table", "matrix_extents",
-    "unit_dashboard_slice", "unit_profile", "gap_portfolio_by_alias_unit",
+    "unit_dashboard_slice", "unit_profile", "gap_portfolio_by_alias_unit", "topic_opportunities",
 ]
 
 

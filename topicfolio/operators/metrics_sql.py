@@ -216,3 +216,12 @@ JOIN areas a ON a.concept_id = lu.concept_id
 LEFT JOIN taxonomy_nodes t ON t.id = a.area_id
 GROUP BY lu.unit_id, a.area_id, t.label, t.level
 """
+TOPIC_OPPORTUNITIES_SQL = _with("""
+SELECT g.concept_id, max(g.concept_label) AS concept_label, max(g.global_growth) AS global_growth,
+       count(*) AS units, count(*) FILTER (WHERE g.lq >= 1) AS specialised,
+       count(*) FILTER (WHERE lu.has_critical_mass) AS critical,
+       CAST(sum(g.works_latest) AS BIGINT) AS works_latest, max(g.gap_score) AS max_gap_score
+FROM gaps g JOIN unit_concept_latest lu ON lu.unit_id = g.unit_id AND lu.concept_id = g.concept_id
+GROUP BY 1
+ORDER BY global_growth DESC NULLS LAST, concept_id
+""")

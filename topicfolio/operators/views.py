@@ -100,3 +100,27 @@ def unit_profile(snap: DataFrame) -> DataFrame:
         F.sum("works").cast("bigint").alias("works_latest"),
         F.when(F.max("gap_score") > 0, best).alias("top_gap_concept"),
     )
+
+
+def topic_opportunities(snap: DataFrame) -> DataFrame:
+    """One row per topic across all units, for spotting topics the whole portfolio is weak in.
+
+    units counts the units with a row for the topic; specialised (LQ >= 1)
+    and critical (critical mass) count among them; works_latest sums their
+    latest works; max_gap_score is the largest unit gap score.  Rows are
+    ordered by global growth (highest first, unknown last), then concept ID.
+    """
+    scored = snap.withColumn("gap_score", gap_score_expr())
+    return (
+        scored.groupBy("concept_id")
+        .agg(
+            F.max("concept_label").alias("concept_label"),
+            F.max("global_growth").alias("global_growth"),
+            F.count(F.lit(1)).alias("units"),
+            F.count(F.when(F.col("lq") >= 1.0, 1)).alias("specialised"),
+            F.count(F.when(F.col("has_critical_mass"), 1)).alias("critical"),
+            F.sum("works").cast("bigint").alias("works_latest"),
+            F.max("gap_score").alias("max_gap_score"),
+        )
+        .orderBy(F.col("global_growth").desc_nulls_last(), F.col("concept_id").asc())
+    )

@@ -182,3 +182,8 @@ def unit_dashboard_slice(spark: SparkSession, data_dir: str, unit: str | None =
 def unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit: concept counts by standing, latest works and the most promising gap."""
     return views.unit_profile(_snapshot(spark, data_dir))
+
+
+def topic_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic across all units: global growth, units active, specialised and critical, largest gap."""
+    return views.topic_opportunities(_snapshot(spark, data_dir))
