@@ -111,16 +111,20 @@ def topic_opportunities(snap: DataFrame) -> DataFrame:
     ordered by global growth (highest first, unknown last), then concept ID.
     """
     scored = snap.withColumn("gap_score", gap_score_expr())
+    stats = scored.groupBy("concept_id").agg(
+        F.max("global_growth").alias("global_growth"),
+        F.count(F.lit(1)).alias("units"),
+        F.count(F.when(F.col("lq") >= 1.0, 1)).alias("specialised"),
+        F.count(F.when(F.col("has_critical_mass"), 1)).alias("critical"),
+        F.sum("works").cast("bigint").alias("works_latest"),
+        F.max("gap_score").alias("max_gap_score"),
+    )
+    # The label depends on the concept only, so distinct pairs give one label per
+    # concept without a string aggregate over every unit's row.
+    labels = snap.select("concept_id", "concept_label").distinct()
     return (
-        scored.groupBy("concept_id")
-        .agg(
-            F.max("concept_label").alias("concept_label"),
-            F.max("global_growth").alias("global_growth"),
-            F.count(F.lit(1)).alias("units"),
-            F.count(F.when(F.col("lq") >= 1.0, 1)).alias("specialised"),
-            F.count(F.when(F.col("has_critical_mass"), 1)).alias("critical"),
-            F.sum("works").cast("bigint").alias("works_latest"),
-            F.max("gap_score").alias("max_gap_score"),
-        )
+        stats.join(labels, "concept_id")
+        .select("concept_id", "concept_label", "global_growth", "units", "specialised", "critical",
+                "works_latest", "max_gap_score")
         .orderBy(F.col("global_growth").desc_nulls_last(), F.col("concept_id").asc())
     )
