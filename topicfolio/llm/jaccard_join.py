@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicfolio.llm.components import connected_components
 from topicfolio.llm.tasks import group_bounds, map_batches, stored, whole_groups
@@ -116,8 +117,8 @@ def with_sets(docs: DataFrame, text: str, width: int) -> DataFrame:
             ids = pa.array([set_id(x) if len(x) else None for x in found], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, sizes, ids], [*batch.schema.names, "n_shingles", "set_id"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return map_batches(docs, measure, f"{schema}, n_shingles long, set_id long")
+    added = [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())]
+    return map_batches(docs, measure, T.StructType([*docs.schema.fields, *added]))
 
 
 def _keys(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import zlib
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicfolio.llm import jaccard_join, quality_rules
+from topicfolio.llm import decontamination, jaccard_join, packing, quality_rules, toxicity
 from topicfolio.sources.tables import table_path
 
 
@@ -14,6 +19,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _held_out(key: str) -> Column:
+    """Whether a document belongs to the fifth whose labels are kept for testing."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return jaccard_join.similar_documents(_table(spark, data_dir, "documents"), width=3, similarity=Fraction(9, 10))
@@ -23,3 +33,38 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
     judged = quality_rules.judged(_table(spark, data_dir, "documents"))
     return judged.select("row.doc_id", *[c for c in judged.columns if c != "row"])
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and of which items."""
+    found = decontamination.benchmark_overlap(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores of all documents from a model that never saw the held-out fifth of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(~_held_out("doc_id"))
+    model = toxicity.train(*toxicity.labelled_sample(docs, labels))
+    scored = toxicity.with_scores(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "row.doc_id", _held_out("row.doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences, with a checksum of its token ids."""
+    tokenizer = tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    pieces = packing.packed(_table(spark, data_dir, "documents"), tokenizer)
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
+
+    return pieces.select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
