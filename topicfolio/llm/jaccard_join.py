@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from topicfolio.llm.components import connected_components
 from topicfolio.llm.tasks import group_bounds, map_batches, stored, whole_groups
-from topicfolio.llm.word_hashes import mix, shingles, text_words
+from topicfolio.llm.word_hashes import mix, text_shingles
 
 #: Ratio of the largest to the smallest set size in a band.
 BAND_RATIO = 1.25
@@ -93,15 +93,11 @@ def sketch_keys(found: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np
 
 
 def folded_sketch(found: np.ndarray, parts: int) -> bytes:
-    """A parity sketch of eight bits a part: still never further apart than the sets are."""
-    size = 64 * -(-parts // 8)
+    """A parity sketch of sixteen bits a part: still never further apart than the sets are."""
+    size = 64 * -(-parts // 4)
     return np.packbits(np.bincount((mix(found) % np.uint64(size)).astype(np.int64), minlength=size) & 1 == 1).tobytes()
 
 
-def set_of(words: np.ndarray, width: int) -> np.ndarray:
-    return np.unique(shingles(words, width))
-
-
 def set_id(found: np.ndarray) -> int:
     """A 64-bit fingerprint of a set; equal sets have equal ones."""
     return int(mix(mix(found).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
@@ -112,7 +108,7 @@ def with_sets(docs: DataFrame, text: str, width: int) -> DataFrame:
 
     def measure(batches):
         for batch in batches:
-            found = [set_of(w, width) for w in text_words(batch.column(text))]
+            found = [*text_shingles(batch.column(text), width)]
             sizes = pa.array([len(x) for x in found], pa.int64())
             ids = pa.array([set_id(x) if len(x) else None for x in found], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, sizes, ids], [*batch.schema.names, "n_shingles", "set_id"])
@@ -128,8 +124,7 @@ def _keys(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             rows = []
-            for words in text_words(batch.column(0)):
-                found = set_of(words, width)
+            for found in text_shingles(batch.column(0), width):
                 if not len(found) or (one := set_id(found)) in seen:
                     continue
                 if len(seen) > 1_000_000:
@@ -150,8 +145,7 @@ def _sketches(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
         bands = _bands(similarity)
         for batch in batches:
             rows = []
-            for one, words in zip(batch.column(0).to_pylist(), text_words(batch.column(1))):
-                found = set_of(words, width)
+            for one, found in zip(batch.column(0).to_pylist(), text_shingles(batch.column(1), width)):
                 rows += [(one, k, len(found), folded_sketch(found, bands.parts(k)[0])) for k in bands.of(len(found))]
             columns = zip(*rows) if rows else [[]] * 4
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
@@ -161,9 +155,11 @@ def _sketches(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     return map_batches(texts.select("set_id", "text"), sketch, "set_id long, band int, size long, sketch binary")
 
 
-def _close_pairs(apart: DataFrame, similarity: Fraction) -> DataFrame:
+def _close_pairs(apart: DataFrame, similarity: Fraction, nearest: bool) -> DataFrame:
     """Pairs of sets that share a key, lie in different components and have sketches close enough.
 
+    With ``nearest``, only the closest such partner of each set in a block.
+
     The members of a key are dealt into blocks of about ``BLOCK`` sets, and each
     pair of blocks is compared on its own, so no task holds more than two blocks.
     """
@@ -191,7 +187,11 @@ def _close_pairs(apart: DataFrame, similarity: Fraction) -> DataFrame:
                     most = sizes[some, None] + sizes[None, first:last]
                     fits = apart * share.denominator <= most * share.numerator
                     fits &= roots[some, None] < roots[None, first:last]
-                    a, b = np.nonzero(fits)
+                    if nearest:
+                        a = np.flatnonzero(fits.any(axis=1))
+                        b = np.where(fits[a], apart[a], 1 << 40).argmin(axis=1)
+                    else:
+                        a, b = np.nonzero(fits)
                     found.append((ids[first + k + a], ids[first + b]))
             if found:
                 yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in zip(*found)], ["a", "b"])
@@ -207,12 +207,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, similarity: Fracti
         last, kept = None, None
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            right = text_words(batch.column(3))
             good = []
-            for k, (a, words) in enumerate(zip(ids, right)):
+            for k, (a, other) in enumerate(zip(ids, text_shingles(batch.column(3), width))):
                 if a != last:
-                    last, kept = a, set_of(next(text_words(batch.column(2).slice(k, 1))), width)
-                other = set_of(words, width)
+                    last, kept = a, next(text_shingles(batch.column(2).slice(k, 1), width))
                 both = len(np.intersect1d(kept, other, assume_unique=True))
                 good.append(down * both >= up * (len(kept) + len(other) - both))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
@@ -231,8 +229,9 @@ def similarity_components(docs: DataFrame, text: str = "text", width: int = 5,
     that is missing here stands alone.
 
     Of the sets that share a part, each is first compared with one hub, which
-    joins most groups with as many comparisons as members.  Only sets that
-    still lie in different components are then compared with each other.
+    joins most groups with as many comparisons as members.  Sets that still lie
+    in different components are then compared by their sketches, first with
+    their closest partner, and what remains with every partner close enough.
     """
     texts = docs.select(F.col(text).alias("text"))
     keys = _keys(texts, width, similarity)
@@ -244,14 +243,15 @@ def similarity_components(docs: DataFrame, text: str = "text", width: int = 5,
 
     stars = shared.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     links = stored(_verified(stars, found, width, similarity), "links")
-    roots = connected_components(links)
-
-    placed = shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = placed.select("key", "band", "set_id", F.coalesce("root", "set_id").alias("root"))
-    split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = placed.join(split.select("key"), "key").join(_sketches(found, width, similarity), ["set_id", "band"])
-    pairs = stored(_close_pairs(stored(apart, "parts-apart"), similarity), "close-pairs")
-    return connected_components(links.unionByName(stored(_verified(pairs, found, width, similarity), "links")))
+    sketches = _sketches(found, width, similarity)
+    for nearest in (True, False):
+        roots = connected_components(links).withColumnRenamed("node", "set_id")
+        placed = shared.join(roots, "set_id", "left").select("key", "band", "set_id", F.coalesce("root", "set_id").alias("root"))
+        split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        apart = stored(placed.join(split.select("key"), "key").join(sketches, ["set_id", "band"]), "parts-apart")
+        pairs = stored(_close_pairs(apart, similarity, nearest), "close-pairs")
+        links = links.unionByName(stored(_verified(pairs, found, width, similarity), "links"))
+    return connected_components(links)
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,

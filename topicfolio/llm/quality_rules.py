@@ -138,4 +138,7 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that every quality rule accepts."""
-    return judged(docs, text).where("kept").select("row.*")
+    # Observing the counts also keeps the optimizer from copying all measures into the filter, many times over.
+    found = judged(docs, text).select("row", "kept")
+    found = found.observe("quality rules", F.count("*").alias("judged"), F.count_if("kept").alias("kept"))
+    return found.where("kept").select("row.*")

@@ -52,9 +52,10 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def text_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Iterator[np.ndarray]:
-    """For each text in turn, the hashes of its words; none for NULL or empty texts.
+def text_shingles(texts: pa.Array, width: int, separators: bytes = WHITE_SPACE) -> Iterator[np.ndarray]:
+    """For each text in turn, the sorted distinct hashes of its runs of ``width`` words.
 
+    Fewer words count as one run; a NULL text and one without words have none.
     A-Z count as a-z.  A word is a longest run of bytes that are not separators.
     """
     texts = texts.cast(pa.large_string())
@@ -72,9 +73,18 @@ def text_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Iterator[np.
         chunk = data[offsets[first] : offsets[last]]
         at = offsets[first : last + 1] - offsets[first]
         hashes, starts = _chunk_words(chunk, at, values, inside)
-        cuts = np.searchsorted(starts, at)
+        cuts = np.searchsorted(starts, at).tolist()
+        runs = _runs(hashes, width)
         for k in range(last - first):
-            yield hashes[:0] if empty[first + k] else hashes[cuts[k] : cuts[k + 1]]
+            words = 0 if empty[first + k] else cuts[k + 1] - cuts[k]
+            if words >= width:
+                found = np.sort(runs[cuts[k] : cuts[k + 1] - width + 1])
+                new = np.empty(len(found), bool)
+                new[0] = True
+                np.not_equal(found[1:], found[:-1], out=new[1:])
+                yield found[new]
+            else:
+                yield _runs(hashes[cuts[k] : cuts[k] + words], words)
         first = last
 
 
@@ -94,13 +104,10 @@ def _chunk_words(chunk: np.ndarray, at: np.ndarray, values: np.ndarray, inside:
     return mix((sums[ends] - sums[starts]) * down[starts]), starts
 
 
-def shingles(words: np.ndarray, width: int) -> np.ndarray:
-    """Hashes of all runs of ``width`` words; fewer words count as one run, none as no run."""
-    if not len(words):
-        return words
-    width = min(width, len(words))
-    n = len(words) - width + 1
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` words."""
+    n = max(len(words) - width + 1, 0) if width else 0
     out = np.full(n, width, np.uint64)
     for k in range(width):
-        out = mix(out * np.uint64(_BASE) + words[k : k + n])
-    return out
+        out = (out ^ (out >> np.uint64(29))) * np.uint64(_BASE) + words[k : k + n]
+    return mix(out)
