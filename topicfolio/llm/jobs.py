@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicfolio.llm import decontamination, jaccard_join, packing, quality_rules, toxicity
+from topicfolio.llm import decontamination, jaccard_join, packing, quality_rules, toxicity, url_filter
 from topicfolio.sources.tables import table_path
 
 
@@ -68,3 +68,20 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
 
     return pieces.select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+#: Verdicts fixed by hand: a host with its subdomains, and the start of the path.
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
+
+
+def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be crawled, by rule or by what its URL looks like."""
+    model = url_filter.train(url_filter.example_urls(spark))
+    found = url_filter.judged(_table(spark, data_dir, "pages"), model, URL_RULES)
+    return found.select("row.page_id", "host", "path", "rule", "verdict")

@@ -52,16 +52,40 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def text_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Iterator[np.ndarray]:
+    """For each text in turn, the hashes of its words in order; none for NULL.
+
+    A-Z count as a-z.  A word is a longest run of bytes that are not separators.
+    """
+    for hashes, cuts in _chunks(texts, separators):
+        for first, last in cuts:
+            yield hashes[first:last]
+
+
 def text_shingles(texts: pa.Array, width: int, separators: bytes = WHITE_SPACE) -> Iterator[np.ndarray]:
     """For each text in turn, the sorted distinct hashes of its runs of ``width`` words.
 
     Fewer words count as one run; a NULL text and one without words have none.
-    A-Z count as a-z.  A word is a longest run of bytes that are not separators.
     """
+    for hashes, cuts in _chunks(texts, separators):
+        runs = _runs(hashes, width)
+        for first, last in cuts:
+            if last - first < width:
+                yield _runs(hashes[first:last], last - first)
+                continue
+            found = np.sort(runs[first : last - width + 1])
+            new = np.empty(len(found), bool)
+            new[0] = True
+            np.not_equal(found[1:], found[:-1], out=new[1:])
+            yield found[new]
+
+
+def _chunks(texts: pa.Array, separators: bytes) -> Iterator[tuple[np.ndarray, list[tuple[int, int]]]]:
+    """The word hashes of some texts at a time, and where each text's words begin and end."""
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    empty = np.asarray(texts.is_null())
+    known = np.asarray(texts.is_valid())
     values = _BYTE_VALUES.copy()
     values[65:91] = values[97:123]
     inside = np.ones(256, bool)
@@ -70,21 +94,10 @@ def text_shingles(texts: pa.Array, width: int, separators: bytes = WHITE_SPACE)
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
         last = min(last, len(texts))
-        chunk = data[offsets[first] : offsets[last]]
         at = offsets[first : last + 1] - offsets[first]
-        hashes, starts = _chunk_words(chunk, at, values, inside)
-        cuts = np.searchsorted(starts, at).tolist()
-        runs = _runs(hashes, width)
-        for k in range(last - first):
-            words = 0 if empty[first + k] else cuts[k + 1] - cuts[k]
-            if words >= width:
-                found = np.sort(runs[cuts[k] : cuts[k + 1] - width + 1])
-                new = np.empty(len(found), bool)
-                new[0] = True
-                np.not_equal(found[1:], found[:-1], out=new[1:])
-                yield found[new]
-            else:
-                yield _runs(hashes[cuts[k] : cuts[k] + words], words)
+        hashes, starts = _chunk_words(data[offsets[first] : offsets[last]], at, values, inside)
+        cuts = np.searchsorted(starts, at)
+        yield hashes, list(zip(cuts[:-1].tolist(), np.where(known[first:last], cuts[1:], cuts[:-1]).tolist()))
         first = last
 
 
