@@ -11,7 +11,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicfolio.llm import decontamination, jaccard_join, packing, quality_rules, toxicity, url_filter
+from topicfolio.llm import (
+    decontamination, flat_tokens, jaccard_join, packing, quality_rules, toxicity, url_filter, web_archive,
+)
+from topicfolio.session import fresh_dir
 from topicfolio.sources.tables import table_path
 
 
@@ -85,3 +88,25 @@ def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     model = url_filter.train(url_filter.example_urls(spark))
     found = url_filter.judged(_table(spark, data_dir, "pages"), model, URL_RULES)
     return found.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read the archives back, and describe each page's record."""
+    folder = fresh_dir(spark, "web-archives")
+    records = web_archive.read_records(web_archive.write_archives(_table(spark, data_dir, "pages"), folder), folder)
+    whole = F.col("type") == "response"
+    return records.select(
+        F.col("key").alias("page_id"),
+        F.when(whole, F.octet_length("payload").cast("long")).otherwise(F.col("n_bytes")).alias("payload_bytes"),
+        F.when(whole, F.sha2("payload", 256)).otherwise(F.col("digest")).alias("payload_digest"),
+        F.col("type").alias("record_type"), "refers_to",
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the documents to flat token files, and count each one's tokens from the files alone."""
+    tokenizer, separator = tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", 49407
+    folder = fresh_dir(spark, "token-files")
+    places = flat_tokens.write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer, separator)
+    counts = flat_tokens.count_tokens(places.select("path"), folder, separator)
+    return places.join(counts, ["path", "place"]).select(F.col("key").alias("doc_id"), "n_tokens")

@@ -14,14 +14,16 @@ class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never span white space.
 
     Such a tokenizer gives the same ids for a text as for its words one by one,
-    so each distinct word is encoded once.
+    so each distinct word is encoded once.  With ``plain``, the names of special
+    tokens in a text are ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = plain
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
