@@ -73,7 +73,9 @@ def work_dir(spark: SparkSession) -> str:
     machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if current := sc.getCheckpointDir():
+        return current
+    current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         if not sc.master.startswith("local"):
             raise NoSharedFolder("set spark.checkpoint.dir to a folder on shared storage")
