@@ -1,11 +1,12 @@
 """Groups of texts whose word shingles overlap almost completely.
 
-Every set of shingles is split by hash into a fixed number of parts, and each
-part becomes a 64-bit parity sketch: every shingle flips one bit.  Two
-sketches differ in at most as many bits as the sets differ in shingles, so sets
-that differ in fewer shingles than there are parts agree on at least one whole
-part.  Sets that share a part are candidates, and comparing their shingles
-decides.
+Every set of shingles is split by hash into a fixed number of parts, and the
+hashes of each part are joined by exclusive or.  A shingle that only one of two
+sets has changes one part, so sets that differ in fewer shingles than there are
+parts agree on at least one part.  Sets that share a part are candidates.  Short
+parity sketches, in which every shingle flips one bit, then rule out most pairs:
+they differ in at most as many bits as the sets differ in shingles.  Comparing
+the shingles themselves decides.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicfolio.llm.components import connected_components
-from topicfolio.llm.tasks import group_bounds, map_batches, stored, whole_groups
+from topicfolio.llm.tasks import group_bounds, map_batches, sent_if_small, stored, whole_groups
 from topicfolio.llm.word_hashes import mix, text_shingles
 
 #: Ratio of the largest to the smallest set size in a band.
 BAND_RATIO = 1.25
-#: A part with fewer set bits than this says little: unrelated sets often agree on it.
-TELLING_BITS = 3
+#: A part with fewer shingles than this says little: unrelated sets often agree on it.
+TELLING_SHINGLES = 2
 #: Sets compared with each other at a time.
 BLOCK = 512
 
@@ -82,10 +83,10 @@ def sketch_keys(found: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np
     bands = _bands(similarity)
     for band in bands.of(len(found)):
         parts, spare = bands.parts(band)
-        part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        bits = np.bincount((part * np.uint64(64) + (found & np.uint64(63))).astype(np.int64), minlength=64 * parts) & 1
-        dull = np.flatnonzero(bits.reshape(parts, 64).sum(axis=1) < TELLING_BITS)
-        words = np.packbits(bits.astype(np.uint8)).view(np.uint64)
+        part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # ascending, as the hashes are
+        cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+        words = np.where(np.diff(cuts) > 0, np.bitwise_xor.reduceat(found, np.minimum(cuts[:-1], len(found) - 1)), np.uint64(0))
+        dull = np.flatnonzero(np.diff(cuts) < TELLING_SHINGLES)
         own = mix(words + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
         keys.append(np.delete(own, dull) if len(dull) <= spare else own)
         of_band.append(np.full(len(keys[-1]), band, np.int32))
@@ -236,8 +237,9 @@ def similarity_components(docs: DataFrame, text: str = "text", width: int = 5,
     texts = docs.select(F.col(text).alias("text"))
     keys = _keys(texts, width, similarity)
     hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other"))
-    shared = stored(keys.join(hubs.where("hub < other").select("key", "hub"), "key").distinct(), "shared-parts")
-    members = shared.select("set_id").distinct()
+    hubs = stored(hubs.where("hub < other").select("key", "hub"), "shared-parts")
+    shared = stored(keys.join(sent_if_small(hubs), "key").distinct(), "sets-of-parts")
+    members = sent_if_small(stored(shared.select("set_id").distinct(), "candidates"))
     found = with_sets(texts, "text", width).join(members, "set_id", "left_semi")
     found = stored(found.groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
 
@@ -286,15 +288,19 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = with_sets(rows, "text", width).drop("text")
     placed = _with_roots(rows.select("set_id", "key").where("set_id is not null"),
                          similarity_components(docs, text, width, similarity))
-    order = F.struct(F.col("key").isNull(), "key", "set_id")
-    chosen = placed.groupBy("root").agg(F.min(order).alias("first")).select("first.key", "first.set_id")
-    chosen = stored(chosen.select(F.col("key").alias("chosen"), "set_id"), "chosen-documents")
-    kept = rows.join(chosen, "set_id").where("chosen <=> key").groupBy("set_id").agg(F.first("row").alias("row"))
-    return kept.select("row.*").unionByName(docs.where(_no_words(text)))
-
-
-def _no_words(text: str):
-    return F.coalesce(~F.col(text).rlike(r"[^ \t-\r]"), F.lit(True))
+    placed = stored(placed.groupBy("root", "set_id", "key").agg(F.count("*").alias("copies")), "placed-documents")
+    first = F.min(F.struct(F.col("key").isNull(), "key", "set_id", "copies"))
+    groups = placed.groupBy("root").agg(first.alias("first"), F.sum("copies").alias("all")).where("all > 1")
+    chosen = placed.select("root", "set_id").distinct().join(groups, "root")
+    chosen = stored(chosen.select("set_id", F.col("first.set_id").alias("chosen_set"), F.col("first.key").alias("chosen"),
+                                  F.col("first.copies").alias("copies")), "chosen-documents")
+    found = rows.join(sent_if_small(chosen), "set_id", "left")
+    is_first = "chosen_set = set_id and chosen <=> key"
+    kept = found.where(f"chosen_set is null or {is_first} and copies = 1").select("row")
+    if not chosen.where("chosen_set = set_id and copies > 1").isEmpty():
+        repeated = found.where(f"{is_first} and copies > 1").groupBy("set_id").agg(F.first("row").alias("row"))
+        kept = kept.unionByName(repeated.select("row"))
+    return kept.select("row.*")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:

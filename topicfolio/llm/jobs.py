@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicfolio.llm import (
-    decontamination, flat_tokens, jaccard_join, packing, quality_rules, toxicity, url_filter, web_archive,
+    decontamination, flat_tokens, importance, jaccard_join, licences, packing, quality_rules, toxicity, url_filter, web_archive,
 )
 from topicfolio.session import fresh_dir
 from topicfolio.sources.tables import table_path
@@ -110,3 +110,15 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
     places = flat_tokens.write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer, separator)
     counts = flat_tokens.count_tokens(places.select("path"), folder, separator)
     return places.join(counts, ["path", "place"]).select(F.col("key").alias("doc_id"), "n_tokens")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families of the notices in each document."""
+    return licences.licence_notices(_table(spark, data_dir, "documents"), licences.templates(spark))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those like the texts labelled as good more often."""
+    docs = _table(spark, data_dir, "documents")
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    return importance.resampled(docs, docs.join(good, "doc_id", "left_semi"), share=0.1)

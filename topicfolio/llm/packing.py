@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicfolio.llm.tasks import map_batches, stored
+from topicfolio.llm.tasks import map_batches, sent_if_small, stored
 from topicfolio.llm.token_ids import WordEncoder
 
 SEQUENCE = 2048
@@ -25,8 +25,6 @@ SEQUENCE = 2048
 END = 1
 #: Characters tokenized at a time.
 CHUNK_CHARS = 4 << 20
-#: Rows up to which a lookup table of numbers is sent to all executors (about 40 MB); larger ones are joined by shuffle.
-SENT_ROWS = 1_000_000
 
 
 def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int]]:
@@ -93,10 +91,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end: int
     return map_batches(docs, cut, schema)
 
 
-def _lookup(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= SENT_ROWS else df
-
-
 def packed(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", size: int = SEQUENCE,
            end: int = END) -> DataFrame:
     """The documents' tokens as pieces of sequences of at most ``size`` tokens.
@@ -117,8 +111,8 @@ def packed(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
     places = pack_lengths(counts, size)
     columns = "length int, first_rank long, many long, first_sequence long, offset long"
     table = docs.sparkSession.createDataFrame(places, columns)
-    ranked = pieces.join(_lookup(blocks.drop("pieces"), blocks.count()), ["length", "block"])
+    ranked = pieces.join(sent_if_small(blocks.drop("pieces")), ["length", "block"])
     ranked = ranked.withColumn("rank", F.col("rank") + F.col("before"))
-    found = ranked.join(_lookup(table, len(places)), "length").where("rank >= first_rank and rank < first_rank + many")
+    found = ranked.join(sent_if_small(table), "length").where("rank >= first_rank and rank < first_rank + many")
     return found.select(F.col("key").alias(key), "start", "doc_tokens", F.col("length").cast("long").alias("length"), "ids",
                         (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset")

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicfolio.session import fresh_dir, ship_package
@@ -23,6 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows up to which a table of a few numbers a row is sent to all executors (about 40 MB).
+SENT_ROWS = 1_000_000
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """Mark a stored table of numbers for a broadcast join if its row count allows; else it is joined by shuffle."""
+    return F.broadcast(df) if df.count() <= SENT_ROWS else df
+
+
 def map_batches(df: DataFrame, function, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for functions that need this package on the executors."""
     ship_package(df.sparkSession)
