@@ -25,15 +25,15 @@ from pyspark.sql import types as T
 from topicfolio.llm.tasks import map_batches
 
 #: Toxic and other labelled texts that the model is trained on, at most.
-TRAIN_TEXTS = {1: 1000, 0: 3000}
+TRAIN_TEXTS = {1: 600, 0: 1800}
 #: Words that the kernel machine is trained on, at most for each class.
-TRAIN_WORDS = 4000
-LANDMARKS = 256
+TRAIN_WORDS = 2000
+LANDMARKS = 192
 #: Characters that a group of three may span.
 SPAN = 5
 DECAY = 0.5
 #: Character groups are hashed into so many weights.
-BUCKETS = 1 << 18
+BUCKETS = 1 << 16
 #: Longer words count by their best piece of this many characters.
 PIECE = 24
 #: A text's words that count for its score, and the value of each one that it lacks.
@@ -163,7 +163,8 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     Without texts of both classes every score is the share of toxic ones.
     """
     labels = np.array(toxic, bool)
-    sets = [text_units(t) for t in texts]
+    same: dict[str, str] = {}  # one copy of each word
+    sets = [{same.setdefault(w, w) for w in text_units(t)} for t in texts]
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     insults = _insults(sets, labels)[:TRAIN_WORDS] if labels.any() else []
     counts = Counter(w for t, bad in zip(sets, labels) if not bad for w in t)
@@ -178,7 +179,7 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
         marks = list(dict.fromkeys([*insults[: LANDMARKS // 2], *hard[: LANDMARKS // 2]]))
         words = list(dict.fromkeys([*insults, *others]))
         model = _on_landmarks(marks, words, {*insults}, np.array([counts[w] for w in words], float))
-        values = np.concatenate([model.word_values(clean[k : k + 20000]) for k in range(0, len(clean), 20000)])
+        values = np.concatenate([model.word_values(clean[k : k + 4000]) for k in range(0, len(clean), 4000)])
         hard = [clean[k] for k in np.argsort(-values)[: TRAIN_WORDS // 4]]
         others += hard
     best = np.stack([_highest(model.word_values(sorted(t)).tolist()) for t in sets])
@@ -188,8 +189,11 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
 
 def _dense(words: list[str], table: np.ndarray) -> np.ndarray:
     """Kernel values of words against the landmarks, whose groups are the columns of ``table``."""
-    groups, values = _groups(words)
-    return np.stack([(table[groups[k]] * values[k][:, None]).sum(axis=0) for k in range(len(words))])
+    found = []
+    for first in range(0, len(words), 2000):
+        groups, values = _groups(words[first : first + 2000])
+        found += [values[k] @ table[groups[k]] for k in range(len(groups))]
+    return np.stack(found)
 
 
 def _on_landmarks(marks: list[str], words: list[str], insults: set[str], texts: np.ndarray) -> ToxicityModel:
@@ -201,7 +205,7 @@ def _on_landmarks(marks: list[str], words: list[str], insults: set[str], texts:
     root = axes / np.sqrt(np.maximum(size, 1e-6))  # landmark similarities times this are the Nyström features
     target = np.array([1.0 if w in insults else -1.0 for w in words])
     w = _fit_machine(_dense(words, table) @ root, target, texts)
-    return ToxicityModel((table @ (root @ w[:-1])).astype(np.float32), float(w[-1]), np.zeros(TOP_WORDS), 0.0)
+    return ToxicityModel(table @ (root @ w[:-1]).astype(np.float32), float(w[-1]), np.zeros(TOP_WORDS), 0.0)
 
 
 def _logistic(best: np.ndarray, labels: np.ndarray) -> np.ndarray:
