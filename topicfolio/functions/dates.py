@@ -2,7 +2,7 @@
 
 A date parses when it has the shape ``YYYY``, ``YYYY-MM``, ``YYYY-MM-DD`` or
 ``YYYYMMDD``, optionally followed by ``T`` and a time of day
-(``HH[:MM[:SS[.fraction]]]`` with an optional ``Z`` or ``+HH[:MM]`` offset),
+(``HH[:MM[:SS[.fraction]]]`` or ``HH[MM[SS[.fraction]]]`` with an optional ``Z`` or ``+HH[:MM]`` offset),
 and when month and day exist in the calendar.  A missing month or day counts
 as the first.  Loose shapes such as ``2020-5-7`` and junk do not parse.
 """
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME = r"(?:T([01][0-9]|2[0-3])(?::[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?(?:Z|[+-][01][0-9](?::?[0-5][0-9])?)?)?"
+_TIME = r"(?:T([01][0-9]|2[0-3])" \
+        r"(?::[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?|[0-5][0-9](?:[0-5][0-9](?:\.[0-9]+)?)?)?(?:Z|[+-][01][0-9](?::?[0-5][0-9])?)?)?"
 # Groups: 1 year; 2 month and 3 day of the dashed form; 4 month and 5 day of the compact form.
 # Anchored with \z (end of input): Java's $ would also accept a trailing line break.
 DATE_SHAPE = r"^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?|([0-9]{2})([0-9]{2}))?" + _TIME + r"\z"

@@ -132,7 +132,11 @@ def with_candidate(pairs: DataFrame) -> DataFrame:
 
 def with_alias_match(pairs: DataFrame, rules: AliasRules) -> DataFrame:
     """Adds ``rule_order`` of the first valid rule by rank found in the haystack (NULL if none)."""
-    return pairs.withColumn("rule_order", first_match(F.col("haystack"), rules.ranked))
+    matched = pairs.withColumn("rule_order", F.lit(None).cast("long"))
+    for block in rules.blocks():  # later blocks only see the texts that no earlier rule matched
+        open_text = F.when(F.col("rule_order").isNull(), F.col("haystack"))
+        matched = matched.withColumn("rule_order", F.coalesce("rule_order", first_match(open_text, block)))
+    return matched
 
 
 def alias_matches(pairs: DataFrame, rules: AliasRules) -> DataFrame:
@@ -143,7 +147,7 @@ def alias_matches(pairs: DataFrame, rules: AliasRules) -> DataFrame:
 def resolve(pairs: DataFrame, rules: AliasRules, overrides: DataFrame) -> DataFrame:
     """Adds unit_id_auto, unit_name_auto, institution_ror and the ``step`` that decided them."""
     matched = with_alias_match(with_candidate(pairs), rules)
-    units = rules.unit_frame(pairs.sparkSession)
+    units = rules.units()
     ovr = override_table(overrides).select(
         "author_openalex_id", F.lit(True).alias("_overridden"),
         F.col("unit_id").alias("ovr_unit_id"), F.col("unit_name").alias("ovr_unit_name"),

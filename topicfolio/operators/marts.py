@@ -1,8 +1,8 @@
 """Dashboard marts built from the panel snapshot, topic totals and the taxonomy.
 
-``build_snapshot`` computes the one-row-per-(unit, concept) snapshot once,
-with labels, critical-mass flag and global momentum attached; every mart is
-then a projection or a small aggregation of it.
+``unit_snapshot`` computes one row per (unit, concept); labels and global
+momentum are joined only for marts that return them.  ``build_snapshot`` has
+everything, for jobs that build several marts.
 """
 
 from __future__ import annotations
@@ -68,19 +68,27 @@ def build_snapshot(works: DataFrame, totals: DataFrame, taxonomy: DataFrame, *,
 def snapshot_from_facts(facts: DataFrame, dim: DataFrame, totals: DataFrame, taxonomy: DataFrame, *,
                         n: int = DEFAULT_N, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """The snapshot from already counted facts and a concept label dimension."""
-    snap = snapshot(facts, totals, n=n)
+    snap = unit_snapshot(facts, totals, n=n, threshold=threshold)
+    return with_momentum(with_labels(snap, dim, taxonomy), totals, n=n)
+
+
+def unit_snapshot(facts: DataFrame, totals: DataFrame, *, n: int = DEFAULT_N,
+                  threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The snapshot without labels and global momentum, for marts that return neither."""
     hits = F.coalesce(F.col("active_author_hits"), F.lit(0)).cast("bigint")
-    return (
-        snap.join(labels_from_dim(dim, taxonomy), "concept_id", "left")
-        .join(global_momentum(totals, n=n), "concept_id", "left")
-        .select(
-            *snap.columns, "concept_label", "global_growth",
-            hits.alias("active_hits"),
-            (hits >= F.lit(threshold)).alias("has_critical_mass"),
-        )
+    return snapshot(facts, totals, n=n).withColumn("active_hits", hits).withColumn(
+        "has_critical_mass", F.col("active_hits") >= F.lit(threshold)
     )
 
 
+def with_labels(snap: DataFrame, dim: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    return snap.join(labels_from_dim(dim, taxonomy), "concept_id", "left")
+
+
+def with_momentum(snap: DataFrame, totals: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    return snap.join(global_momentum(totals, n=n), "concept_id", "left")
+
+
 def lq_growth(snap: DataFrame) -> DataFrame:
     return snap.select(
         "unit_id", "concept_id", F.col("period").alias("latest_period"), "lq",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicfolio.operators.facts import globals_by_period
+from topicfolio.session import stored
 
 PANEL_COLUMNS = [
     "unit_id", "concept_id", "period", "works", "works_all", "global_works",
@@ -22,14 +23,15 @@ PANEL_COLUMNS = [
 
 def _shares(facts: DataFrame, totals: DataFrame) -> DataFrame:
     """Within-unit and global shares of the facts rows that have a unit and a year."""
-    keyed = facts.where(F.col("unit_id").isNotNull() & F.col("period").isNotNull())
+    keyed = stored(facts.where(F.col("unit_id").isNotNull() & F.col("period").isNotNull()), "facts")
     by_unit_year = Window.partitionBy("unit_id", "period")
     rows = keyed.withColumn("works_all", F.sum("works").over(by_unit_year).cast("bigint"))
-    rows = rows.join(globals_by_period(totals), ["period", "concept_id"], "left")
-    # A concept counts once per unit having a row in that year; the per-year
-    # sums are a handful of rows that adaptive execution broadcasts back.
-    year_sums = rows.groupBy("period").agg(F.sum("global_works").alias("year_global_works"))
-    rows = rows.join(year_sums, "period", "left")
+    globals_ = globals_by_period(totals)
+    # A concept counts once per unit having a row in that year.  The sums are stored, so
+    # their real size, one row a year, decides how they are joined back.
+    units = keyed.groupBy("period", "concept_id").agg(F.count("*").alias("units")).join(globals_, ["period", "concept_id"])
+    year_sums = units.groupBy("period").agg(F.sum(F.col("global_works") * F.col("units")).alias("year_global_works"))
+    rows = rows.join(globals_, ["period", "concept_id"], "left").join(stored(year_sums, "year-sums"), "period", "left")
     return rows.select(
         "unit_id", "concept_id", "period", "works", "works_all", "global_works", "authors_touching",
         F.try_divide(F.col("works").cast("double"), F.col("works_all").cast("double")).alias("share_unit"),

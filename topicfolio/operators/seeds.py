@@ -8,6 +8,7 @@ order breaking ties; overrides keep the last row per author in file order.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -15,28 +16,21 @@ from pyspark.sql import functions as F
 
 from topicfolio.functions.pyregex import python_regex_valid
 from topicfolio.functions.text import ustrip_or_null
+from topicfolio.session import stored
 
 log = logging.getLogger(__name__)
 
-# Largest rule seed that is ranked in one task and shipped to every executor.
-MAX_ALIAS_RULES = 10_000
+# Rules that are read and matched at a time, in rank order.
+RULE_BLOCK = 5_000
 
 
-class SeedTooLarge(ValueError):
-    """A curated seed exceeds the size it is designed for."""
-
-
-def alias_rule_table(aliases: DataFrame, check_size: bool = True) -> DataFrame:
+def alias_rule_table(aliases: DataFrame) -> DataFrame:
     """Cleaned rules with ``valid`` (compiles as a Python regex) and ``rank`` (valid rules only).
 
-    Ranking needs one global order, so the seed's size is checked first (a
-    row count that never evaluates the regex check): it is ranked in a single
-    task only because it is bounded.  Callers that go on to
-    :func:`load_alias_rules`, which enforces the same bound while collecting,
-    may skip the check.
+    The valid rules are sorted into ranges, numbered within each range, and
+    raised by the number of rules in the ranges before, so a seed of any size
+    is ranked without gathering it in one task.
     """
-    if check_size and aliases.limit(MAX_ALIAS_RULES + 1).count() > MAX_ALIAS_RULES:
-        raise SeedTooLarge(f"alias rule seed has more than {MAX_ALIAS_RULES} rows")
     cleaned = aliases.select(
         "rule_order",
         ustrip_or_null(F.col("pattern")).alias("pattern"),
@@ -44,42 +38,46 @@ def alias_rule_table(aliases: DataFrame, check_size: bool = True) -> DataFrame:
         ustrip_or_null(F.col("unit_name")).alias("unit_name"),
         F.coalesce(F.col("priority"), F.lit(0)).cast("int").alias("priority"),
     ).withColumn("valid", F.coalesce(python_regex_valid(F.col("pattern")), F.lit(False)))
-    by_rank = Window.partitionBy("valid").orderBy(F.col("priority").desc(), F.col("rule_order").asc())
-    return cleaned.select(
+    order = [F.col("valid").desc(), F.col("priority").desc(), F.col("rule_order").asc()]
+    parts = stored(cleaned.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "alias-rules")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = parts.groupBy("part").agg(F.count("*").alias("rules")).select(
+        "part", F.coalesce(F.sum("rules").over(before), F.lit(0)).alias("before")
+    )
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*order)) + F.col("before")
+    return parts.join(offsets, "part").select(
         "rule_order", "pattern", "unit_id", "unit_name", "priority", "valid",
-        F.when(F.col("valid"), F.row_number().over(by_rank)).cast("int").alias("rank"),
+        F.when(F.col("valid"), place).cast("int").alias("rank"),
     )
 
 
 @dataclass(frozen=True)
 class AliasRules:
-    """The valid rules in rank order, collected once from the bounded rule seed."""
+    """The ranked rules, stored once and read a block at a time."""
 
-    ranked: list  # (rule_order, pattern), best rank first
-    units: list  # (rule_order, unit_id, unit_name) of the valid rules
-    invalid: list  # rule_order of rules that can never apply
+    table: DataFrame
+    valid: int  # number of rules that can apply
 
-    def unit_frame(self, spark):
-        """The valid rules' units as a small local table (planned as a broadcast by its known size)."""
-        return spark.createDataFrame(
-            self.units, "rule_order bigint, rule_unit_id string, rule_unit_name string"
+    def blocks(self) -> Iterator[list[tuple[int, str]]]:
+        """(rule_order, pattern) of the valid rules, best rank first, at most ``RULE_BLOCK`` at a time."""
+        for first in range(1, self.valid + 1, RULE_BLOCK):
+            block = self.table.where(F.col("rank").between(first, first + RULE_BLOCK - 1)).orderBy("rank")
+            yield [(r["rule_order"], r["pattern"]) for r in block.select("rule_order", "pattern").collect()]
+
+    def units(self) -> DataFrame:
+        """The valid rules' units."""
+        return self.table.where("valid").select(
+            "rule_order", F.col("unit_id").alias("rule_unit_id"), F.col("unit_name").alias("rule_unit_name")
         )
 
 
 def load_alias_rules(rule_table: DataFrame) -> AliasRules:
-    """Collect the ranked rule table once (at most ``MAX_ALIAS_RULES`` rows); invalid rules are logged."""
-    rows = rule_table.limit(MAX_ALIAS_RULES + 1).collect()
-    if len(rows) > MAX_ALIAS_RULES:
-        raise SeedTooLarge(f"alias rule seed has more than {MAX_ALIAS_RULES} rows")
-    invalid = sorted(r["rule_order"] for r in rows if not r["valid"])
-    if invalid:
-        log.warning("alias rules skipped, pattern missing or not a valid regex: rule_order %s", invalid)
-    valid = sorted((r for r in rows if r["valid"]), key=lambda r: r["rank"])
-    return AliasRules(
-        ranked=[(r["rule_order"], r["pattern"]) for r in valid],
-        units=[(r["rule_order"], r["unit_id"], r["unit_name"]) for r in valid],
-        invalid=invalid,
-    )
+    """Store the ranked rule table once; the number of invalid rules is logged."""
+    table = stored(rule_table, "ranked-alias-rules")
+    total, valid = table.agg(F.count("*"), F.count_if("valid")).first()
+    if total > valid:
+        log.warning("%d alias rules skipped: pattern missing or not a valid regex", total - valid)
+    return AliasRules(table, valid)
 
 
 def invalid_rules(rule_table: DataFrame) -> DataFrame:

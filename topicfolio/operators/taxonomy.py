@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from topicfolio.session import checkpointed
 
 
-# Deepest hierarchy walked before giving up; a curated taxonomy is a few levels deep.
-MAX_DEPTH = 64
-
-
 def taxonomy_seed(nodes: DataFrame) -> DataFrame:
     """Lists joined into text: parents with ',', the other lists with '|'; missing lists give ''."""
     def joined(c, sep):
@@ -42,17 +38,19 @@ def dangling_parents(nodes: DataFrame) -> DataFrame:
     return parent_links(nodes).join(ids, "parent", "left_anti").select("id", "parent")
 
 
-def ancestors(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def ancestors(nodes: DataFrame) -> DataFrame:
     """Every (id, ancestor) reachable through one or more parent links, with the smallest depth.
 
     Each round joins the newest pairs with the links and keeps the pairs not
-    seen before; results are checkpointed every round so the plan stays short.
+    seen before, until none is left, whatever the hierarchy's depth; results are
+    checkpointed every round so the plan stays short.
     """
     links = checkpointed(parent_links(nodes).withColumnRenamed("id", "child"))
     found = links.select(F.col("child").alias("id"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
     found = checkpointed(found)
-    frontier = found
-    for depth in range(2, max_depth + 1):
+    frontier, depth = found, 1
+    while not frontier.isEmpty():
+        depth += 1
         step = checkpointed(
             frontier.join(links, frontier["ancestor"] == links["child"])
             .select(frontier["id"], links["parent"].alias("ancestor"))
@@ -60,8 +58,6 @@ def ancestors(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
             .join(found.select("id", "ancestor"), ["id", "ancestor"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        if step.isEmpty():
-            break
         found = checkpointed(found.unionByName(step))
         frontier = step
     return found

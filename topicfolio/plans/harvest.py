@@ -19,7 +19,7 @@ from topicfolio.operators.records import DEFAULT_START, dedupe_work_records, exp
 from topicfolio.operators.roster import roster_id_counts, roster_ids
 from topicfolio.operators.seeds import AliasRules, alias_rule_table, load_alias_rules
 from topicfolio.schemas import GLOBALS, WORKS, WORKS_COLUMNS
-from topicfolio.session import checkpointed
+from topicfolio.sources.folders import replace_table
 
 
 def harvest_works(records: DataFrame, roster: DataFrame, aliases: DataFrame, overrides: DataFrame,
@@ -30,7 +30,7 @@ def harvest_works(records: DataFrame, roster: DataFrame, aliases: DataFrame, ove
     alias patterns that do not compile are skipped and logged.
     """
     counts = roster_id_counts(roster_ids(roster))
-    rules = load_alias_rules(alias_rule_table(aliases, check_size=False))
+    rules = load_alias_rules(alias_rule_table(aliases))
     return harvest_current(dedupe_work_records(records), counts, rules, overrides, start)
 
 
@@ -88,11 +88,10 @@ def upsert_works(spark: SparkSession, existing: DataFrame, records: DataFrame, r
     """Merge a fresh harvest into a works table and write the result to ``out_path``.
 
     ``out_path`` may be the folder ``existing`` was read from: the merge is
-    checkpointed to the shared work folder first, so the overwrite never
-    reads the files it replaces.  Re-running with the same inputs gives the
-    same table.
+    written beside it and then takes its place, so a failed run leaves the old
+    table complete.  The old version stays beside the new one.  Re-running with
+    the same inputs gives the same table.
     """
     merged = merge_works(existing, records, harvest_works(records, roster, aliases, overrides, start))
-    merged = checkpointed(merged)
-    merged.write.mode("overwrite").parquet(out_path)
+    replace_table(merged, out_path)
     return spark.read.schema(WORKS).parquet(out_path)

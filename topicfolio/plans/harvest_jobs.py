@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from topicfolio.operators import attribution, records, roster, seeds
 from topicfolio.plans import harvest
 from topicfolio.session import fresh_dir
+from topicfolio.sources.folders import recover_table
 from topicfolio.sources.tables import read_table
 
 
@@ -29,8 +30,7 @@ def _pairs(spark, data_dir):
 
 
 def _rules(spark, data_dir):
-    return seeds.load_alias_rules(seeds.alias_rule_table(read_table(spark, data_dir, "unit_aliases"),
-                                                         check_size=False))
+    return seeds.load_alias_rules(seeds.alias_rule_table(read_table(spark, data_dir, "unit_aliases")))
 
 
 def _resolved(spark, data_dir):
@@ -164,6 +164,7 @@ def works_upsert(spark: SparkSession, data_dir: str, works_path: str | None = No
     if works_path is not None:
         from topicfolio.schemas import WORKS
 
+        recover_table(spark, works_path)
         existing = spark.read.schema(WORKS).parquet(works_path)
         target = out_path or works_path
     else:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicfolio.operators import facts, marts, panel, views
+from topicfolio.session import stored
 from topicfolio.sources.tables import read_table
 
 AS_OF = "2025-12-31"
@@ -26,17 +27,23 @@ def _totals(spark, data_dir):
     return read_table(spark, data_dir, "concept_year_totals")
 
 
-def _snapshot(spark: SparkSession, data_dir: str, unit_col: str = "institution_ror") -> DataFrame:
+def _facts(spark, data_dir, unit_col: str = "institution_ror", as_of: str = AS_OF):
+    return facts.concept_period_facts(_works(spark, data_dir), unit_col=unit_col, as_of=as_of)
+
+
+def _unit_snapshot(spark: SparkSession, data_dir: str, n: int = marts.DEFAULT_N,
+                   threshold: int = marts.DEFAULT_THRESHOLD) -> DataFrame:
+    return marts.unit_snapshot(_facts(spark, data_dir), _totals(spark, data_dir), n=n, threshold=threshold)
+
+
+def _snapshot(spark: SparkSession, data_dir: str, unit_col: str = "institution_ror", n: int = marts.DEFAULT_N,
+              threshold: int = marts.DEFAULT_THRESHOLD) -> DataFrame:
     return marts.build_snapshot(
         _works(spark, data_dir), _totals(spark, data_dir), read_table(spark, data_dir, "taxonomy_nodes"),
-        unit_col=unit_col, as_of=AS_OF,
+        unit_col=unit_col, n=n, threshold=threshold, as_of=AS_OF,
     )
 
 
-def _facts(spark, data_dir):
-    return facts.concept_period_facts(_works(spark, data_dir), as_of=AS_OF)
-
-
 def global_concept_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct works per (concept, year) over the whole works table; NULL year is its own group."""
     return facts.global_concept_counts(_works(spark, data_dir))
@@ -87,19 +94,19 @@ def latest_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.latest_panel_rows(panel.snapshot(_facts(spark, data_dir), _totals(spark, data_dir)))
 
 
-def lq_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def lq_growth(spark: SparkSession, data_dir: str, n: int = marts.DEFAULT_N) -> DataFrame:
     """Latest LQ and works per unit x concept, with compound growth over eight observed years."""
-    return marts.lq_growth(_snapshot(spark, data_dir))
+    return marts.lq_growth(_unit_snapshot(spark, data_dir, n=n))
 
 
-def critical_mass(spark: SparkSession, data_dir: str) -> DataFrame:
+def critical_mass(spark: SparkSession, data_dir: str, threshold: int = marts.DEFAULT_THRESHOLD) -> DataFrame:
     """Per unit x concept: the latest trailing author hits and whether they reach four."""
-    return marts.critical_mass(_snapshot(spark, data_dir))
+    return marts.critical_mass(_unit_snapshot(spark, data_dir, threshold=threshold))
 
 
 def critical_mass_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit x concept: latest LQ against headcount, for the critical-mass matrix export."""
-    return marts.critical_mass_matrix(_snapshot(spark, data_dir))
+    return marts.critical_mass_matrix(_unit_snapshot(spark, data_dir))
 
 
 def concept_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +114,9 @@ def concept_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.concept_labels(_works(spark, data_dir), read_table(spark, data_dir, "taxonomy_nodes"))
 
 
-def unit_concept_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_concept_latest(spark: SparkSession, data_dir: str, threshold: int = marts.DEFAULT_THRESHOLD) -> DataFrame:
     """The labelled latest snapshot per unit x concept, the main dashboard export."""
-    return marts.unit_concept_latest(_snapshot(spark, data_dir))
+    return marts.unit_concept_latest(_snapshot(spark, data_dir, threshold=threshold))
 
 
 def global_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +124,9 @@ def global_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.global_momentum(_totals(spark, data_dir))
 
 
-def gap_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_portfolio(spark: SparkSession, data_dir: str, n: int = marts.DEFAULT_N) -> DataFrame:
     """The flagship: each unit's opportunity gaps, highest score first."""
-    return marts.gap_portfolio(_snapshot(spark, data_dir))
+    return marts.gap_portfolio(_snapshot(spark, data_dir, n=n))
 
 
 def gap_portfolio_by_alias_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +151,7 @@ def treemap_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's fifty highest gap scores, ranked."""
-    return views.top_gaps(_snapshot(spark, data_dir))
+    return views.top_gaps(marts.with_momentum(_unit_snapshot(spark, data_dir), _totals(spark, data_dir)))
 
 
 def gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +161,7 @@ def gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's matrix axis extents, never below the guide lines 1 and 4."""
-    return views.matrix_extents(marts.critical_mass_matrix(_snapshot(spark, data_dir)))
+    return views.matrix_extents(marts.critical_mass_matrix(_unit_snapshot(spark, data_dir)))
 
 
 def largest_unit(latest: DataFrame) -> DataFrame:
@@ -169,9 +176,9 @@ def unit_dashboard_slice(spark: SparkSession, data_dir: str, unit: str | None =
     """One unit's gap table as the dashboard shows it when a unit ID is typed in.
 
     Without ``unit``, the unit with the largest total of latest works is
-    shown; it is chosen inside the same plan, so the snapshot is built once.
+    shown; the snapshot is stored, since both steps read it.
     """
-    snap = _snapshot(spark, data_dir)
+    snap = stored(_snapshot(spark, data_dir), "snapshot")
     table = views.gap_table(snap)
     if unit is not None:
         return views.unit_slice(table, unit)
@@ -181,9 +188,9 @@ def unit_dashboard_slice(spark: SparkSession, data_dir: str, unit: str | None =
 
 def unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit: concept counts by standing, latest works and the most promising gap."""
-    return views.unit_profile(_snapshot(spark, data_dir))
+    return views.unit_profile(marts.with_momentum(_unit_snapshot(spark, data_dir), _totals(spark, data_dir)))
 
 
 def topic_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic across all units: global growth, units active, specialised and critical, largest gap."""
-    return views.topic_opportunities(_snapshot(spark, data_dir))
+    return views.topic_opportunities(stored(_snapshot(spark, data_dir), "snapshot"))

@@ -116,6 +116,17 @@ def local_path(path: str) -> str:
     return os.path.normpath(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared work folder and read it back.
+
+    The work is done once, survives lost executors, and later joins know the
+    table's real size.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

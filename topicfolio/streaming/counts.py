@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicfolio.schemas import GLOBALS
+from topicfolio.sources.folders import recover_table, replace_table
 
 
 def distinct_counts(works_stream: DataFrame) -> DataFrame:
@@ -27,10 +28,12 @@ def distinct_counts(works_stream: DataFrame) -> DataFrame:
 def start_global_counts(works_stream: DataFrame, table_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Start the query; the counts table at ``table_path`` is complete after every micro-batch."""
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*[F.col(f.name).cast(f.dataType) for f in GLOBALS.fields]).write.mode("overwrite").parquet(
-            table_path
-        )
+        counts = batch.select(*[F.col(f.name).cast(f.dataType) for f in GLOBALS.fields])
+        replace_table(counts, table_path, previous_is_own=bool(written))
+        written.append(batch_id)
 
     writer = (
         distinct_counts(works_stream).writeStream.outputMode("complete").foreachBatch(write)
@@ -41,4 +44,5 @@ def start_global_counts(works_stream: DataFrame, table_path: str, checkpoint: st
 
 
 def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    recover_table(spark, table_path)
     return spark.read.schema(GLOBALS).parquet(table_path)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +26,7 @@ from topicfolio.operators.roster import roster_id_counts, roster_ids
 from topicfolio.operators.seeds import alias_rule_table, load_alias_rules
 from topicfolio.plans.harvest import harvest_current
 from topicfolio.schemas import WORKS, WORKS_COLUMNS
+from topicfolio.sources.folders import replace_table
 
 LOG_SCHEMA = T.StructType(WORKS.fields + [
     T.StructField("is_marker", T.BooleanType()),
@@ -52,7 +52,9 @@ def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFra
     for the log view (each batch then costs a rewrite of the whole table).
     """
     id_counts = roster_id_counts(roster_ids(roster))
-    rules = load_alias_rules(alias_rule_table(aliases, check_size=False))
+    rules = load_alias_rules(alias_rule_table(aliases))
+
+    published: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         current = batch.select("rec.*").persist()
@@ -71,7 +73,8 @@ def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFra
         )
         current.unpersist()
         if publish_path is not None:
-            current_works(batch.sparkSession, log_path).write.mode("overwrite").parquet(publish_path)
+            replace_table(current_works(batch.sparkSession, log_path), publish_path, previous_is_own=bool(published))
+            published.append(batch_id)
 
     writer = newest_versions(records_stream).writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", checkpoint
@@ -82,10 +85,7 @@ def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFra
 
 def current_works(spark: SparkSession, log_path: str) -> DataFrame:
     """The works table as of the last finished batch: each work's rows from its latest batch."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except AnalysisException:
-        return spark.createDataFrame([], WORKS)
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
     by_work = Window.partitionBy("work_id")
     return (
         log.withColumn("_latest", F.max("batch_id").over(by_work))

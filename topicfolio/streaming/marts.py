@@ -6,8 +6,8 @@ every (concept, label) is deduplicated in the state store and counted per
 group.  After each micro-batch the small counted facts are turned into the
 panel and snapshot (shares need every unit of a year, so that part is
 recomputed) against static topic totals and taxonomy, and the snapshot table
-is overwritten.  The batch reads nothing it overwrites, so a retried batch
-rewrites the same table.
+is replaced.  The batch reads nothing it replaces, so a retried batch writes
+the same table again.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from topicfolio.functions.dates import strict_full_date
 from topicfolio.operators import marts
 from topicfolio.operators.facts import DEFAULT_LEVELS, recent_cutoff
+from topicfolio.sources.folders import recover_table, replace_table
 
 WORK, RECENT, AUTHOR, LABEL = "work", "recent", "author", "label"
 
@@ -68,12 +69,15 @@ def start_latest_marts(works_stream: DataFrame, totals: DataFrame, taxonomy: Dat
                        n: int = marts.DEFAULT_N, threshold: int = marts.DEFAULT_THRESHOLD,
                        as_of: dt.date | str | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the query; ``table_path`` holds the current ``unit_concept_latest`` after every micro-batch."""
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         snap = marts.snapshot_from_facts(
             facts_from_counts(batch), dim_from_counts(batch), totals, taxonomy, n=n, threshold=threshold
         )
-        marts.unit_concept_latest(snap).write.mode("overwrite").parquet(table_path)
+        replace_table(marts.unit_concept_latest(snap), table_path, previous_is_own=bool(written))
+        written.append(batch_id)
         batch.unpersist()
 
     counts = counted_items(fact_items(works_stream, unit_col=unit_col, levels=levels, as_of=as_of))
@@ -83,4 +87,5 @@ def start_latest_marts(works_stream: DataFrame, totals: DataFrame, taxonomy: Dat
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
+    recover_table(spark, table_path)
     return spark.read.parquet(table_path)

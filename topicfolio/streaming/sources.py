@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicfolio import schemas
+from topicfolio.sources.folders import is_folder
+from topicfolio.sources.tables import table_path
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,12 +32,14 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
                  file_glob: str | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` with its declared schema.
 
-    ``file_glob`` selects the files (default: ``<name>.parquet`` itself when
-    the folder holds many tables); ``files_per_batch`` bounds a micro-batch.
+    A table stored as a folder of part files streams from that folder, one
+    stored as a single file from ``folder`` itself.  ``file_glob`` selects other
+    files of ``folder`` instead; ``files_per_batch`` bounds a micro-batch.
     """
-    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).option(
-        "pathGlobFilter", file_glob or f"{name}.parquet"
-    )
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    table = table_path(folder, name)
+    if file_glob is None and is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", file_glob or f"{name}.parquet").parquet(folder)
