@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicfolio.llm.components import connected_components
-from topicfolio.llm.tasks import group_bounds, map_batches, sent_if_small, stored, whole_groups
+from topicfolio.llm.tasks import group_bounds, map_batches, sent_if_small, whole_groups
 from topicfolio.llm.word_hashes import mix, text_shingles
+from topicfolio.session import stored
 
 #: Ratio of the largest to the smallest set size in a band.
 BAND_RATIO = 1.25

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicfolio.llm.tasks import map_batches, sent_if_small, stored
+from topicfolio.llm.tasks import map_batches, sent_if_small
 from topicfolio.llm.token_ids import WordEncoder
+from topicfolio.session import stored
 
 SEQUENCE = 2048
 #: The id that ends a document.

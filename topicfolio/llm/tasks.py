@@ -1,4 +1,4 @@
-"""Shared steps of jobs: Arrow functions on executors, and intermediate tables in the shared folder."""
+"""Shared steps of jobs that run Arrow functions on executors."""
 
 from __future__ import annotations
 
@@ -10,18 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicfolio.session import fresh_dir, ship_package
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in the session's shared folder and read it back.
-
-    The work is done once, survives lost executors, and later joins know the
-    table's real size.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from topicfolio.session import ship_package
 
 
 #: Rows up to which a table of a few numbers a row is sent to all executors (about 40 MB).
