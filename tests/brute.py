@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 
 START = dt.date(2015, 1, 1)
 _DATE = re.compile(
     r"(\d{4})(?:-(\d{2})(?:-(\d{2}))?|(\d{2})(\d{2}))?"
-    r"(?:T([01]\d|2[0-3])(?::[0-5]\d(?::[0-5]\d(?:\.\d+)?)?)?(?:Z|[+-][01]\d(?::?[0-5]\d)?)?)?"
+    r"(?:T([01]\d|2[0-3])(?::[0-5]\d(?::[0-5]\d(?:\.\d+)?)?|[0-5]\d(?:[0-5]\d(?:\.\d+)?)?)?(?:Z|[+-][01]\d(?::?[0-5]\d)?)?)?"
 )
 
 
@@ -118,20 +118,6 @@ def overrides(folder):
     return out, all_rows
 
 
-def best_inst(insts):
-    best = None
-    for inst in [i for i in (insts or []) if i is not None]:
-        n = len(inst.get("display_name") or "")
-        if best is None or n > best[0]:
-            best = (n, inst)
-    if best is None:
-        return None, None
-    i = best[1]
-    key = i.get("ror") or i.get("id") or None
-    name = i.get("display_name") or key
-    return key, name
-
-
 def pairs(folder, since_only=False):
     """(author, work) -> (position, authorship, record) for distinct roster IDs on current works."""
     ids = set(roster_ids(folder))
@@ -144,52 +130,3 @@ def pairs(folder, since_only=False):
             if aid is not None and aid in ids and (aid, wid) not in out:
                 out[(aid, wid)] = (pos, a, r)
     return out
-
-
-def resolve(folder, since_only=False):
-    rules = [r for r in sorted(rule_table(folder), key=lambda r: (r["rank"] is None, r["rank"] or 0)) if r["valid"]]
-    compiled = [(r, re.compile(r["pattern"])) for r in rules]
-    ovr, _ = overrides(folder)
-    out = {}
-    for (aid, wid), (pos, a, rec) in pairs(folder, since_only).items():
-        raw = a.get("raw_affiliation_string")
-        k, n = best_inst(a.get("institutions"))
-        hay = " ".join([raw or "", n or ""]).strip()
-        rule = None
-        if hay:
-            for r, rx in compiled:
-                if rx.search(hay):
-                    rule = r
-                    break
-        if aid in ovr:
-            u, nm, _ = ovr[aid]
-            res = (u or f"author:{aid}", nm or f"Author {aid}", None, 1)
-        elif rule is not None:
-            res = (rule["unit_id"] or k or f"author:{aid}", rule["unit_name"] or n or f"Author {aid}", k, 2)
-        elif k is not None:
-            res = (k, n, k, 3)
-        else:
-            res = (f"author:{aid}", f"Author {aid}", None, 4)
-        out[(aid, wid)] = dict(raw=raw, hay=hay, rule=rule["rule_order"] if rule else None, unit=res, rec=rec)
-    return out
-
-
-def label(c):
-    if c.get("display_name"):
-        return c["display_name"]
-    return c["id"].split("/")[-1].replace("_", " ").title()
-
-
-def harvest(folder):
-    counts = Counter(roster_ids(folder))
-    rows = []
-    for (aid, wid), v in resolve(folder, since_only=True).items():
-        rec = v["rec"]
-        text, _, year = dates(rec)
-        u = v["unit"]
-        for c in rec.get("concepts") or []:
-            if c is None or not c.get("id") or c.get("level") is None:
-                continue
-            row = (wid, text, year, aid, v["raw"], u[0], u[1], u[2], c["id"], c["level"], label(c))
-            rows.extend([row] * counts[aid])
-    return rows

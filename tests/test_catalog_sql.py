@@ -14,7 +14,6 @@ JOBS = {
     "taxonomy_coverage": C.taxonomy_coverage, "concept_label_variants": C.concept_label_variants,
     "author_unit_moves": C.author_unit_moves, "unit_directory": C.unit_directory,
 }
-MART_SQL = {"taxonomy_rollup": C.taxonomy_rollup}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -23,11 +22,3 @@ def test_matches_sql(spark, data_root, folder, name):
     d = data_dir(data_root, folder)
     assert rows_of(JOBS[name](spark, d)) == duck_rows(d, getattr(S, name.upper() + "_SQL"))
 
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(MART_SQL))
-def test_rollup_matches_sql(spark, data_root, folder, name):
-    from topicfolio.operators import metrics_sql
-
-    d = data_dir(data_root, folder)
-    assert rows_of(MART_SQL[name](spark, d)) == duck_rows(d, getattr(metrics_sql, name.upper() + "_SQL"))

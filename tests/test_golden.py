@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from topicfolio import schemas
 from topicfolio.functions.dates import parse_publication_date
-from topicfolio.operators import attribution, facts, marts, records, roster, seeds
+from topicfolio.operators import attribution, facts, marts, records, roster, seeds, taxonomy
 from topicfolio.operators.facts import global_concept_counts
+from topicfolio.plans import harvest_jobs
 
 
 def works_frame(spark, rows):
@@ -73,8 +74,8 @@ def test_recent_works_cutoff(spark):
 
 
 def test_dates_fall_back_to_year(spark):
-    good = ["2020", "2020-05", "20200517", "2020-05-17T10:00:00Z", "2020-02-29"]
-    bad = ["2020-13-01", "2021-02-30", "2020-5-7", "", None, "n.d.", "forthcoming", "2020-05-17 10:00"]
+    good = ["2020", "2020-05", "20200517", "2020-05-17T10:00:00Z", "2020-02-29", "20200101T101530Z", "2020-01-01T1030"]
+    bad = ["2020-13-01", "2021-02-30", "2020-5-7", "", None, "n.d.", "forthcoming", "2020-05-17 10:00", "2020-05-17T10:1530"]
     df = spark.createDataFrame([(t,) for t in good + bad], "t string")
     got = [r.y for r in df.select(F.coalesce(F.year(parse_publication_date(F.col("t"))), F.lit(1999)).alias("y"))
            .collect()]
@@ -117,38 +118,87 @@ def test_roster_ids_cleaning_and_failure(spark):
         roster.roster_ids(roster_of(["A1"]).drop("OpenAlexID"))
 
 
-def _inst(name, ror, iid=None):
-    return (iid, ror, name)
+# Affiliations of a made-up museum; the later of two equal priorities never wins, and two patterns can't be used.
+RULES = [("conservation", "unit:care", "Conservation", 10, 1), ("(?i)painting", "unit:art", "Art", 30, 2),
+         (r"\bCoins?\b", "unit:coins", None, 30, 3), ("(?i)medals", None, "Medals", 30, 4), ("*", "unit:star", "Star", 99, 5),
+         (None, "unit:none", "None", 99, 6), ("(?i)CONSERVATION", "unit:late", "Late", 10, 7)]
+CASES = [
+    # work, author, affiliation, institutions (id, key, name), expected unit, name, institution key, rule, step
+    ("both", "ann", "Painting conservation", [], ("unit:art", "Art", None, 2, 2)),
+    ("tie", "ann", "conservation lab", [("i1", "r1", "Museum")], ("unit:care", "Conservation", "r1", 1, 2)),
+    ("named", "ann", "Coin room", [("i1", "r1", "Museum")], ("unit:coins", "Museum", "r1", 3, 2)),
+    ("keyed", "ann", "medals", [("i1", None, "Museum")], ("i1", "Medals", "i1", 4, 2)),
+    ("bare", "ann", "Medals", None, ("author:ann", "Medals", None, 4, 2)),
+    ("by name", "ann", None, [("i1", "r1", "Zoo"), ("i2", "r2", "Paintings")], ("unit:art", "Art", "r2", 2, 2)),
+    ("longest", "ann", "coins", [("i1", "r1", "Zoo"), ("i2", "r2", "Gallery"), ("i3", "r3", "Academy")], ("r2", "Gallery", "r2", None, 3)),
+    ("unnamed", "ann", "", [("i4", "", None)], ("i4", "i4", "i4", None, 3)),
+    ("alone", "ann", None, None, ("author:ann", "Author ann", None, None, 4)),
+    ("moved", "bob", "Painting", [("i1", "r1", "Museum")], ("unit:desk", "Author bob", None, 2, 1)),
+]
 
 
-CASCADE = [
-    # (work, author, raw affiliation, institutions, expected unit_id_auto, expected institution_ror, step)
-    ("w1", "a9", "North College", [_inst("X Univ", "ror:x")], "unit:micro", None, 1),
-    ("w2", "a1", "Microbiology, Faculty of Biology", [_inst("X Univ", "ror:x")], "unit:bio", "ror:x", 2),
-    ("w3", "a1", "South Institute; North College", [], "ror:north", None, 2),
-    ("w4", "a1", None, [_inst("X Univ", "ror:x"), _inst("Microbiology Centre", "ror:m")], "unit:micro", "ror:m", 2),
-    ("w5", "a1", None, [_inst("Microbiology", "ror:m"), _inst("Xanadu State University", "ror:x")], "ror:x",
-     "ror:x", 3),
-    ("w6", "a1", None, [_inst("AAA", "ror:a"), _inst("BBB", "ror:b")], "ror:a", "ror:a", 3),
-    ("w7", "a1", None, [_inst(None, None, "I1")], "I1", "I1", 3),
-    ("w8", "a1", None, None, "author:a1", None, 4),
-]
-RULES = [("(?i)faculty of biology", "unit:bio", "Biology", 90, 1), ("(?i)microbiology", "unit:micro", "Micro", 80, 2),
-         ("(?i)north college", "ror:north", None, 100, 3), ("(?i)south institute", "ror:south", None, 100, 4),
-         ("(", "unit:bad", "Bad", 200, 5)]
-
-
-def test_unit_cascade(spark):
-    recs = spark.createDataFrame(
-        [(w, "2020-01-01", None, 2020, None, [((a,), raw, insts)], [("C1", 2, "c")], dt.datetime(2024, 1, 1))
-         for (w, a, raw, insts, *_rest) in CASCADE], schemas.WORK_RECORD)
-    ids = spark.createDataFrame([("a1", 1), ("a9", 1)], "openalex_id string, roster_rows long")
-    rule_table = seeds.alias_rule_table(spark.createDataFrame(RULES, schemas.ALIAS_RULES))
-    overrides = spark.createDataFrame([("a9", " unit:micro ", "Micro", 1)], schemas.OVERRIDES)
-    rules = seeds.load_alias_rules(rule_table)
-    assert rules.invalid == [5]
-    resolved = attribution.resolve(attribution.roster_pairs(recs, ids), rules, overrides)
-    got = {r.work_id: (r.unit_id_auto, r.institution_ror, r.step) for r in resolved.collect()}
-    assert got == {w: (u, k, s) for (w, _a, _r, _i, u, k, s) in CASCADE}
-    invalid = [r.rule_order for r in rule_table.where(~F.col("valid")).collect()]
-    assert invalid == [5]
+@pytest.fixture(scope="module")
+def museum(spark, tmp_path_factory):
+    """The cases as stored tables; ann stands twice on the roster."""
+    out = str(tmp_path_factory.mktemp("museum"))
+    concepts = [("http://c/dry_fresco", 2, None), ("c2", None, "no level"), ("c3", 3, "Frames")]
+    tables = {
+        "work_records": [(w, "2020-01-01", None, 2019, None, [((a,), text, units)], concepts, dt.datetime(2024, 1, 1))
+                         for w, a, text, units, _ in CASES]
+        + [("old", "2011-01-01", None, 2011, None, [(("ann",), "Painting", None)], concepts, dt.datetime(2024, 1, 1))],
+        "roster": [tuple(i if c == "OpenAlexID" else "x" for c in schemas.ROSTER_COLUMNS) for i in ("ann", " ann ", "bob")],
+        "unit_aliases": RULES, "author_overrides": [("bob", "unit:first", "First", 1), (" bob", "unit:desk ", " ", 2)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.TABLE_SCHEMAS[name]).write.parquet(f"{out}/{name}.parquet")
+    return out
+
+
+def test_units_of_every_step(spark, museum):
+    want = {w: (unit, name, key, step) for w, _, _, _, (unit, name, key, _, step) in CASES}
+    got = {r.work_id: (r.unit_id_auto, r.unit_name_auto, r.institution_ror, r.step)
+           for r in harvest_jobs.resolve_unit(spark, museum).collect()}
+    assert got == want | {"old": ("unit:art", "Art", None, 2)}
+    rules = {r.work_id: r.rule_order for r in harvest_jobs.alias_matches(spark, museum).collect()}
+    assert rules == {c[0]: c[4][3] for c in CASES} | {"old": 2}
+
+
+def test_rule_ranks_and_usage(spark, museum):
+    got = {r.rule_order: (r.valid, r["rank"], r.pairs) for r in harvest_jobs.alias_rule_usage(spark, museum).collect()}
+    assert got == {1: (True, 4, 1), 2: (True, 1, 3), 3: (True, 2, 1), 4: (True, 3, 2), 5: (False, None, 0),
+                   6: (False, None, 0), 7: (True, 5, 0)}
+    summary = {(r.unit_id_auto, r.step): (r.pairs, r.authors) for r in harvest_jobs.attribution_summary(spark, museum).collect()}
+    assert summary[("unit:art", 2)] == (3, 1) and summary[("unit:desk", 1)] == (1, 1) and len(summary) == 9
+
+
+def test_harvest_rows(spark, museum):
+    """Each work since 2015 gives a row per usable concept, twice for the author who is listed twice."""
+    rows = harvest_jobs.harvest_works(spark, museum).collect()
+    assert len(rows) == 9 * 2 * 2 + 2 and {r.year for r in rows} == {2020}
+    assert {(r.concept_id, r.concept_level, r.concept_label_openalex) for r in rows} == {
+        ("http://c/dry_fresco", 2, "Dry Fresco"), ("c3", 3, "Frames")}
+    assert {(r.work_id, r.unit_id_auto, r.institution_ror) for r in rows} == {(c[0], c[4][0], c[4][2]) for c in CASES}
+
+
+def test_best_institutions(spark, museum):
+    got = {(r.work_id, r.position): (r.institution_key, r.institution_name)
+           for r in harvest_jobs.best_institutions(spark, museum).collect()}
+    assert got[("longest", 1)] == ("r2", "Gallery") and got[("unnamed", 1)] == ("i4", "i4")
+    assert ("alone", 1) not in got and ("both", 1) not in got and len(got) == 7
+
+
+def test_many_rules_are_matched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(seeds, "RULE_BLOCK", 5000)
+    rules = [(f"room {k}$", f"unit:{k}", None, k % 7, k) for k in range(12_000)]
+    table = seeds.alias_rule_table(spark.createDataFrame(rules, schemas.ALIAS_RULES))
+    ranked = [r.rule_order for r in table.orderBy("rank").collect()]
+    assert ranked == sorted(range(12_000), key=lambda k: (-(k % 7), k))
+    texts = spark.createDataFrame([("room 11999",), ("room 3",), ("hall",)], "haystack string")
+    found = attribution.with_alias_match(texts, seeds.load_alias_rules(table)).collect()
+    assert {r.haystack: r.rule_order for r in found} == {"room 11999": 11999, "room 3": 3, "hall": None}
+
+
+def test_deep_hierarchy(spark):
+    nodes = spark.createDataFrame([(f"n{k}", None, 1, [f"n{k + 1}"], None, None, None) for k in range(70)], schemas.TAXONOMY_NODES)
+    pairs = taxonomy.ancestors(nodes)
+    assert pairs.count() == 70 * 71 // 2 and pairs.agg({"depth": "max"}).first()[0] == 70

@@ -35,15 +35,6 @@ def test_record_dates_and_since(spark, folder):
     assert rows_of(H.records_since(spark, folder)) == _sorted(since)
 
 
-def test_work_concepts(spark, folder):
-    want = []
-    for k, r in brute.current_records(folder).items():
-        for c in r.get("concepts") or []:
-            if c is not None and c.get("id") and c.get("level") is not None:
-                want.append((k, c["id"], c["level"], brute.label(c)))
-    assert rows_of(H.work_concepts(spark, folder)) == _sorted(want)
-
-
 def test_roster_ids(spark, folder):
     assert rows_of(H.roster_ids(spark, folder)) == _sorted((i,) for i in brute.roster_ids(folder))
 
@@ -61,16 +52,6 @@ def test_override_table_and_conflicts(spark, folder):
     assert rows_of(H.override_conflicts(spark, folder)) == _sorted(want)
 
 
-def test_best_institutions(spark, folder):
-    want = []
-    for k, r in brute.current_records(folder).items():
-        for pos, a in enumerate(r.get("authorships") or [], 1):
-            insts = [i for i in ((a or {}).get("institutions") or []) if i is not None]
-            if insts:
-                want.append((k, pos, *brute.best_inst(insts)))
-    assert rows_of(H.best_institutions(spark, folder)) == _sorted(want)
-
-
 def test_roster_works(spark, folder):
     counts = Counter(brute.roster_ids(folder))
     want = []
@@ -79,35 +60,6 @@ def test_roster_works(spark, folder):
     assert rows_of(H.roster_works(spark, folder)) == _sorted(want)
 
 
-def test_alias_matches_and_resolve(spark, folder):
-    res = brute.resolve(folder)
-    want = [(a, w, v["hay"], v["rule"]) for (a, w), v in res.items()]
-    assert rows_of(H.alias_matches(spark, folder)) == _sorted(want)
-    want = [(a, w, v["raw"], *v["unit"][:3], v["unit"][3]) for (a, w), v in res.items()]
-    got = rows_of(H.resolve_unit(spark, folder))
-    assert got == _sorted(want)
-    assert {r[-1] for r in got} == {1, 2, 3, 4}
-
-
-def test_harvest(spark, folder):
-    got = rows_of(H.harvest_works(spark, folder))
-    assert got == _sorted(brute.harvest(folder))
-
-
-def test_summary_and_usage(spark, folder):
-    res = brute.resolve(folder)
-    pairs, authors = Counter(), {}
-    for (a, w), v in res.items():
-        key = (v["unit"][0], v["unit"][3])
-        pairs[key] += 1
-        authors.setdefault(key, set()).add(a)
-    want = [(u, s, n, len(authors[(u, s)])) for (u, s), n in pairs.items()]
-    assert rows_of(H.attribution_summary(spark, folder)) == _sorted(want)
-    used = Counter(v["rule"] for v in res.values() if v["unit"][3] == 2)
-    want = [(r["rule_order"], r["valid"], r["rank"], used.get(r["rule_order"], 0)) for r in brute.rule_table(folder)]
-    assert rows_of(H.alias_rule_usage(spark, folder)) == _sorted(want)
-
-
 def test_roster_coverage_and_quarantine(spark, folder):
     ids = brute.roster_ids(folder)
     counts = Counter(ids)

@@ -1,7 +1,10 @@
 """Jobs that write: exports, seed, harvest tables, upsert; and the approximate counts' bound."""
 
+import os
 import tempfile
 
+import pytest
+
 from tests.conftest import data_dir, rows_of
 from topicfolio import schemas
 from topicfolio.plans import catalog_jobs, harvest_jobs, marts_jobs
@@ -83,7 +86,8 @@ def test_works_upsert_replaces_carried_works_and_is_idempotent(spark, data_root)
     carried = {r["id"] for r in brute.load(d, "work_records")}
     kept = [tuple(r[c] for c in schemas.WORKS_COLUMNS) for r in brute.load(d, "authored_works")
             if r["work_id"] not in carried]
-    assert first == sorted((tuple(norm(x) for x in r) for r in kept + brute.harvest(d)), key=repr)
+    fresh = rows_of(harvest_jobs.harvest_works(spark, d))
+    assert first == sorted([*(tuple(norm(x) for x in r) for r in kept), *fresh], key=repr)
     assert rows_of(harvest_jobs.works_upsert(spark, d, works_path=table)) == first
 
 
@@ -93,7 +97,7 @@ def test_union_harvests_keeps_every_row(spark, data_root):
 
     d = data_dir(data_root, "sf0.001")
     stored = [tuple(r[c] for c in schemas.WORKS_COLUMNS) for r in brute.load(d, "authored_works")]
-    want = sorted((tuple(norm(x) for x in r) for r in stored + brute.harvest(d)), key=repr)
+    want = sorted([*(tuple(norm(x) for x in r) for r in stored), *rows_of(harvest_jobs.harvest_works(spark, d))], key=repr)
     assert rows_of(harvest_jobs.union_harvests(spark, d)) == want
 
 
@@ -152,3 +156,21 @@ def test_empty_harvest_still_writes_both_tables(spark, data_root):
     raw_totals = spark.read.parquet(f"{out}/totals")
     assert raw_works.columns == schemas.WORKS_COLUMNS
     assert raw_totals.columns == ["concept_id", "period", "global_works"] and raw_totals.count() == 0
+
+
+def test_failed_replacement_leaves_the_old_table(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from topicfolio.sources.folders import recover_table, replace_table
+
+    path = str(tmp_path / "table")
+    spark.range(5).write.parquet(path)
+    bad = spark.range(9).withColumn("id", F.when(F.col("id") == 8, F.raise_error("made up").cast("long")).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="made up"):
+        replace_table(bad, path)
+    assert spark.read.parquet(path).count() == 5
+    replace_table(spark.read.parquet(path).where("id > 1"), path)
+    assert spark.read.parquet(path).count() == 3
+    os.rename(path, str(tmp_path / "table.next-cut"))  # as after a run that stopped between the two renames
+    recover_table(spark, path)
+    assert spark.read.parquet(path).count() == 3

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_dir, rows_of
-from topicfolio.plans import harvest_jobs, marts_jobs
+from topicfolio.plans import harvest_jobs, marts_jobs, stream_jobs
 from topicfolio.sources.tables import read_table
 from topicfolio.streaming import counts, harvest, marts
 from topicfolio.streaming.sources import table_stream, use_rocksdb_state
@@ -143,3 +143,15 @@ def test_harvest_versions_by_hand(spark):
     assert seen[0] == [("w1", "C1"), ("w2", "C2")]
     assert seen[1] == [("w1", "C9")]
     assert seen[2] == [("w1", "C9")]
+
+
+@pytest.mark.parametrize("job,batch,tables", [
+    (stream_jobs.harvest_stream, harvest_jobs.harvest_works, ["work_records", "roster", "unit_aliases", "author_overrides"]),
+    (stream_jobs.global_counts_stream, marts_jobs.global_concept_counts, ["authored_works"]),
+    (stream_jobs.latest_marts_stream, marts_jobs.unit_concept_latest, ["authored_works", "concept_year_totals", "taxonomy_nodes"]),
+])
+def test_streams_read_tables_stored_as_folders(spark, source, tmp_path, job, batch, tables):
+    for name in tables:
+        read_table(spark, source, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = rows_of(job(spark, str(tmp_path)))
+    assert got and got == rows_of(batch(spark, str(tmp_path)))

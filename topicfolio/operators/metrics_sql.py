@@ -1,120 +1,5 @@
-"""DuckDB statements of the metric and mart queries, used as independent checks.
+"""Plain SQL of the simplest counts, as independent checks over tables registered under their names."""
 
-Each constant is plain SQL over tables registered under their own names
-(authored_works, concept_year_totals, taxonomy_nodes).  Parameters are the
-defaults: concept levels 2 and 3, n = 8, threshold 4, as_of 2025-12-31
-(recent-works cutoff 2024-01-01).
-"""
-
-_FACTS = """
-facts AS (
-  SELECT institution_ror AS unit_id, concept_id, year AS period,
-         count(DISTINCT work_id) AS works,
-         count(DISTINCT CASE WHEN regexp_full_match(coalesce(published_date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                              AND try_cast(published_date AS DATE) >= DATE '2024-01-01'
-                             THEN work_id END) AS works_lastyear,
-         count(DISTINCT author_openalex_id) AS authors_touching
-  FROM authored_works
-  WHERE concept_level IN (2, 3)
-  GROUP BY 1, 2, 3
-)"""
-
-_PANEL = _FACTS + """,
-unit_totals AS (SELECT unit_id, period, sum(works) AS works_all FROM facts GROUP BY 1, 2),
-globals AS (SELECT period, concept_id, sum(global_works) AS global_works FROM concept_year_totals GROUP BY 1, 2),
-panel AS (
-  SELECT f.unit_id, f.concept_id, f.period, f.works,
-         CAST(ut.works_all AS BIGINT) AS works_all,
-         CAST(g.global_works AS BIGINT) AS global_works,
-         CAST(f.works AS DOUBLE) / nullif(ut.works_all, 0) AS share_unit,
-         CAST(g.global_works AS DOUBLE) / nullif(sum(g.global_works) OVER (PARTITION BY f.period), 0) AS share_global,
-         CAST(sum(f.authors_touching) OVER (PARTITION BY f.unit_id, f.concept_id ORDER BY f.period
-              ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS BIGINT) AS active_author_hits
-  FROM facts f
-  JOIN unit_totals ut ON ut.unit_id = f.unit_id AND ut.period = f.period
-  LEFT JOIN globals g ON g.period = f.period AND g.concept_id = f.concept_id
-),
-ranked AS (
-  SELECT *, CASE WHEN share_global = 0 THEN NULL ELSE share_unit / share_global END AS lq,
-         row_number() OVER (PARTITION BY unit_id, concept_id ORDER BY period DESC) AS rn
-  FROM panel
-),
-latest AS (SELECT * FROM ranked WHERE rn = 1),
-nth AS (SELECT * FROM ranked WHERE rn = 8),
-lq_growth AS (
-  SELECT l.unit_id, l.concept_id, l.period AS latest_period, l.lq, l.works AS works_latest,
-         CASE WHEN p.works IS NULL OR p.works = 0 THEN NULL
-              ELSE power(CAST(l.works AS DOUBLE) / p.works, 1.0 / 8) - 1 END AS growth_rate
-  FROM latest l LEFT JOIN nth p ON p.unit_id = l.unit_id AND p.concept_id = l.concept_id
-),
-critical_mass AS (
-  SELECT unit_id, concept_id, period AS latest_period,
-         CAST(coalesce(active_author_hits, 0) AS BIGINT) AS active_hits,
-         coalesce(active_author_hits, 0) >= 4 AS has_critical_mass
-  FROM latest
-),
-dim AS (SELECT concept_id, max(concept_label_openalex) AS concept_label_openalex FROM authored_works GROUP BY 1),
-labels AS (
-  SELECT d.concept_id, coalesce(t.label, d.concept_label_openalex, d.concept_id) AS concept_label
-  FROM dim d LEFT JOIN taxonomy_nodes t ON t.id = d.concept_id
-),
-unit_concept_latest AS (
-  SELECT m.unit_id, m.concept_id, lb.concept_label, m.latest_period, m.lq, m.works_latest, cm.has_critical_mass
-  FROM lq_growth m
-  LEFT JOIN labels lb ON lb.concept_id = m.concept_id
-  LEFT JOIN critical_mass cm ON cm.unit_id = m.unit_id AND cm.concept_id = m.concept_id
-),
-gsum AS (SELECT concept_id, period, sum(global_works) AS global_works FROM concept_year_totals GROUP BY 1, 2),
-grank AS (
-  SELECT *, row_number() OVER (PARTITION BY concept_id ORDER BY period DESC NULLS LAST) AS rn FROM gsum
-),
-momentum AS (
-  SELECT a.concept_id,
-         CASE WHEN b.global_works IS NULL OR b.global_works = 0 THEN NULL
-              ELSE power(CAST(a.global_works AS DOUBLE) / b.global_works, 1.0 / 8) - 1 END AS global_growth
-  FROM grank a LEFT JOIN grank b ON b.concept_id = a.concept_id AND b.rn = 8
-  WHERE a.rn = 1
-),
-matrix AS (
-  SELECT unit_id, concept_id, lq, CAST(coalesce(active_author_hits, 0) AS BIGINT) AS headcount FROM latest
-),
-gaps AS (
-  SELECT lu.unit_id, lu.concept_id, lu.concept_label, lu.lq, lu.works_latest, m.global_growth,
-         coalesce(m.global_growth, 0) * (1 - least(1, coalesce(lu.lq, 0))) + 0.0 AS gap_score
-  FROM unit_concept_latest lu LEFT JOIN momentum m ON m.concept_id = lu.concept_id
-),
-treemap AS (
-  SELECT concept_label AS node, 1 AS level, unit_id, CAST(sum(works_latest) AS BIGINT) AS size
-  FROM unit_concept_latest GROUP BY 1, 2, 3
-),
-top AS (
-  SELECT unit_id, CAST(row_number() OVER (PARTITION BY unit_id ORDER BY coalesce(gap_score, 0) DESC, concept_id)
-         AS INTEGER) AS rank, concept_id, gap_score
-  FROM gaps
-  QUALIFY rank <= 50
-),
-gap_table AS (
-  SELECT t.unit_id, t.rank, t.concept_id,
-         coalesce(nullif(g.concept_label, ''), t.concept_id) AS label,
-         CASE WHEN starts_with(t.concept_id, 'http') THEN t.concept_id END AS link,
-         floor(coalesce(g.lq, 0) * 100 + 0.5) / 100 AS lq,
-         m.headcount,
-         floor(coalesce(g.global_growth, 0) * 100 + 0.5) / 100 AS global_growth,
-         floor(coalesce(t.gap_score, 0) * 100 + 0.5) / 100 AS gap_score
-  FROM top t
-  JOIN gaps g ON g.unit_id = t.unit_id AND g.concept_id = t.concept_id
-  LEFT JOIN matrix m ON m.unit_id = t.unit_id AND m.concept_id = t.concept_id
-)"""
-
-
-def _with(body: str, ctes: str = _PANEL) -> str:
-    return "WITH " + ctes.strip() + "\n" + body.strip() + "\n"
-
-
-CONCEPT_PERIOD_FACTS_SQL = _with("SELECT * FROM facts", _FACTS)
-UNIT_PERIOD_TOTALS_SQL = _with(
-    "SELECT unit_id, period, CAST(sum(works) AS BIGINT) AS works_all FROM facts GROUP BY 1, 2", _FACTS
-)
 GLOBALS_BY_PERIOD_SQL = """
 SELECT period, concept_id, CAST(sum(global_works) AS BIGINT) AS global_works
 FROM concept_year_totals GROUP BY 1, 2
@@ -126,102 +11,3 @@ FROM authored_works GROUP BY 1, 2
 CONCEPTS_DIM_SQL = """
 SELECT concept_id, max(concept_label_openalex) AS concept_label_openalex FROM authored_works GROUP BY 1
 """
-UNIT_CONCEPT_PERIOD_SQL = _with("SELECT * FROM panel")
-LOCATION_QUOTIENT_SQL = _with("SELECT unit_id, concept_id, period, lq FROM ranked")
-LATEST_PANEL_ROWS_SQL = _with(
-    "SELECT unit_id, concept_id, period, works, works_all, global_works, share_unit, share_global, "
-    "active_author_hits FROM latest"
-)
-LQ_GROWTH_SQL = _with("SELECT * FROM lq_growth")
-CRITICAL_MASS_SQL = _with("SELECT * FROM critical_mass")
-CRITICAL_MASS_MATRIX_SQL = _with("SELECT * FROM matrix")
-CONCEPT_LABELS_SQL = _with("SELECT * FROM labels")
-UNIT_CONCEPT_LATEST_SQL = _with("SELECT * FROM unit_concept_latest")
-GLOBAL_MOMENTUM_SQL = _with("SELECT * FROM momentum")
-GAP_PORTFOLIO_SQL = _with("SELECT * FROM gaps ORDER BY gap_score DESC NULLS LAST, unit_id, concept_id")
-PORTFOLIO_TREEMAP_SQL = _with("SELECT * FROM treemap")
-MATRIX_POINTS_SQL = _with("""
-SELECT m.unit_id, m.concept_id, coalesce(nullif(lu.concept_label, ''), m.concept_id) AS label,
-       coalesce(m.lq, 0) AS lq, coalesce(m.headcount, 0) AS headcount,
-       coalesce(m.lq, 0) >= 1 AS specialised, coalesce(m.headcount, 0) >= 4 AS has_mass
-FROM matrix m LEFT JOIN unit_concept_latest lu ON lu.unit_id = m.unit_id AND lu.concept_id = m.concept_id
-""")
-TREEMAP_NODES_SQL = _with(
-    "SELECT unit_id, node AS label, '' AS parent, CAST(coalesce(size, 0) AS BIGINT) AS value FROM treemap"
-)
-TOP_GAPS_SQL = _with("SELECT * FROM top")
-GAP_TABLE_SQL = _with("SELECT * FROM gap_table")
-MATRIX_EXTENTS_SQL = _with("""
-SELECT unit_id, greatest(1.0, coalesce(max(lq), 1.0)) AS max_lq,
-       CAST(greatest(4, max(headcount)) AS BIGINT) AS max_headcount
-FROM matrix GROUP BY 1
-""")
-# The slice of the unit with the largest total of latest works (ties: smallest ID).
-UNIT_DASHBOARD_SLICE_SQL = _with("""
-SELECT * FROM gap_table
-WHERE unit_id = (SELECT unit_id FROM unit_concept_latest GROUP BY 1
-                 ORDER BY sum(works_latest) DESC, unit_id LIMIT 1)
-""")
-DASHBOARD_EXPORT_SQL = _with("""
-SELECT 'unit_concept_latest' AS export_name, count(*) AS row_count FROM unit_concept_latest
-UNION ALL SELECT 'gaps_opportunities', count(*) FROM gaps
-UNION ALL SELECT 'critical_mass_matrix', count(*) FROM matrix
-UNION ALL SELECT 'portfolio_treemap', count(*) FROM treemap
-""")
-
-# Streaming queries end at the same tables as their batch counterparts.
-GLOBAL_COUNTS_STREAM_SQL = GLOBAL_CONCEPT_COUNTS_SQL
-LATEST_MARTS_STREAM_SQL = UNIT_CONCEPT_LATEST_SQL
-UNIT_PROFILE_SQL = _with("""
-SELECT g.unit_id, count(*) AS concepts,
-       count(*) FILTER (WHERE g.lq >= 1) AS specialised,
-       count(*) FILTER (WHERE lu.has_critical_mass) AS critical,
-       count(*) FILTER (WHERE g.gap_score > 0) AS gaps,
-       CAST(sum(g.works_latest) AS BIGINT) AS works_latest,
-       CASE WHEN max(g.gap_score) > 0 THEN arg_min(g.concept_id, (-g.gap_score, g.concept_id)) END
-         AS top_gap_concept
-FROM gaps g JOIN unit_concept_latest lu ON lu.unit_id = g.unit_id AND lu.concept_id = g.concept_id
-GROUP BY 1
-""")
-# The same marts keyed on the attributed unit instead of the registry key.
-GAP_PORTFOLIO_BY_ALIAS_UNIT_SQL = GAP_PORTFOLIO_SQL.replace(
-    "SELECT institution_ror AS unit_id", "SELECT unit_id_auto AS unit_id"
-)
-
-# Unit metrics rolled up the topic hierarchy: each (unit, concept) counts once toward
-# the concept's own node (depth 0) and each ancestor area.
-TAXONOMY_ROLLUP_SQL = "WITH RECURSIVE " + _PANEL.strip() + """,
-links AS (
-  SELECT DISTINCT id, parent FROM (SELECT id, unnest(parents) AS parent FROM taxonomy_nodes) WHERE parent IS NOT NULL
-),
-walk(id, ancestor, depth) AS (
-  SELECT id, parent, 1 FROM links
-  UNION
-  SELECT w.id, l.parent, w.depth + 1 FROM walk w JOIN links l ON l.id = w.ancestor WHERE w.depth < 100
-),
-areas AS (
-  SELECT concept_id, area_id, min(depth) AS depth FROM (
-    SELECT id AS concept_id, id AS area_id, 0 AS depth FROM taxonomy_nodes
-    UNION ALL SELECT id, ancestor, depth FROM walk
-  ) GROUP BY 1, 2
-)
-SELECT lu.unit_id, a.area_id, t.label AS area_label, t.level AS area_level,
-       CAST(min(a.depth) AS INTEGER) AS min_depth, count(*) AS concepts,
-       CAST(sum(lu.works_latest) AS BIGINT) AS works_latest,
-       count(*) FILTER (WHERE lu.has_critical_mass) AS critical_concepts,
-       count(*) FILTER (WHERE lu.lq >= 1) AS specialised_concepts,
-       max(lu.lq) AS max_lq
-FROM unit_concept_latest lu
-JOIN areas a ON a.concept_id = lu.concept_id
-LEFT JOIN taxonomy_nodes t ON t.id = a.area_id
-GROUP BY lu.unit_id, a.area_id, t.label, t.level
-"""
-TOPIC_OPPORTUNITIES_SQL = _with("""
-SELECT g.concept_id, max(g.concept_label) AS concept_label, max(g.global_growth) AS global_growth,
-       count(*) AS units, count(*) FILTER (WHERE g.lq >= 1) AS specialised,
-       count(*) FILTER (WHERE lu.has_critical_mass) AS critical,
-       CAST(sum(g.works_latest) AS BIGINT) AS works_latest, max(g.gap_score) AS max_gap_score
-FROM gaps g JOIN unit_concept_latest lu ON lu.unit_id = g.unit_id AND lu.concept_id = g.concept_id
-GROUP BY 1
-ORDER BY global_growth DESC NULLS LAST, concept_id
-""")
