@@ -8,12 +8,14 @@ folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicfolio.operators import curation, marts, taxonomy
-from topicfolio.plans import dashboard
+from topicfolio.operators import curation, marts, taxonomy, views
+from topicfolio.plans import dashboard, harvest
 from topicfolio.plans.marts_jobs import AS_OF
-from topicfolio.schemas import TAXONOMY_SEED
+from topicfolio.schemas import GLOBALS, TAXONOMY_SEED
 from topicfolio.session import fresh_dir
+from topicfolio.sources import seeds_csv
 from topicfolio.sources.exports import read_csv, write_csv
 from topicfolio.sources.tables import read_table
 
@@ -89,3 +91,29 @@ def keyword_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_unit_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors whose main attributed unit changes across years, for curating overrides."""
     return curation.author_unit_moves(read_table(spark, data_dir, "authored_works"))
+
+
+def custom_refresh(spark: SparkSession, data_dir: str, seeds_dir: str, out_dir: str | None = None,
+                   start: str = "2015-01-01", threshold: int = marts.DEFAULT_THRESHOLD, n: int = marts.DEFAULT_N,
+                   as_of: str = AS_OF, unit: str | None = None) -> DataFrame:
+    """Harvest the stored records with seeds kept as text, and return every unit's labelled marts.
+
+    ``seeds_dir`` holds ``roster.csv`` and, if wanted, ``unit_aliases.csv`` and
+    ``author_overrides.csv``.  ``n`` and ``threshold`` are the growth window and
+    the author hits for critical mass; with ``unit`` only that unit's rows return.
+    """
+    out = out_dir or fresh_dir(spark, "custom-refresh")
+    works = harvest.harvest_works(
+        read_table(spark, data_dir, "work_records"), seeds_csv.read_roster_csv(spark, f"{seeds_dir}/roster.csv"),
+        seeds_csv.read_alias_rules_csv(spark, f"{seeds_dir}/unit_aliases.csv"),
+        seeds_csv.read_overrides_csv(spark, f"{seeds_dir}/author_overrides.csv"), start=start,
+    )
+    works = harvest.write_works(spark, works, f"{out}/works", f"{out}/concept_year_totals")
+    totals = spark.read.schema(GLOBALS).parquet(f"{out}/concept_year_totals")
+    snap = marts.build_snapshot(works, totals, read_table(spark, data_dir, "taxonomy_nodes"), n=n, threshold=threshold, as_of=as_of)
+    latest = snap.select(
+        "unit_id", "concept_id", "concept_label", F.col("period").alias("latest_period"), "lq",
+        F.col("works").alias("works_latest"), "has_critical_mass", "growth_rate", "global_growth",
+        marts.gap_score_expr().alias("gap_score"),
+    )
+    return latest if unit is None else views.unit_slice(latest, unit)

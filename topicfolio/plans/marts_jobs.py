@@ -4,7 +4,9 @@ Each function takes ``(spark, data_dir)``, reads the tables it needs from
 ``data_dir`` with declared schemas and returns the result DataFrame.  The
 parameters are the project defaults: concept levels 2 and 3, growth over
 eight observed years, critical mass at four author hits, and recent works
-counted from 1 January of the year before 2025-12-31.
+counted from 1 January of the year before 2025-12-31.  Jobs on the panel take
+other settings by keyword: ``n`` (rows that growth spans), ``threshold`` (author
+hits for critical mass) and ``as_of`` (the day that recent works count from).
 """
 
 from __future__ import annotations
@@ -27,20 +29,20 @@ def _totals(spark, data_dir):
     return read_table(spark, data_dir, "concept_year_totals")
 
 
-def _facts(spark, data_dir, unit_col: str = "institution_ror", as_of: str = AS_OF):
+def _facts(spark, data_dir, unit_col: str = "institution_ror", as_of: str = AS_OF, **_):
     return facts.concept_period_facts(_works(spark, data_dir), unit_col=unit_col, as_of=as_of)
 
 
 def _unit_snapshot(spark: SparkSession, data_dir: str, n: int = marts.DEFAULT_N,
-                   threshold: int = marts.DEFAULT_THRESHOLD) -> DataFrame:
-    return marts.unit_snapshot(_facts(spark, data_dir), _totals(spark, data_dir), n=n, threshold=threshold)
+                   threshold: int = marts.DEFAULT_THRESHOLD, as_of: str = AS_OF) -> DataFrame:
+    return marts.unit_snapshot(_facts(spark, data_dir, as_of=as_of), _totals(spark, data_dir), n=n, threshold=threshold)
 
 
 def _snapshot(spark: SparkSession, data_dir: str, unit_col: str = "institution_ror", n: int = marts.DEFAULT_N,
-              threshold: int = marts.DEFAULT_THRESHOLD) -> DataFrame:
+              threshold: int = marts.DEFAULT_THRESHOLD, as_of: str = AS_OF) -> DataFrame:
     return marts.build_snapshot(
         _works(spark, data_dir), _totals(spark, data_dir), read_table(spark, data_dir, "taxonomy_nodes"),
-        unit_col=unit_col, n=n, threshold=threshold, as_of=AS_OF,
+        unit_col=unit_col, n=n, threshold=threshold, as_of=as_of,
     )
 
 
@@ -54,9 +56,9 @@ def approx_global_concept_counts(spark: SparkSession, data_dir: str) -> DataFram
     return facts.approx_global_concept_counts(_works(spark, data_dir))
 
 
-def concept_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def concept_period_facts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Per (institution, concept, year) at levels 2 and 3: distinct works, recent works and authors."""
-    return _facts(spark, data_dir)
+    return _facts(spark, data_dir, **settings)
 
 
 def approx_concept_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +66,9 @@ def approx_concept_period_facts(spark: SparkSession, data_dir: str) -> DataFrame
     return facts.approx_concept_period_facts(_works(spark, data_dir))
 
 
-def unit_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_period_totals(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Per (unit, year): the sum of its concept-work counts, the within-unit share denominator."""
-    return facts.unit_period_totals(_facts(spark, data_dir))
+    return facts.unit_period_totals(_facts(spark, data_dir, **settings))
 
 
 def globals_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,34 +81,34 @@ def concepts_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.concepts_dim(_works(spark, data_dir))
 
 
-def unit_concept_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_concept_period(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The yearly unit x concept panel: works, within-unit and global shares, trailing author hits."""
-    return panel.unit_concept_period(_facts(spark, data_dir), _totals(spark, data_dir))
+    return panel.unit_concept_period(_facts(spark, data_dir, **settings), _totals(spark, data_dir))
 
 
-def location_quotient(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_quotient(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The location quotient of every panel row (NULL when the global share is 0 or missing)."""
-    return panel.location_quotient(unit_concept_period(spark, data_dir))
+    return panel.location_quotient(unit_concept_period(spark, data_dir, **settings))
 
 
-def latest_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_panel_rows(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each unit x concept's newest panel row with all its measures."""
-    return panel.latest_panel_rows(panel.snapshot(_facts(spark, data_dir), _totals(spark, data_dir)))
+    return panel.latest_panel_rows(panel.snapshot(_facts(spark, data_dir, **settings), _totals(spark, data_dir)))
 
 
-def lq_growth(spark: SparkSession, data_dir: str, n: int = marts.DEFAULT_N) -> DataFrame:
+def lq_growth(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Latest LQ and works per unit x concept, with compound growth over eight observed years."""
-    return marts.lq_growth(_unit_snapshot(spark, data_dir, n=n))
+    return marts.lq_growth(_unit_snapshot(spark, data_dir, **settings))
 
 
-def critical_mass(spark: SparkSession, data_dir: str, threshold: int = marts.DEFAULT_THRESHOLD) -> DataFrame:
+def critical_mass(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Per unit x concept: the latest trailing author hits and whether they reach four."""
-    return marts.critical_mass(_unit_snapshot(spark, data_dir, threshold=threshold))
+    return marts.critical_mass(_unit_snapshot(spark, data_dir, **settings))
 
 
-def critical_mass_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def critical_mass_matrix(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Per unit x concept: latest LQ against headcount, for the critical-mass matrix export."""
-    return marts.critical_mass_matrix(_unit_snapshot(spark, data_dir))
+    return marts.critical_mass_matrix(_unit_snapshot(spark, data_dir, **settings))
 
 
 def concept_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +116,9 @@ def concept_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.concept_labels(_works(spark, data_dir), read_table(spark, data_dir, "taxonomy_nodes"))
 
 
-def unit_concept_latest(spark: SparkSession, data_dir: str, threshold: int = marts.DEFAULT_THRESHOLD) -> DataFrame:
+def unit_concept_latest(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The labelled latest snapshot per unit x concept, the main dashboard export."""
-    return marts.unit_concept_latest(_snapshot(spark, data_dir, threshold=threshold))
+    return marts.unit_concept_latest(_snapshot(spark, data_dir, **settings))
 
 
 def global_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,44 +126,44 @@ def global_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.global_momentum(_totals(spark, data_dir))
 
 
-def gap_portfolio(spark: SparkSession, data_dir: str, n: int = marts.DEFAULT_N) -> DataFrame:
+def gap_portfolio(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The flagship: each unit's opportunity gaps, highest score first."""
-    return marts.gap_portfolio(_snapshot(spark, data_dir, n=n))
+    return marts.gap_portfolio(_snapshot(spark, data_dir, **settings))
 
 
-def gap_portfolio_by_alias_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_portfolio_by_alias_unit(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Opportunity gaps per curated unit (override, alias or institution) instead of registry key."""
-    return marts.gap_portfolio(_snapshot(spark, data_dir, unit_col="unit_id_auto"))
+    return marts.gap_portfolio(_snapshot(spark, data_dir, unit_col="unit_id_auto", **settings))
 
 
-def portfolio_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_treemap(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Latest works summed per (label, unit), the treemap export."""
-    return marts.portfolio_treemap(marts.unit_concept_latest(_snapshot(spark, data_dir)))
+    return marts.portfolio_treemap(marts.unit_concept_latest(_snapshot(spark, data_dir, **settings)))
 
 
-def matrix_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_points(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Every unit's matrix points: label, LQ and headcount with NULL as 0, guide-line sides marked."""
-    return views.matrix_points(_snapshot(spark, data_dir))
+    return views.matrix_points(_snapshot(spark, data_dir, **settings))
 
 
-def treemap_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def treemap_nodes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Every unit's flat treemap nodes: label, empty parent, size."""
-    return views.treemap_nodes(portfolio_treemap(spark, data_dir))
+    return views.treemap_nodes(portfolio_treemap(spark, data_dir, **settings))
 
 
-def top_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_gaps(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each unit's fifty highest gap scores, ranked."""
-    return views.top_gaps(marts.with_momentum(_unit_snapshot(spark, data_dir), _totals(spark, data_dir)))
+    return views.top_gaps(marts.with_momentum(_unit_snapshot(spark, data_dir, **settings), _totals(spark, data_dir)))
 
 
-def gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_table(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each unit's dashboard gap table: top fifty with label, link, LQ, headcount, growth, score."""
-    return views.gap_table(_snapshot(spark, data_dir))
+    return views.gap_table(_snapshot(spark, data_dir, **settings))
 
 
-def matrix_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_extents(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each unit's matrix axis extents, never below the guide lines 1 and 4."""
-    return views.matrix_extents(marts.critical_mass_matrix(_unit_snapshot(spark, data_dir)))
+    return views.matrix_extents(marts.critical_mass_matrix(_unit_snapshot(spark, data_dir, **settings)))
 
 
 def largest_unit(latest: DataFrame) -> DataFrame:
@@ -172,13 +174,13 @@ def largest_unit(latest: DataFrame) -> DataFrame:
     )
 
 
-def unit_dashboard_slice(spark: SparkSession, data_dir: str, unit: str | None = None) -> DataFrame:
+def unit_dashboard_slice(spark: SparkSession, data_dir: str, unit: str | None = None, **settings) -> DataFrame:
     """One unit's gap table as the dashboard shows it when a unit ID is typed in.
 
     Without ``unit``, the unit with the largest total of latest works is
     shown; the snapshot is stored, since both steps read it.
     """
-    snap = stored(_snapshot(spark, data_dir), "snapshot")
+    snap = stored(_snapshot(spark, data_dir, **settings), "snapshot")
     table = views.gap_table(snap)
     if unit is not None:
         return views.unit_slice(table, unit)
@@ -186,11 +188,11 @@ def unit_dashboard_slice(spark: SparkSession, data_dir: str, unit: str | None =
     return table.join(chosen, "unit_id", "left_semi")
 
 
-def unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_profile(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Per unit: concept counts by standing, latest works and the most promising gap."""
-    return views.unit_profile(marts.with_momentum(_unit_snapshot(spark, data_dir), _totals(spark, data_dir)))
+    return views.unit_profile(marts.with_momentum(_unit_snapshot(spark, data_dir, **settings), _totals(spark, data_dir)))
 
 
-def topic_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_opportunities(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Per topic across all units: global growth, units active, specialised and critical, largest gap."""
-    return views.topic_opportunities(stored(_snapshot(spark, data_dir), "snapshot"))
+    return views.topic_opportunities(stored(_snapshot(spark, data_dir, **settings), "snapshot"))

@@ -17,6 +17,16 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, at = _file_system(spark, path)
+    return files.exists(at)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    files, at = _file_system(spark, path)
+    return files.getContentSummary(at).getLength()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, at = _file_system(spark, path)
     return files.exists(at) and files.getFileStatus(at).isDirectory()

@@ -8,13 +8,12 @@ as ``2020.0`` by spreadsheet tools are read as numbers first, then cast.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicfolio import schemas
-
 from topicfolio.sources.exports import READ_NULL_MARKER
+from topicfolio.sources.folders import exists
 
 # An empty field reads as NULL and a quoted empty field ("") as ''.
 _OPTIONS = {
@@ -39,11 +38,7 @@ def _with_file_order(df: DataFrame, name: str) -> DataFrame:
 
 def _optional(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """An empty seed when the file does not exist: the seeds are optional."""
-    try:
-        spark.read.text(path).limit(0).count()
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return None
+    return None if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_alias_rules_csv(spark: SparkSession, path: str) -> DataFrame:
