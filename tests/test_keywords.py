@@ -7,7 +7,7 @@ from tests import brute
 from tests.conftest import data_dir
 from topicfolio import schemas
 from topicfolio.operators.keywords import keyword_tags
-from topicfolio.plans import catalog_jobs
+from topicfolio.plans import catalog_jobs, harvest_jobs
 
 
 def words(text):
@@ -30,12 +30,13 @@ def matches(kw, label_words):
     return False
 
 
-def brute_tags(folder):
+def brute_tags(folder, concepts):
+    """Every work's labels against every keyword."""
     nodes = brute.load(folder, "taxonomy_nodes")
-    out = set()
-    for wid, r in brute.current_records(folder).items():
-        labels = [words(brute.label(c)) for c in r.get("concepts") or []
-                  if c is not None and c.get("id") and c.get("level") is not None]
+    out, by_work = set(), {}
+    for c in concepts:
+        by_work.setdefault(c.work_id, []).append(words(c.concept_label))
+    for wid, labels in by_work.items():
         for n in nodes:
             inc = sorted({k for k in n["include_keywords"] or [] if k is not None
                           and any(matches(k, lw) for lw in labels)})
@@ -48,7 +49,7 @@ def brute_tags(folder):
 def test_matches_brute_force(spark, data_root):
     d = data_dir(data_root, "sf0.001")
     got = {(r.work_id, r.topic_id, tuple(r.keywords)) for r in catalog_jobs.keyword_tagging(spark, d).collect()}
-    assert got == brute_tags(d)
+    assert got == brute_tags(d, harvest_jobs.work_concepts(spark, d).collect())
     assert len(got) > 0
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicfolio.operators.records import work_concepts
+from topicfolio.session import stored
 
 _SPLIT = r"[^\p{L}\p{N}]+"
 
@@ -83,7 +84,11 @@ def keyword_tags(current: DataFrame, nodes: DataFrame, max_words: int | None = N
     kws = keyword_table(nodes)
     if max_words is None:
         max_words = kws.agg(F.max("n_words")).first()[0] or 1
-    hits = keyword_hits(label_grams(work_concepts(current), max_words), kws)
+    # Works share labels, so each distinct label is matched once and its hits go to all of its works.
+    concepts = stored(work_concepts(current).select("work_id", "concept_label").distinct(), "work-labels")
+    labels = concepts.select(F.col("concept_label").alias("work_id"), "concept_label").distinct()
+    hits = keyword_hits(label_grams(labels, max_words), kws).withColumnRenamed("work_id", "concept_label")
+    hits = concepts.join(hits, "concept_label").drop("concept_label").distinct()
     inc = hits.where(F.col("kind") == "include").groupBy("work_id", "topic_id").agg(
         F.array_sort(F.collect_set("raw")).alias("keywords")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from topicfolio.functions.dates import parse_publication_date
 from topicfolio.functions.text import concept_fallback_label, first_present
+from topicfolio.session import stored
 
 DEFAULT_START = "2015-01-01"
 
@@ -96,19 +97,22 @@ def record_quarantine(current: DataFrame, roster_id_set: DataFrame, start: dt.da
 
     ``roster_id_set`` holds one row per distinct roster ID in ``openalex_id``.
     """
-    dated = with_dates(current)
     author_ids = F.filter(F.transform(F.col("authorships"), lambda a: a["author"]["id"]), lambda x: x.isNotNull())
-    listed = dated.select(F.col("id").alias("work_id"), F.explode(F.array_distinct(author_ids)).alias("openalex_id"))
-    with_roster = listed.join(roster_id_set, "openalex_id", "left_semi").select("work_id").distinct()
-    flags = dated.join(with_roster.withColumn("_has_roster", F.lit(True)), dated["id"] == with_roster["work_id"], "left")
     has_concept = F.coalesce(F.exists(F.col("concepts"), usable_concept), F.lit(False))
     no_date = F.col("parsed_date").isNull() & F.col("publication_year").isNull()
     reasons = F.array(
         F.when(no_date, F.lit("no_date")),
         F.when(~no_date & ~since_condition(start), F.lit("before_start")),
         F.when(~has_concept, F.lit("no_concepts")),
-        F.when(F.col("_has_roster").isNull(), F.lit("no_roster_author")),
     )
-    return flags.select(
-        F.col("id").alias("work_id"), F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")
+    # What later steps need is stored, so the nested records are read once.
+    slim = stored(with_dates(current).select(
+        F.col("id").alias("work_id"), F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"),
+        F.array_distinct(author_ids).alias("authors"),
+    ), "record-reasons")
+    listed = slim.select("work_id", F.explode("authors").alias("openalex_id"))
+    with_roster = listed.join(roster_id_set, "openalex_id", "left_semi").select("work_id").distinct()
+    without = slim.select("work_id").join(with_roster, "work_id", "left_anti")
+    return slim.select("work_id", F.explode("reasons").alias("reason")).unionByName(
+        without.withColumn("reason", F.lit("no_roster_author"))
     )

@@ -78,9 +78,8 @@ def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct roster ID: its roster rows and the current works since the start date listing it."""
     counts = _counts(spark, data_dir)
     since = records.with_dates(_current(spark, data_dir)).where(records.since_condition())
-    found = attribution.author_slots(since).groupBy(F.col("author_openalex_id").alias("openalex_id")).agg(
-        F.count(F.lit(1)).alias("works")
-    )
+    listed = attribution.roster_pairs(since, counts)
+    found = listed.groupBy(F.col("author_openalex_id").alias("openalex_id")).agg(F.count(F.lit(1)).alias("works"))
     return counts.join(found, "openalex_id", "left").select(
         "openalex_id", F.col("roster_rows").cast("bigint").alias("roster_rows"),
         F.coalesce(F.col("works"), F.lit(0)).cast("bigint").alias("works"),
