@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.llm.conftest import split_words
+from topicfolio.llm import decontamination
 from topicfolio.llm.decontamination import benchmark_overlap, without_benchmarks
 
 PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -25,7 +28,9 @@ def plain(docs, items):
         yield key, len(words), len(hit), tuple(sorted(str(x) for x in found if x is not None))
 
 
-def test_overlap_matches_a_plain_search(spark, odd_docs):
+@pytest.mark.parametrize("values", [1 << 14, 8])
+def test_overlap_matches_a_plain_search(spark, odd_docs, monkeypatch, values):
+    monkeypatch.setattr(decontamination, "FILTER_VALUES", values)
     long_item = " ".join(f"t{k}" for k in range(25))
     items = [(1, long_item), (2, "One-two!"), (10, "lone"), (3, None), (4, "..."), (None, "é ß"), (1, long_item), (5, "a b a b a b a b a b a b")]
     texts = ["x " + long_item.upper().replace(" ", ", "), "t0 " * 9 + long_item[:40], "a lone one two three", "a b " * 9, long_item[30:],

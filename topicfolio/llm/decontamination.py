@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from topicfolio.session import stored
 
+from topicfolio.session import stored
 
 WINDOW = 10
 SHINGLE = 3
@@ -66,14 +66,16 @@ def _shared_shingles(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """``docs`` without the text, with ``n_words`` and ``found``, the places of shingles that items may have."""
     wanted = windows.select("shingle", F.least("n_words", F.lit(SHINGLE)).alias("width")).distinct()
     few = wanted.limit(FILTER_VALUES + 1).count() <= FILTER_VALUES
-    value = "s" if few else f"pmod(s, {FILTER_VALUES})"
+
+    def value(shingle: str) -> str:
+        return shingle if few else f"pmod({shingle}, {FILTER_VALUES})"
+
     df = _with_shingles(docs.withColumn("words", words_of(F.col("text"))))
     found = []
-    for row in wanted.groupBy("width").agg(F.collect_set(F.expr(value.replace("s", "shingle", 1) if few else
-                                                                f"pmod(shingle, {FILTER_VALUES})")).alias("values")).collect():
+    for row in wanted.groupBy("width").agg(F.collect_set(F.expr(value("shingle"))).alias("values")).collect():
         values = ", ".join(f"{v}L" for v in row["values"])
         found.append(F.expr(
-            f"filter(transform(s{row['width']}, (s, k) -> if({value} in ({values}), struct(k as at, s as shingle), null)),"
+            f"filter(transform(s{row['width']}, (s, k) -> if({value('s')} in ({values}), struct(k as at, s as shingle), null)),"
             " x -> x is not null)"
         ))
     none = F.array().cast("array<struct<at:int,shingle:bigint>>")
