@@ -11,6 +11,7 @@ the shingles themselves decides.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from functools import cache
 
@@ -27,8 +28,6 @@ from topicfolio.session import stored
 
 #: Ratio of the largest to the smallest set size in a band.
 BAND_RATIO = 1.25
-#: A part with fewer shingles than this says little: unrelated sets often agree on it.
-TELLING_SHINGLES = 2
 #: Sets compared with each other at a time.
 BLOCK = 512
 
@@ -45,6 +44,7 @@ class Bands:
     def __init__(self, similarity: Fraction):
         self.similarity = similarity
         self.first = [1]
+        self.split: dict[int, tuple[int, int, int]] = {}
         self.known: dict[int, list[int]] = {}
 
     def _start(self, band: int) -> int:
@@ -52,12 +52,20 @@ class Bands:
             self.first.append(max(self.first[-1] + 1, int(self.first[-1] * BAND_RATIO)))
         return self.first[band]
 
-    def parts(self, band: int) -> tuple[int, int]:
-        """The number of parts, and how many of them may be left out."""
-        largest = self._start(band + 1) - 1
-        differ = int(2 * largest * (1 - self.similarity) / (1 + self.similarity))
-        spare = 0 if differ < 8 else 1 + differ // 64
-        return differ + 1 + spare, spare
+    def parts(self, band: int) -> tuple[int, int, int]:
+        """How many parts sets have, how many of them may be left out, and the fewest shingles of a telling part."""
+        if band not in self.split:
+            largest = self._start(band + 1) - 1
+            differ = int(2 * largest * (1 - self.similarity) / (1 + self.similarity))
+            smallest = float(self.similarity) * self._start(band)
+            telling = 2 if smallest / (differ + 1) > 5 else 1
+            spare = 0
+            for _ in range(4 * (differ >= 8)):  # more parts hold fewer shingles each, so more of them tell little
+                mean = smallest / (differ + 1 + spare)
+                dull = (differ + 1 + spare) * math.exp(-mean) * (1 + mean * (telling == 2))
+                spare = math.ceil(dull + 2 * math.sqrt(dull))
+            self.split[band] = differ + 1 + spare, spare, telling
+        return self.split[band]
 
     def of(self, size: int) -> list[int]:
         """The bands in which a set of this size can have a partner."""
@@ -83,11 +91,11 @@ def sketch_keys(found: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np
     keys, of_band = [], []
     bands = _bands(similarity)
     for band in bands.of(len(found)):
-        parts, spare = bands.parts(band)
+        parts, spare, telling = bands.parts(band)
         part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # ascending, as the hashes are
         cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
         words = np.where(np.diff(cuts) > 0, np.bitwise_xor.reduceat(found, np.minimum(cuts[:-1], len(found) - 1)), np.uint64(0))
-        dull = np.flatnonzero(np.diff(cuts) < TELLING_SHINGLES)
+        dull = np.flatnonzero(np.diff(cuts) < telling)
         own = mix(words + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
         keys.append(np.delete(own, dull) if len(dull) <= spare else own)
         of_band.append(np.full(len(keys[-1]), band, np.int32))
@@ -237,8 +245,8 @@ def similarity_components(docs: DataFrame, text: str = "text", width: int = 5,
     """
     texts = docs.select(F.col(text).alias("text"))
     keys = _keys(texts, width, similarity)
-    hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other"))
-    hubs = stored(hubs.where("hub < other").select("key", "hub"), "shared-parts")
+    hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("sets"))
+    hubs = stored(hubs.where("sets > 1").select("key", "hub"), "shared-parts")
     shared = stored(keys.join(sent_if_small(hubs), "key").distinct(), "sets-of-parts")
     members = sent_if_small(stored(shared.select("set_id").distinct(), "candidates"))
     found = with_sets(texts, "text", width).join(members, "set_id", "left_semi")

@@ -12,9 +12,8 @@ from pyspark.sql.types import StructType
 
 from topicfolio.session import ship_package
 
-
-#: Rows up to which a table of a few numbers a row is sent to all executors (about 40 MB).
-SENT_ROWS = 1_000_000
+#: Rows up to which a table of a few numbers a row is sent to all executors (about 100 MB).
+SENT_ROWS = 2_000_000
 
 
 def sent_if_small(df: DataFrame) -> DataFrame:
