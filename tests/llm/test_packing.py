@@ -24,12 +24,12 @@ def test_pieces_match_the_tokenizer(odd_docs, tokenizer):
     plain = Tokenizer.from_file(tokenizer)
     docs = [tuple(plain.encode(r.text or "", add_special_tokens=False).ids + [1]) for r in odd_docs.collect()]
     pieces = Counter(t[k : k + size] for t in docs for k in range(0, len(t), size))
-    assert Counter(tuple(r.ids) for r in rows) == pieces
+    assert Counter(tuple(np.frombuffer(r.ids, "<i4").tolist()) for r in rows) == pieces
     assert Counter((r.doc_id, r.doc_tokens) for r in rows if r.start == 0) == Counter(
         zip([r.doc_id for r in odd_docs.collect()], map(len, docs)))
     sequences = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
-        assert r.offset == sequences.get(r.sequence_id, 0) and len(r.ids) == r.length
+        assert r.offset == sequences.get(r.sequence_id, 0) and len(r.ids) == 4 * r.length
         sequences[r.sequence_id] = r.offset + r.length
     assert max(sequences.values()) <= size
     assert len(sequences) == len(set(sequences)) and np.mean(list(sequences.values())) > 0.9 * size

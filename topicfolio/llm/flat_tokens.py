@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from topicfolio.llm.shared_files import open_folder
 from topicfolio.llm.tasks import map_batches
-from topicfolio.llm.token_ids import WordEncoder
+from topicfolio.llm.token_ids import word_encoder
 from topicfolio.session import stored
 
 #: Ids in a block.
@@ -35,15 +35,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, separator: i
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def write(batches):
-        encoder, (store, root), place = WordEncoder(sent.value, plain=True), open_folder(folder), 0
+        encoder, (store, root), place = word_encoder(sent.value, plain=True), open_folder(folder), 0
         store.create_dir(root, recursive=True)
         path = f"{root}/{uuid.uuid4().hex}.u16"
         with store.open_output_stream(path) as out:
             for batch in batches:
                 for k in range(0, batch.num_rows, 500):
                     part = batch.slice(k, 500)
-                    for ids in encoder.encode(part.column(1).to_pylist()):
-                        out.write(np.append(ids, separator).astype("<u2").tobytes())
+                    for text in part.column(1):
+                        out.write(np.append(encoder.encode(text.as_py()), separator).astype("<u2").tobytes())
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([path] * len(part)), pa.array(np.arange(place, place + len(part))), part.column(0)],
                         ["path", "place", "key"])

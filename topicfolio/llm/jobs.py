@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import os
-import zlib
 from fractions import Fraction
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicfolio.llm import (
     decontamination, flat_tokens, importance, jaccard_join, licences, packing, quality_rules, toxicity, url_filter, web_archive,
 )
-from topicfolio.session import fresh_dir
+from topicfolio.llm.tasks import sent_if_small
+from topicfolio.session import fresh_dir, stored
 from topicfolio.sources.tables import table_path
 
 
@@ -64,12 +62,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """Where each piece of each document lies in training sequences, with a checksum of its token ids."""
     tokenizer = tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     pieces = packing.packed(_table(spark, data_dir, "documents"), tokenizer)
-
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
-
-    return pieces.select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens",
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
 
@@ -120,5 +113,5 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a tenth of the documents, those like the texts labelled as good more often."""
     docs = _table(spark, data_dir, "documents")
-    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    return importance.resampled(docs, docs.join(good, "doc_id", "left_semi"), share=0.1)
+    good = stored(_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct(), "good-documents")
+    return importance.resampled(docs, docs.join(sent_if_small(good), "doc_id", "left_semi"), share=0.1)

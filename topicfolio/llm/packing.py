@@ -13,19 +13,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicfolio.llm.tasks import map_batches, sent_if_small
-from topicfolio.llm.token_ids import WordEncoder
+from topicfolio.llm.token_ids import word_encoder
 from topicfolio.session import stored
 
 SEQUENCE = 2048
 #: The id that ends a document.
 END = 1
-#: Characters tokenized at a time.
-CHUNK_CHARS = 4 << 20
+#: Bytes of text tokenized at a time.
+CHUNK_BYTES = 4 << 20
 
 
 def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int]]:
@@ -56,23 +57,24 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end: int
     """Rows (key, start, doc_tokens, length, ids, block, rank): the documents' token ids in pieces.
 
     ``docs`` has the columns ``key`` and ``text``.  ``rank`` counts the pieces of
-    the same length that the task, named by ``block``, made before.
+    the same length that the task, named by ``block``, made before.  ``ids`` holds
+    32-bit little-endian numbers.
     """
     sent = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     schema = T.StructType([docs.schema["key"], *T._parse_datatype_string(
-        "start long, doc_tokens long, length int, ids array<int>, block int, rank long").fields])
+        "start long, doc_tokens long, length int, ids binary, block int, rank long").fields])
 
     def cut(batches):
         from pyspark import TaskContext
 
-        encoder, block = WordEncoder(sent.value), TaskContext.get().partitionId()
+        encoder, block = word_encoder(sent.value), TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
         for batch in batches:
-            sizes = np.cumsum([len(t) if t else 0 for t in batch.column(1).to_pylist()]) // CHUNK_CHARS
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0)) // CHUNK_BYTES
             bounds = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
             for first, last in zip(bounds, bounds[1:]):
                 part = batch.slice(first, last - first)
-                ids = [np.append(x, np.int32(end)) for x in encoder.encode(part.column(1).to_pylist())]
+                ids = [np.append(encoder.encode(t.as_py()), np.int32(end)) for t in part.column(1)]
                 totals = np.array([len(x) for x in ids], np.int64)
                 pieces = -(-totals // size)
                 of = np.repeat(np.arange(len(ids)), pieces)
@@ -82,10 +84,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end: int
                 for k, one in enumerate(length.tolist()):
                     rank[k] = seen[one]
                     seen[one] += 1
-                offsets = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
+                offsets = 4 * np.concatenate(([0], np.cumsum(length))).astype(np.int32)
+                flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+                flat = pa.Array.from_buffers(pa.binary(), len(of), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
                 columns = [part.column(0).take(pa.array(of)), start, totals[of], length.astype(np.int32),
-                           pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else np.zeros(0, np.int32)),
-                           np.full(len(of), block, np.int32), rank]
+                           flat, np.full(len(of), block, np.int32), rank]
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns],
                                                  schema.fieldNames())
 
@@ -98,7 +101,7 @@ def packed(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
 
     Returns a row per piece: the document's ``key``, ``start`` (its tokens before
     the piece), ``doc_tokens`` (all of its tokens, the closing ``end`` included),
-    ``length``, ``ids``, ``sequence_id`` and ``offset`` (where the piece lies in
+    ``length``, ``ids`` (32-bit little-endian numbers), ``sequence_id`` and ``offset`` (where the piece lies in
     the sequence, without gaps from 0).  NULL and empty texts have the closing
     token only; repeated rows are packed each.  ``tokenizer`` is the path of a
     definition whose tokens never span white space.
