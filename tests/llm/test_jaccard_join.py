@@ -70,6 +70,13 @@ def test_close_sets_always_share_a_key():
                 assert len(np.intersect1d(*keys))
 
 
+def test_empty_upper_parts_leave_the_lower_ones_as_they_are():
+    lower = np.arange(1, 10, dtype=np.uint64) << np.uint64(40)
+    whole = np.append(lower, np.uint64(2**64 - 1))  # alone in the upper of two parts
+    keys = [sketch_keys(x, Fraction(9, 10))[0] for x in (lower, whole)]
+    assert len(np.intersect1d(*keys))
+
+
 def test_one_of_each_group_keeps_the_smallest_key(odd_docs):
     kept = one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -94,7 +94,7 @@ def sketch_keys(found: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np
         parts, spare, telling = bands.parts(band)
         part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # ascending, as the hashes are
         cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-        words = np.where(np.diff(cuts) > 0, np.bitwise_xor.reduceat(found, np.minimum(cuts[:-1], len(found) - 1)), np.uint64(0))
+        words = np.where(np.diff(cuts) > 0, np.bitwise_xor.reduceat(np.append(found, np.uint64(0)), cuts[:-1]), np.uint64(0))
         dull = np.flatnonzero(np.diff(cuts) < telling)
         own = mix(words + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
         keys.append(np.delete(own, dull) if len(dull) <= spare else own)
