@@ -38,6 +38,24 @@ def test_licences(spark, odd_docs):
     assert all(r.licences == [] for r in rows if not r.doc_id or r.doc_id < 1000)
 
 
+def test_licences_inside_longer_sentences(spark):
+    """The names and notices are made up for the test."""
+    texts = {
+        "Copyright (c) 2015-2024 Jane Doe and the Example project contributors. All rights reserved.": ["all rights reserved"],
+        "A tool that Ann wrote in spring, which is licensed under the MIT license, so that her friends can use it.": ["MIT"],
+        "Use it under the MIT license or the Apache License 2.0, as you like.": ["Apache", "MIT"],
+        "Text by Ann, all rights\nreserved worldwide.": ["all rights reserved"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files, to deal in the Software without restriction.": ["MIT"],
+        "You may convey a work based on the Program, or the modifications to produce it from the Program.": ["GPL"],
+        "Licensed under the Mozilla Public License, version 2.0.": ["unknown"],
+        "Under the terms of the agreement, both towns will share the cost of the new road.": [],
+    }
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.licence_notices(docs, licences.templates(spark)).collect()}
+    assert {text: found[k] for k, text in enumerate(texts)} == texts
+
+
 def test_largest_values(spark):
     values = [random.Random(2).gauss(0, 5) for _ in range(3000)] + [7.0] * 50
     df = spark.createDataFrame([(v,) for v in values], "v double")
