@@ -56,6 +56,14 @@ def test_licences_inside_longer_sentences(spark):
     assert {text: found[k] for k, text in enumerate(texts)} == texts
 
 
+def test_ordinary_lines_come_from_the_whole_table(spark):
+    lines = [f"This is ordinary line number {k}." for k in range(50)]
+    rows = [("Released under the MIT License.\n" * 3000,), ("\n".join(lines),)]
+    for docs in (rows, rows[::-1]):
+        found = [r.text for r in licences.sampled_lines(spark.createDataFrame(docs, "text string").coalesce(1), "text").collect()]
+        assert len(found) == len({*found}) and len({*found} & {*lines}) > 40
+
+
 def test_largest_values(spark):
     values = [random.Random(2).gauss(0, 5) for _ in range(3000)] + [7.0] * 50
     df = spark.createDataFrame([(v,) for v in values], "v double")

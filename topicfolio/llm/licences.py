@@ -197,6 +197,14 @@ def _family_pairs(known: DataFrame) -> dict[str, list[str]]:
     return {r["family"]: r["pairs"] for r in pairs.agg(F.collect_set("pair").alias("pairs")).collect()}
 
 
+def sampled_lines(docs: DataFrame, text: str) -> DataFrame:
+    """Up to ``TRAIN_PARAGRAPHS`` different lines of the whole table, picked by hash whatever their order and number."""
+    lines = docs.select(F.explode(F.split(text, "\n")).alias("text")).where(F.length("text") > 20)
+    lines = lines.withColumn("hash", F.xxhash64("text"))
+    least = lines.groupBy(F.pmod("hash", F.lit(TRAIN_PARAGRAPHS)).alias("group")).agg(F.min("hash").alias("hash"))
+    return lines.join(F.broadcast(least.select("hash")), "hash", "left_semi").select("text").distinct()
+
+
 def train(known: DataFrame, ordinary: DataFrame) -> tuple[PipelineModel, list[str]]:
     """Fit the model on templates and on ordinary paragraphs, the one column of ``ordinary``.
 
@@ -231,8 +239,7 @@ def licence_notices(docs: DataFrame, known: DataFrame, key: str = "doc_id", text
     ``unknown``.  NULL and empty texts have no notices; repeated rows get the
     same families.  ``known`` has the templates: ``family`` and ``text``.
     """
-    lines = docs.select(F.explode(F.split(text, "\n")).alias("text")).where(F.length("text") > 20)
-    model, families = train(known, lines.limit(TRAIN_PARAGRAPHS))
+    model, families = train(known, sampled_lines(docs, text))
     by_family = _family_pairs(known)
     every = {pair for found in (*by_family.values(), *NAMES.values()) for pair in found}
 
