@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicfolio.llm import (
-    decontamination, flat_tokens, importance, jaccard_join, licences, packing, quality_rules, toxicity, url_filter, web_archive,
+    decontamination, flat_tokens, importance, jaccard_join, lexical_search, licences, line_dedup, packing, phrase_graph,
+    quality_rules, toxicity, url_filter, web_archive,
 )
 from topicfolio.llm.tasks import sent_if_small
 from topicfolio.session import fresh_dir, stored
@@ -115,3 +116,20 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     good = stored(_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct(), "good-documents")
     return importance.resampled(docs, docs.join(sent_if_small(good), "doc_id", "left_semi"), share=0.1)
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most remarkably often."""
+    docs = _table(spark, data_dir, "documents").withColumn("lang", F.coalesce("lang", F.lit("und")))
+    return phrase_graph.collocations(docs, group="lang", least=10, most=2000)
+
+
+def searched_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best."""
+    return lexical_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), most=50)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to later documents, and a checksum of what stays."""
+    found = line_dedup.without_repeated_lines(_table(spark, data_dir, "documents"))
+    return found.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

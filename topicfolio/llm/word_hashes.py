@@ -10,6 +10,7 @@ multi-byte UTF-8 character.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,23 @@ class _Powers:
 _POWERS = _Powers()
 
 
+@dataclass(frozen=True)
+class WordChunk:
+    """The words of some neighbouring texts: their hashes, and where they lie in the texts' joined bytes."""
+
+    data: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    rows: np.ndarray  # for each word, which text it belongs to
+
+
+def word_chunks(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Iterator[WordChunk]:
+    """All words of all texts in order, about ``CHUNK_BYTES`` of text at a time."""
+    for first, at, chunk, hashes, starts, ends in _spans(texts, separators):
+        yield WordChunk(chunk, hashes, starts, ends, first + np.searchsorted(at, starts, "right") - 1)
+
+
 def text_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Iterator[np.ndarray]:
     """For each text in turn, the hashes of its words in order; none for NULL.
 
@@ -82,10 +100,18 @@ def text_shingles(texts: pa.Array, width: int, separators: bytes = WHITE_SPACE)
 
 def _chunks(texts: pa.Array, separators: bytes) -> Iterator[tuple[np.ndarray, list[tuple[int, int]]]]:
     """The word hashes of some texts at a time, and where each text's words begin and end."""
+    known = np.asarray(texts.is_valid())
+    for first, at, _, hashes, starts, _ in _spans(texts, separators):
+        cuts = np.searchsorted(starts, at)
+        valid = known[first : first + len(at) - 1]
+        yield hashes, list(zip(cuts[:-1].tolist(), np.where(valid, cuts[1:], cuts[:-1]).tolist()))
+
+
+def _spans(texts: pa.Array, separators: bytes) -> Iterator[tuple]:
+    """For some texts at a time: the first one's number, their bounds, their bytes, and their words' hashes, starts and ends."""
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    known = np.asarray(texts.is_valid())
     values = _BYTE_VALUES.copy()
     values[65:91] = values[97:123]
     inside = np.ones(256, bool)
@@ -95,16 +121,15 @@ def _chunks(texts: pa.Array, separators: bytes) -> Iterator[tuple[np.ndarray, li
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
         last = min(last, len(texts))
         at = offsets[first : last + 1] - offsets[first]
-        hashes, starts = _chunk_words(data[offsets[first] : offsets[last]], at, values, inside)
-        cuts = np.searchsorted(starts, at)
-        yield hashes, list(zip(cuts[:-1].tolist(), np.where(known[first:last], cuts[1:], cuts[:-1]).tolist()))
+        chunk = data[offsets[first] : offsets[last]]
+        yield first, at, chunk, *_chunk_words(chunk, at, values, inside)
         first = last
 
 
 def _chunk_words(chunk: np.ndarray, at: np.ndarray, values: np.ndarray, inside: np.ndarray):
     n = len(chunk)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     word = inside[chunk]
     edge = np.zeros(n + 1, bool)  # a text begins or ends here, so a word does too
     edge[at] = True
@@ -114,7 +139,7 @@ def _chunk_words(chunk: np.ndarray, at: np.ndarray, values: np.ndarray, inside:
     up, down = _POWERS.of(n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(values[chunk] * up, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), starts
+    return mix((sums[ends] - sums[starts]) * down[starts]), starts, ends
 
 
 def _runs(words: np.ndarray, width: int) -> np.ndarray:
