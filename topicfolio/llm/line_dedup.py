@@ -26,7 +26,7 @@ EDGES = " \t\n\x0b\x0c\r"
 #: Runs that a level holds before they are merged into one of the next level.
 FANOUT = 3
 #: Batches in which a table of documents is read.
-BATCHES = 6
+BATCHES = 4
 
 HASH = ["a", "b"]
 
@@ -42,12 +42,11 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch with one row (a, b, key) for each document and distinct line."""
-        batch = stored(lines.groupBy(*HASH).agg(F.count("*").alias("docs"), F.max("key").alias("last")), "batch-lines")
-        runs = [run for level in self.levels for run in level]
-        new = reduce(lambda left, run: left.join(run.hint("merge"), HASH, "left_anti"), runs, batch)
-        new = self._run(new)
-        if runs:
-            self.repeats.append(stored(batch.join(new.hint("merge"), HASH, "left_anti"), "repeated-lines"))
+        batch = lines.groupBy(*HASH).agg(F.count("*").alias("docs"), F.max("key").alias("last"))
+        new = batch = self._run(batch.repartition(self.buckets, *HASH))
+        if runs := [run for level in self.levels for run in level]:
+            new = self._run(reduce(_not_in, runs, batch))
+            self.repeats.append(stored(_not_in(batch, new), "repeated-lines"))
         self._place(new, 0)
 
     def _place(self, run: DataFrame, level: int) -> None:
@@ -55,15 +54,15 @@ class LineRuns:
             self.levels.append([])
         self.levels[level].append(run)
         if len(self.levels[level]) == FANOUT:
-            merged = self._run(reduce(DataFrame.unionByName, self.levels[level]))
+            merged = self._run(reduce(DataFrame.unionByName, self.levels[level]).repartition(self.buckets, *HASH))
             self.levels[level] = []
             self._place(merged, level + 1)
 
     def _run(self, lines: DataFrame) -> DataFrame:
-        """Write lines as a run: one sorted file for each bucket of hashes."""
+        """Write lines, already dealt by hash, as a run: one sorted file for each bucket."""
         name = f"line_run_{uuid.uuid4().hex}"
-        dealt = lines.repartition(self.buckets, *HASH).write.bucketBy(self.buckets, *HASH).sortBy(*HASH)
-        dealt.option("path", f"{self.folder}/{name}").saveAsTable(name, format="parquet")
+        sorted_run = lines.write.bucketBy(self.buckets, *HASH).sortBy(*HASH)
+        sorted_run.option("path", f"{self.folder}/{name}").saveAsTable(name, format="parquet")
         return self.spark.table(name)
 
     def found_in(self, least: int) -> DataFrame:
@@ -77,6 +76,11 @@ class LineRuns:
         return reduce(DataFrame.unionByName, found).select(*HASH, F.greatest("last", "later").alias("last"))
 
 
+def _not_in(lines: DataFrame, run: DataFrame) -> DataFrame:
+    """Merge-anti-join; tables with the same buckets meet without a shuffle."""
+    return lines.join(run.hint("merge"), HASH, "left_anti")
+
+
 def compared(line: Column) -> Column:
     """A line as it is compared: edges stripped, A-Z lower-cased."""
     return F.translate(F.btrim(line, F.lit(EDGES)), CAPITALS, CAPITALS.lower())
