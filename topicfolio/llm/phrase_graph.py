@@ -100,8 +100,9 @@ def dictionary(rows: DataFrame, least: int) -> DataFrame:
 def phrase_counts(rows: DataFrame, words: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Edges (a, b, c, n) and nodes (a, b, n, inner) that occur ``least`` times; ``inner`` nodes have one way on.
 
-    Each task adds up equal edges before they are shuffled.  An edge without
-    ``c`` (0) stands for pieces that end with the pair.
+    Each task adds up equal edges before they are shuffled, once for both results.
+    An edge without ``c`` (0) stands for pieces that end with the pair; it is left
+    out only after the shuffle, so that both results can share it.
     """
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     common = words.where(F.col("word").isNotNull() & (F.col("n") >= total * COMMON_SHARE)).select("word").collect()
@@ -114,11 +115,11 @@ def phrase_counts(rows: DataFrame, words: DataFrame, least: int) -> tuple[DataFr
 
     found = map_batches(rows, count, "a long, b long, c long, part long, n long").repartition("a", "b", "part")
     n = F.sum("n").alias("n")
-    edges = found.groupBy("a", "b", "part", "c").agg(n).where((F.col("c") != 0) & (F.col("n") >= least))
+    edges = found.groupBy("a", "b", "part", "c").agg(n).where(F.col("n") >= least)
     nodes = found.groupBy("a", "b", "part").agg(n, F.min("c").alias("low"), F.max("c").alias("high"))
     nodes = nodes.where((F.col("part") > 0) | (F.col("n") >= least))  # a node that is spread is added up below
     graph = stored(edges.select("a", "b", "c", "n").unionByName(nodes.drop("part"), allowMissingColumns=True), "phrase-graph")
-    edges, nodes = graph.where("c is not null").select("a", "b", "c", "n"), graph.where("c is null")
+    edges, nodes = graph.where("c <> 0").select("a", "b", "c", "n"), graph.where("c is null")
     nodes = nodes.groupBy("a", "b").agg(n, F.min("low").alias("low"), F.max("high").alias("high")).where(F.col("n") >= least)
     return edges, stored(nodes.select("a", "b", "n", F.expr("low = high and low <> 0").alias("inner")), "word-pairs")
 
