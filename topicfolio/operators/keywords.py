@@ -22,7 +22,8 @@ from topicfolio.session import stored
 _SPLIT = r"[^\p{L}\p{N}]+"
 
 
-def _words(c):
+def words_of(c):
+    """The words of a text in lower case: runs of letters and digits."""
     return F.filter(F.split(F.lower(c), _SPLIT), lambda w: w != F.lit(""))
 
 
@@ -33,7 +34,7 @@ def keyword_table(nodes: DataFrame) -> DataFrame:
 
     kws = side("include_keywords", "include").unionByName(side("exclude_keywords", "exclude"))
     kws = kws.where(F.col("raw").isNotNull()).withColumn("is_prefix", F.trim(F.col("raw")).endswith("*"))
-    kws = kws.withColumn("words", _words(F.regexp_replace(F.col("raw"), r"\*\s*$", "")))
+    kws = kws.withColumn("words", words_of(F.regexp_replace(F.col("raw"), r"\*\s*$", "")))
     return kws.where(F.size("words") > 0).select(
         F.col("id").alias("topic_id"), "kind", "raw", "is_prefix", F.array_join("words", " ").alias("key"),
         F.size("words").alias("n_words"),
@@ -46,7 +47,7 @@ def label_grams(concepts: DataFrame, max_words: int) -> DataFrame:
     The runs are built inside the label's word array and exploded once, so
     no output row carries the whole array.
     """
-    words = concepts.select("work_id", _words(F.col("concept_label")).alias("w")).where(F.size("w") > 0)
+    words = concepts.select("work_id", words_of(F.col("concept_label")).alias("w")).where(F.size("w") > 0)
     runs = F.flatten(F.transform(
         F.sequence(F.lit(1), F.size("w")),
         lambda i: F.transform(
@@ -89,6 +90,11 @@ def keyword_tags(current: DataFrame, nodes: DataFrame, max_words: int | None = N
     labels = concepts.select(F.col("concept_label").alias("work_id"), "concept_label").distinct()
     hits = keyword_hits(label_grams(labels, max_words), kws).withColumnRenamed("work_id", "concept_label")
     hits = concepts.join(hits, "concept_label").drop("concept_label").distinct()
+    return tags_of_hits(hits, nodes)
+
+
+def tags_of_hits(hits: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The topics of each work from its keyword hits: at least one included keyword, and none that is excluded."""
     inc = hits.where(F.col("kind") == "include").groupBy("work_id", "topic_id").agg(
         F.array_sort(F.collect_set("raw")).alias("keywords")
     )

@@ -131,6 +131,14 @@ def gap_portfolio(snap: DataFrame, ordered: bool = True) -> DataFrame:
     return out
 
 
+def latest_with_gaps(snap: DataFrame, *more: str) -> DataFrame:
+    """The labelled latest snapshot with ``more`` columns of it, the topic's global growth and the gap score."""
+    return snap.select(
+        "unit_id", "concept_id", "concept_label", F.col("period").alias("latest_period"), "lq",
+        F.col("works").alias("works_latest"), "has_critical_mass", *more, "global_growth", gap_score_expr().alias("gap_score"),
+    )
+
+
 def portfolio_treemap(latest: DataFrame) -> DataFrame:
     """Latest works summed per (label, unit); concepts sharing a label merge into one node."""
     return latest.groupBy(F.col("concept_label").alias("node"), "unit_id").agg(

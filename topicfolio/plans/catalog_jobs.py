@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicfolio.operators import curation, marts, taxonomy, views
+from topicfolio.operators.text_topics import text_topics
 from topicfolio.plans import dashboard, harvest
 from topicfolio.plans.marts_jobs import AS_OF
 from topicfolio.schemas import GLOBALS, TAXONOMY_SEED
@@ -111,9 +112,23 @@ def custom_refresh(spark: SparkSession, data_dir: str, seeds_dir: str, out_dir:
     works = harvest.write_works(spark, works, f"{out}/works", f"{out}/concept_year_totals")
     totals = spark.read.schema(GLOBALS).parquet(f"{out}/concept_year_totals")
     snap = marts.build_snapshot(works, totals, read_table(spark, data_dir, "taxonomy_nodes"), n=n, threshold=threshold, as_of=as_of)
-    latest = snap.select(
-        "unit_id", "concept_id", "concept_label", F.col("period").alias("latest_period"), "lq",
-        F.col("works").alias("works_latest"), "has_critical_mass", "growth_rate", "global_growth",
-        marts.gap_score_expr().alias("gap_score"),
-    )
+    latest = marts.latest_with_gaps(snap, "growth_rate")
     return latest if unit is None else views.unit_slice(latest, unit)
+
+
+def curated_topic_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, start: str = "2015-01-01",
+                          threshold: int = marts.DEFAULT_THRESHOLD, n: int = marts.DEFAULT_N, as_of: str = AS_OF) -> DataFrame:
+    """Every unit's standing and gaps on curated topics, which works get by the keywords in their titles and abstracts.
+
+    Overwrites the works table by topic and its concept-year totals under ``out_dir``.
+    """
+    out = out_dir or fresh_dir(spark, "curated-topics")
+    nodes = read_table(spark, data_dir, "taxonomy_nodes")
+    works = harvest.harvest_topics(
+        read_table(spark, data_dir, "work_records"), read_table(spark, data_dir, "roster"),
+        read_table(spark, data_dir, "unit_aliases"), read_table(spark, data_dir, "author_overrides"),
+        text_topics(read_table(spark, data_dir, "work_texts"), nodes), start=start,
+    )
+    works = harvest.write_works(spark, works, f"{out}/works", f"{out}/concept_year_totals")
+    totals = spark.read.schema(GLOBALS).parquet(f"{out}/concept_year_totals")
+    return marts.latest_with_gaps(marts.build_snapshot(works, totals, nodes, n=n, threshold=threshold, as_of=as_of))

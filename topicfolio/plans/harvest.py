@@ -49,6 +49,23 @@ def harvest_current(current: DataFrame, id_counts: DataFrame, rules: AliasRules,
     )
 
 
+def harvest_topics(records: DataFrame, roster: DataFrame, aliases: DataFrame, overrides: DataFrame, topics: DataFrame,
+                   start: dt.date | str = DEFAULT_START) -> DataFrame:
+    """Roster author x current work x curated topic rows with unit attribution, for works since ``start``.
+
+    ``topics`` has ``work_id``, ``topic_id``, ``topic_level`` and ``topic_label``; it takes the
+    place of the concepts in the records.  Each author counts once on a work,
+    however often the roster lists them.
+    """
+    counts = roster_id_counts(roster_ids(roster))
+    dated = with_dates(dedupe_work_records(records)).where(since_condition(start))
+    pairs = roster_pairs(dated, counts, keep=["published_date", "year"])
+    resolved = resolve(pairs, load_alias_rules(alias_rule_table(aliases)), overrides)
+    return resolved.join(topics, "work_id").withColumnsRenamed(
+        {"topic_id": "concept_id", "topic_level": "concept_level", "topic_label": "concept_label_openalex"}
+    ).select(*WORKS_COLUMNS)
+
+
 def write_works(spark: SparkSession, works: DataFrame, works_path: str, totals_path: str) -> DataFrame:
     """Overwrite the works table and, from what was written, its concept-year totals.
 

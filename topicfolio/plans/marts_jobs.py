@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicfolio.operators import facts, marts, panel, views
+from topicfolio.operators import facts, history, marts, panel, views
 from topicfolio.session import stored
 from topicfolio.sources.tables import read_table
 
@@ -196,3 +196,10 @@ def unit_profile(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def topic_opportunities(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Per topic across all units: global growth, units active, specialised and critical, largest gap."""
     return views.topic_opportunities(stored(_snapshot(spark, data_dir, **settings), "snapshot"))
+
+
+def gap_history(spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2025, n: int = marts.DEFAULT_N,
+                threshold: int = marts.DEFAULT_THRESHOLD) -> DataFrame:
+    """Every unit's specialisation, critical mass and gaps per topic, as they stood at the end of each year."""
+    return history.gap_history(_works(spark, data_dir), _totals(spark, data_dir), read_table(spark, data_dir, "taxonomy_nodes"),
+                               first, last, n=n, threshold=threshold)

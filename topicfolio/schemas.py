@@ -86,6 +86,12 @@ TAXONOMY_NODES = T.StructType([
     T.StructField("exclude_keywords", T.ArrayType(T.StringType())),
 ])
 
+WORK_TEXTS = T.StructType([
+    T.StructField("work_id", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("abstract", T.StringType()),
+])
+
 # The flat taxonomy seed: lists joined into text.
 TAXONOMY_SEED = T.StructType([
     T.StructField("id", T.StringType()),
@@ -105,4 +111,5 @@ TABLE_SCHEMAS = {
     "unit_aliases": ALIAS_RULES,
     "author_overrides": OVERRIDES,
     "taxonomy_nodes": TAXONOMY_NODES,
+    "work_texts": WORK_TEXTS,
 }
