@@ -68,20 +68,19 @@ def author_slots(current: DataFrame, keep: list | None = None) -> DataFrame:
     """One row per (work, distinct author id) with the author's first authorship in list order.
 
     Adds ``work_id``, ``author_openalex_id``, ``position`` (1-based) and
-    ``authorship``; NULL authors, NULL ids and NULL lists give no row.  The
-    first occurrences are picked inside the array, so each output row
-    carries only its own authorship, not the work's whole list.
+    ``authorship``; NULL authors, NULL ids and NULL lists give no row.  The list is
+    sorted by author and position inside the array, so an author's first
+    authorship is the one whose neighbour before it has another author, and each
+    output row carries only its own authorship, not the work's whole list.
     """
     keep = list(keep or [])
-    ids = F.transform(F.col("authorships"), lambda a: a["author"]["id"])
-    framed = current.select(F.col("id").alias("work_id"), *keep, "authorships", ids.alias("_ids"))
     slots = F.transform(
         F.col("authorships"),
         lambda a, i: F.struct(a["author"]["id"].alias("aid"), (i + 1).alias("position"), a.alias("authorship")),
     )
-    firsts = F.filter(
-        slots, lambda s: s["aid"].isNotNull() & (F.array_position(F.col("_ids"), s["aid"]) == s["position"])
-    )
+    slots = F.array_sort(F.filter(slots, lambda s: s["aid"].isNotNull()))
+    framed = current.select(F.col("id").alias("work_id"), *keep, slots.alias("_slots"))
+    firsts = F.filter("_slots", lambda s, i: ~F.get("_slots", i - 1)["aid"].eqNullSafe(s["aid"]))
     return framed.select("work_id", *keep, F.explode(firsts).alias("_s")).select(
         "work_id", *keep, F.col("_s.aid").alias("author_openalex_id"),
         F.col("_s.position").cast("int").alias("position"), F.col("_s.authorship").alias("authorship"),
