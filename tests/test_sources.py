@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, rows_of
 from topicfolio.operators import seeds
 from topicfolio.sources import seeds_csv
-from topicfolio.sources.tables import read_table, scan_work_records_json
+from topicfolio.sources.responses import scan_work_records_json
+from topicfolio.sources.tables import read_table
 from topicfolio.sources.taxonomy_yaml import scan_taxonomy_yaml
 
 

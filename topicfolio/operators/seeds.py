@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from topicfolio.functions.pyregex import python_regex_valid
 from topicfolio.functions.text import ustrip_or_null
-from topicfolio.session import stored
+from topicfolio.session import fresh_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -72,11 +72,13 @@ class AliasRules:
 
 
 def load_alias_rules(rule_table: DataFrame) -> AliasRules:
-    """Store the ranked rule table once; the number of invalid rules is logged."""
+    """Store the ranked rule table once; rules that can never apply are written to a table of their own, whose place is logged."""
     table = stored(rule_table, "ranked-alias-rules")
     total, valid = table.agg(F.count("*"), F.count_if("valid")).first()
     if total > valid:
-        log.warning("%d alias rules skipped: pattern missing or not a valid regex", total - valid)
+        path = fresh_dir(table.sparkSession, "skipped-alias-rules")
+        invalid_rules(table).write.parquet(path)
+        log.warning("%d alias rules skipped, pattern missing or not a valid regex: see %s", total - valid, path)
     return AliasRules(table, valid)
 
 

@@ -20,6 +20,7 @@ from topicfolio.operators.roster import roster_id_counts, roster_ids
 from topicfolio.operators.seeds import AliasRules, alias_rule_table, load_alias_rules
 from topicfolio.schemas import GLOBALS, WORKS, WORKS_COLUMNS
 from topicfolio.sources.folders import replace_table
+from topicfolio.sources.responses import PAGE, parsed, records_of
 
 
 def harvest_works(records: DataFrame, roster: DataFrame, aliases: DataFrame, overrides: DataFrame,
@@ -49,6 +50,25 @@ def harvest_current(current: DataFrame, id_counts: DataFrame, rules: AliasRules,
     )
 
 
+def harvest_responses(responses: DataFrame, roster: DataFrame, aliases: DataFrame, overrides: DataFrame, out_dir: str,
+                      set_aside: bool = False) -> DataFrame:
+    """Harvest saved service responses, and count for each roster ID its responses, those unreadable, and its works.
+
+    ``responses`` has ``author_openalex_id``, whose works were asked for, and the
+    ``response`` text.  Works and totals are written under ``out_dir``, overwriting.
+    An unreadable response stops the job, or, with ``set_aside``, goes to
+    ``unreadable_responses`` there; its authors are those to fetch again.
+    """
+    read = parsed(responses, "response", PAGE, f"{out_dir}/unreadable_responses" if set_aside else None)
+    works = write_works(responses.sparkSession, harvest_works(records_of(read), roster, aliases, overrides),
+                        f"{out_dir}/works", f"{out_dir}/concept_year_totals")
+    asked = read.groupBy("author_openalex_id").agg(F.count("*").alias("responses"), F.count_if("unreadable").alias("unreadable"))
+    found = works.groupBy("author_openalex_id").agg(F.count_distinct("work_id").alias("works"))
+    ids = roster_id_counts(roster_ids(roster)).select(F.col("openalex_id").alias("author_openalex_id"))
+    return ids.join(asked, "author_openalex_id", "left").join(found, "author_openalex_id", "left").na.fill(0).select(
+        "author_openalex_id", "responses", "unreadable", "works")
+
+
 def harvest_topics(records: DataFrame, roster: DataFrame, aliases: DataFrame, overrides: DataFrame, topics: DataFrame,
                    start: dt.date | str = DEFAULT_START) -> DataFrame:
     """Roster author x current work x curated topic rows with unit attribution, for works since ``start``.

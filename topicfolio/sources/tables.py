@@ -25,18 +25,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in names}
-
-
-def scan_work_records_json(spark: SparkSession, path: str, pages: bool = False) -> DataFrame:
-    """Nested work records from JSON dumps.
-
-    With ``pages=False`` each line is one record; with ``pages=True`` each
-    line is a saved API page whose ``results`` array (possibly NULL) holds the
-    records.
-    """
-    if not pages:
-        return spark.read.schema(schemas.WORK_RECORD).json(path)
-    from pyspark.sql import types as T
-
-    page = T.StructType([T.StructField("results", T.ArrayType(schemas.WORK_RECORD))])
-    return spark.read.schema(page).json(path).select(F.explode("results").alias("r")).select("r.*")
