@@ -32,7 +32,7 @@ class _KnownWords(dict):
         return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalnum():  # a token of its own
+        if word[-1:] in (".", ",") and word[:-1].lower().isalnum():  # a token of its own; İ gets a mark that would join it
             return self[word[:-1]] + self[word[-1]]
         if len(self) >= KNOWN_WORDS:
             self.clear()
