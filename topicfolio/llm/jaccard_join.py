@@ -148,6 +148,27 @@ def _keys(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     return map_batches(texts, sketch, "key long, band int, set_id long")
 
 
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """Rows (key, band, set_id, hub) of the keys that different sets share; the hub is the smallest set of a key.
+
+    The keys are shuffled once, and both sides of the join read that shuffle; for
+    that, both use all columns.
+    """
+    keys = keys.repartition("key")
+    sets = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"), F.max("band").alias("in_band"))
+    hubs = sets.where("hub < last").select("key", "hub", "in_band")
+    return keys.join(hubs, "key").select("key", F.greatest("band", "in_band").alias("band"), "set_id", "hub").distinct()
+
+
+def _one_key_of_each_group(shared: DataFrame) -> DataFrame:
+    """Rows (key, band, set_id) without the keys whose sets all share another key of the band: they lead to the same pairs."""
+    groups = shared.groupBy("band", "key").agg(
+        F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "set_id")).alias("two")
+    )
+    chosen = stored(groups.groupBy("band", "sets", "one", "two").agg(F.min("key").alias("key")).select("key"), "chosen-parts")
+    return shared.join(sent_if_small(chosen), "key", "left_semi").select("key", "band", "set_id")
+
+
 def _sketches(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """Rows (set_id, band, size, sketch): the folded sketch of each set in each of its bands."""
 
@@ -244,10 +265,7 @@ def similarity_components(docs: DataFrame, text: str = "text", width: int = 5,
     their closest partner, and what remains with every partner close enough.
     """
     texts = docs.select(F.col(text).alias("text"))
-    keys = _keys(texts, width, similarity)
-    hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("sets"))
-    hubs = stored(hubs.where("sets > 1").select("key", "hub"), "shared-parts")
-    shared = stored(keys.join(sent_if_small(hubs), "key").distinct(), "sets-of-parts")
+    shared = stored(_shared_keys(_keys(texts, width, similarity)), "sets-of-parts")
     members = sent_if_small(stored(shared.select("set_id").distinct(), "candidates"))
     found = with_sets(texts, "text", width).join(members, "set_id", "left_semi")
     found = stored(found.groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
@@ -255,6 +273,7 @@ def similarity_components(docs: DataFrame, text: str = "text", width: int = 5,
     stars = shared.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     links = stored(_verified(stars, found, width, similarity), "links")
     sketches = _sketches(found, width, similarity)
+    shared = stored(_one_key_of_each_group(shared), "groups-of-sets")
     for nearest in (True, False):
         roots = connected_components(links).withColumnRenamed("node", "set_id")
         placed = shared.join(roots, "set_id", "left").select("key", "band", "set_id", F.coalesce("root", "set_id").alias("root"))
