@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicfolio.operators import facts, history, marts, panel, views
+from topicfolio.operators import facts, groups, history, marts, panel, views
 from topicfolio.session import stored
 from topicfolio.sources.tables import read_table
 
@@ -203,3 +203,12 @@ def gap_history(spark: SparkSession, data_dir: str, first: int = 2015, last: int
     """Every unit's specialisation, critical mass and gaps per topic, as they stood at the end of each year."""
     return history.gap_history(_works(spark, data_dir), _totals(spark, data_dir), read_table(spark, data_dir, "taxonomy_nodes"),
                                first, last, n=n, threshold=threshold)
+
+
+def research_group_refresh(spark: SparkSession, data_dir: str, n: int = marts.DEFAULT_N,
+                           threshold: int = marts.DEFAULT_THRESHOLD, as_of: str = AS_OF) -> DataFrame:
+    """Every research group's specialisation, critical mass and gaps per topic, from the works of its members on the roster."""
+    works = groups.works_of_groups(_works(spark, data_dir), read_table(spark, data_dir, "roster"))
+    snap = marts.build_snapshot(works, _totals(spark, data_dir), read_table(spark, data_dir, "taxonomy_nodes"),
+                                n=n, threshold=threshold, as_of=as_of)
+    return marts.latest_with_gaps(snap).withColumnRenamed("unit_id", "group_name")
