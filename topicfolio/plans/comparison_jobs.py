@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicfolio.operators import comparison, marts
+from topicfolio.operators import comparison, key_people, marts
 from topicfolio.operators.records import dedupe_work_records
 from topicfolio.plans import harvest
 from topicfolio.plans.marts_jobs import AS_OF
@@ -40,3 +40,8 @@ def harvest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a fresh harvest would change in the stored works table, which stays as it is."""
     tables = read_inputs(spark, data_dir, "work_records", "roster", "unit_aliases", "author_overrides")
     return comparison.harvest_changes(read_table(spark, data_dir, "authored_works"), harvest.harvest_works(*tables.values()))
+
+
+def key_researchers(spark: SparkSession, data_dir: str, threshold: int = marts.DEFAULT_THRESHOLD) -> DataFrame:
+    """Researchers without whom their unit would lose critical mass in a topic."""
+    return key_people.key_researchers(read_table(spark, data_dir, "authored_works"), read_table(spark, data_dir, "roster"), threshold)
