@@ -6,6 +6,8 @@ import random
 import zipfile
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from topicfolio.llm import web_archive
 from topicfolio.session import fresh_dir
 
@@ -36,6 +38,18 @@ def test_round_trip(spark):
     assert web_archive.read_records(web_archive.write_archives(pages.where("false"), folder), folder).count() == 0
 
 
+def test_one_package_is_read_by_many_tasks(spark):
+    """Also with pages of very different sizes and columns named like the records' own."""
+    rows = [(k, f"http://a.example/{k}", f"<p>{k}</p>" * (100_000 if k == 7 else k), "mine", 1) for k in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string, key int").coalesce(1)
+    folder = fresh_dir(spark, "archives")
+    archives = web_archive.write_archives(pages, folder)
+    assert archives.count() == 1
+    read = web_archive.read_records(archives, folder).select("key", F.decode("payload", "UTF-8"), F.spark_partition_id()).collect()
+    assert {r[0]: r[1] for r in read} == {r[0]: r[2] for r in rows} and len(read) == 200
+    assert len({r[2] for r in read}) > 1
+
+
 def test_members_of_a_large_package_format():
     """A member written with 64-bit sizes is found by its directory entry."""
     file = io.BytesIO()

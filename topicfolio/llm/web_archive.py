@@ -132,11 +132,14 @@ def record_ranges(archives: DataFrame, folder: str) -> DataFrame:
 def read_records(archives: DataFrame, folder: str) -> DataFrame:
     """All records of the packages: key, type, digest, refers_to, n_bytes (of the full payload) and payload.
 
-    Neighbouring records are dealt to tasks together, about ``READ_BYTES`` each,
-    so a large package is read by many tasks.
+    Neighbouring records are dealt to tasks together, about ``READ_BYTES`` each and
+    at least one part for each core, so a large package is read by many tasks.
     """
-    ranges = record_ranges(archives, folder).withColumn("part", F.floor(F.col("offset") / READ_BYTES))
-    ranges = ranges.repartition("path", "part").sortWithinPartitions("path", "offset").drop("part")
+    ranges = stored(record_ranges(archives, folder), "record-ranges")
+    total = ranges.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    # The number is given because adaptive execution would merge these tiny rows into one task.
+    parts = max(total // READ_BYTES, ranges.sparkSession.sparkContext.defaultParallelism)
+    ranges = ranges.repartitionByRange(parts, "path", "offset").sortWithinPartitions("path", "offset")
 
     def records(paths, offsets, lengths) -> Iterator[tuple]:
         store, _ = open_folder(folder)
