@@ -4,10 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from topicfolio.llm import flat_tokens
 from topicfolio.llm.flat_tokens import count_tokens, write_token_files
-from topicfolio.session import fresh_dir
+from topicfolio.session import fresh_dir, stored
 
 
 @pytest.mark.parametrize("block", [3, 50, 1 << 20])
@@ -28,3 +30,17 @@ def test_file_without_a_last_separator(spark, tmp_path):
     files = spark.createDataFrame([(str(tmp_path / n),) for n in "abcd"], "path string")
     got = {(r.path[-1], r.place): r.n_tokens for r in count_tokens(files, str(tmp_path), 9, block=4).collect()}
     assert got == {("a", 0): 0, ("a", 1): 2, ("a", 2): 0, ("a", 3): 5, ("c", 0): 11, ("d", 0): 1}
+
+
+def test_one_file_is_scanned_by_many_tasks(spark, tmp_path, monkeypatch):
+    """Every task writes a file of its own, so the files of the stored blocks tell how many tasks there were."""
+    written = {}
+    keep = lambda df, name: written.setdefault(name, stored(df, name))
+    monkeypatch.setattr(flat_tokens, "stored", keep)
+    np.array(([5] * 9 + [1]) * 100, "<u2").tofile(tmp_path / "a")
+    files = spark.createDataFrame([(str(tmp_path / "a"),)], "path string")
+    counts = count_tokens(files, str(tmp_path), 1, block=30).collect()
+    assert sorted((r.place, r.n_tokens) for r in counts) == [(k, 9) for k in range(100)]
+    assert written["token-blocks"].select(F.input_file_name()).distinct().count() > 1
+    monkeypatch.undo()
+    assert count_tokens(files.where("false"), str(tmp_path), 1).count() == 0

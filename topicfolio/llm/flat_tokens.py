@@ -20,8 +20,9 @@ from topicfolio.llm.tasks import map_batches
 from topicfolio.llm.token_ids import word_encoder
 from topicfolio.session import stored
 
-#: Ids in a block.
+#: Ids in a block, and blocks that a task scans once every core has some.
 BLOCK = 8 << 20
+TASK_BLOCKS = 8
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, separator: int, key: str = "doc_id",
@@ -79,8 +80,10 @@ def count_tokens(files: DataFrame, folder: str, separator: int, block: int = BLO
                     pa.array([len(ids) - (ends[-1] + 1 if len(ends) else 0)], pa.int64()),
                 ], ["path", "block", "lengths", "rest"])
 
-    parts = map_batches(files.select("path").distinct(), blocks, "path string, block long").repartition("path", "block")
-    parts = stored(map_batches(parts, scan, "path string, block long, lengths array<long>, rest long"), "token-blocks")
+    parts = stored(map_batches(files.select("path").distinct(), blocks, "path string, block long"), "blocks")
+    # The number is given because adaptive execution would merge these tiny rows into one task.
+    tasks = max(parts.count() // TASK_BLOCKS, parts.sparkSession.sparkContext.defaultParallelism)
+    parts = stored(map_batches(parts.repartition(tasks), scan, "path string, block long, lengths array<long>, rest long"), "token-blocks")
     order = Window.partitionBy("path").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     small = parts.select("path", "block", F.size("lengths").alias("ends"), "rest")
