@@ -19,6 +19,7 @@ from topicfolio.operators.records import DEFAULT_START, dedupe_work_records, exp
 from topicfolio.operators.roster import roster_id_counts, roster_ids
 from topicfolio.operators.seeds import AliasRules, alias_rule_table, load_alias_rules
 from topicfolio.schemas import GLOBALS, WORKS, WORKS_COLUMNS
+from topicfolio.sources.buckets import merge_rows, read_buckets
 from topicfolio.sources.folders import replace_table
 from topicfolio.sources.responses import PAGE, parsed, records_of
 
@@ -132,3 +133,14 @@ def upsert_works(spark: SparkSession, existing: DataFrame, records: DataFrame, r
     merged = merge_works(existing, records, harvest_works(records, roster, aliases, overrides, start))
     replace_table(merged, out_path)
     return spark.read.schema(WORKS).parquet(out_path)
+
+
+def upsert_bucketed_works(spark: SparkSession, path: str, records: DataFrame, roster: DataFrame, aliases: DataFrame,
+                          overrides: DataFrame, start: dt.date | str = DEFAULT_START) -> DataFrame:
+    """Merge a fresh harvest into the works table in buckets at ``path``, as :func:`upsert_works` does.
+
+    Only buckets that hold works of ``records`` are read and rewritten.
+    """
+    carried = records.select(F.col("id").alias("work_id")).where("work_id is not null")
+    merge_rows(spark, path, WORKS, harvest_works(records, roster, aliases, overrides, start), carried)
+    return read_buckets(spark, path, WORKS)

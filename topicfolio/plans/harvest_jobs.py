@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from topicfolio.operators import attribution, records, roster, seeds
 from topicfolio.plans import harvest
+from topicfolio.schemas import WORKS
 from topicfolio.session import fresh_dir
+from topicfolio.sources.buckets import latest_version
 from topicfolio.sources.folders import recover_table
 from topicfolio.sources.tables import read_table
 
@@ -159,19 +161,19 @@ def works_upsert(spark: SparkSession, data_dir: str, works_path: str | None = No
     The existing table is ``works_path`` when given (and is replaced in
     place unless ``out_path`` says otherwise), else the stored
     ``authored_works``, in which case the merged table goes to a new folder.
+    Of a table in buckets (``sources/buckets``), which is always updated in
+    place, only the buckets of the works in ``work_records`` are rewritten.
     """
+    tables = [read_table(spark, data_dir, name) for name in ("work_records", "roster", "unit_aliases", "author_overrides")]
+    if works_path is not None and latest_version(spark, works_path):
+        if out_path is not None:
+            raise ValueError("a works table in buckets is updated in place")
+        return harvest.upsert_bucketed_works(spark, works_path, *tables)
     if works_path is not None:
-        from topicfolio.schemas import WORKS
-
         recover_table(spark, works_path)
         existing = spark.read.schema(WORKS).parquet(works_path)
         target = out_path or works_path
     else:
         existing = read_table(spark, data_dir, "authored_works")
         target = out_path or f"{fresh_dir(spark, 'upsert')}/works"
-    return harvest.upsert_works(
-        spark, existing, read_table(spark, data_dir, "work_records"), read_table(spark, data_dir, "roster"),
-        read_table(spark, data_dir, "unit_aliases"), read_table(spark, data_dir, "author_overrides"), target,
-    )
-
-
+    return harvest.upsert_works(spark, existing, *tables, target)

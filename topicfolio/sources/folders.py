@@ -32,6 +32,38 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(at) and files.getFileStatus(at).isDirectory()
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it doesn't exist."""
+    files, at = _file_system(spark, path)
+    return [s.getPath().getName() for s in files.listStatus(at)] if files.exists(at) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, at = _file_system(spark, path)
+    stream = files.open(at)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all; fails if the file exists."""
+    files, at = _file_system(spark, path)
+    written = at.getParent().suffix(f"/.{at.getName()}-{uuid.uuid4().hex[:12]}")
+    stream = files.create(written, False)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    jvm = spark._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    keep_existing = spark.sparkContext._gateway.new_array(getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
+    try:
+        context.rename(files.makeQualified(written), files.makeQualified(at), keep_existing)
+    except Exception as error:
+        files.delete(written, False)
+        raise FileExistsError(f"{path} couldn't be put in place; another run may have written it") from error
+
+
 def recover_table(spark: SparkSession, path: str) -> None:
     """Put a finished new version in place if the table is missing because a replacement was cut short."""
     files, at = _file_system(spark, path)
