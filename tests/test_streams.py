@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import data_dir, rows_of
 from topicfolio.plans import harvest_jobs, marts_jobs, stream_jobs
+from topicfolio.sources.buckets import latest_version
 from topicfolio.sources.tables import read_table
 from topicfolio.streaming import counts, harvest, marts
 from topicfolio.streaming.sources import table_stream, use_rocksdb_state
@@ -80,8 +81,12 @@ def test_latest_marts_resume(spark, source):
     assert rows_of(marts.read_latest(spark, f"{out}/t")) == rows_of(marts_jobs.unit_concept_latest(spark, source))
 
 
-def test_harvest_resume_and_revisions(spark, source):
-    """Versions arrive shuffled over batches; revisions replace, late old versions change nothing."""
+@pytest.mark.parametrize("merge_every", [20, 3, 1])
+def test_harvest_resume_and_revisions(spark, source, merge_every):
+    """Versions arrive shuffled over batches; revisions replace, late old versions change nothing.
+
+    The same holds if the log is merged after the third of four batches, or after each.
+    """
     use_rocksdb_state(spark)
     inbox, pieces = split_table(source, "work_records", 4, seed=3)
     out = tempfile.mkdtemp(prefix="harvest-out-")
@@ -91,15 +96,20 @@ def test_harvest_resume_and_revisions(spark, source):
     for i in (0, 1):
         land(inbox, pieces, i)
     stream = table_stream(spark, inbox, "work_records", files_per_batch=1, file_glob="*.parquet")
-    harvest.start_harvest(stream, roster, aliases, overrides, f"{out}/log", f"{out}/ck").awaitTermination()
+    harvest.start_harvest(stream, roster, aliases, overrides, f"{out}/log", f"{out}/ck", merge_every=merge_every).awaitTermination()
     between = harvest.current_works(spark, f"{out}/log").count()
     for i in (2, 3):
         land(inbox, pieces, i)
     stream = table_stream(spark, inbox, "work_records", files_per_batch=1, file_glob="*.parquet")
-    harvest.start_harvest(stream, roster, aliases, overrides, f"{out}/log", f"{out}/ck").awaitTermination()
+    harvest.start_harvest(stream, roster, aliases, overrides, f"{out}/log", f"{out}/ck", merge_every=merge_every).awaitTermination()
     assert between > 0
     got = rows_of(harvest.current_works(spark, f"{out}/log"))
     assert got == rows_of(harvest_jobs.harvest_works(spark, source))
+    merged = latest_version(spark, f"{out}/log_merged")
+    assert (merged.progress if merged else None) == {20: None, 3: 2, 1: 3}[merge_every]
+    harvest.merge_log(spark, f"{out}/log")
+    harvest.merge_log(spark, f"{out}/log")
+    assert rows_of(harvest.current_works(spark, f"{out}/log")) == got
 
 
 def test_harvest_versions_by_hand(spark):

@@ -10,6 +10,9 @@ batch overwrites its own partition only, so nothing is written twice.
 The current works table is the log's latest batch per work, markers
 removed: a work whose newest version yields no rows (too old, no roster
 author) disappears.  The table is readable between batches.
+
+Now and then the log's new batches are merged into a table in buckets beside
+it, so a reader takes that table and only sorts out the batches since.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from topicfolio.operators.roster import roster_id_counts, roster_ids
 from topicfolio.operators.seeds import alias_rule_table, load_alias_rules
 from topicfolio.plans.harvest import harvest_current
 from topicfolio.schemas import WORKS, WORKS_COLUMNS
+from topicfolio.sources.buckets import create_buckets, latest_version, merge_rows, read_buckets
 from topicfolio.sources.folders import replace_table
 
 LOG_SCHEMA = T.StructType(WORKS.fields + [
@@ -42,7 +46,8 @@ def newest_versions(records_stream: DataFrame) -> DataFrame:
 
 def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFrame, overrides: DataFrame,
                   log_path: str, checkpoint: str, start: dt.date | str = DEFAULT_START,
-                  available_now: bool = True, publish_path: str | None = None) -> StreamingQuery:
+                  available_now: bool = True, publish_path: str | None = None, merge_every: int = 20,
+                  buckets: int = 64) -> StreamingQuery:
     """Start the incremental harvest; see :func:`current_works` for the table it maintains.
 
     ``log_path`` and ``checkpoint`` belong together: batch ids come from the
@@ -50,6 +55,8 @@ def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFra
     ``publish_path`` the current works table is also rewritten there as a
     plain Parquet table after every batch, for readers that should not pay
     for the log view (each batch then costs a rewrite of the whole table).
+    After every ``merge_every`` batches :func:`merge_log` takes them into a
+    table of so many ``buckets``.
     """
     id_counts = roster_id_counts(roster_ids(roster))
     rules = load_alias_rules(alias_rule_table(aliases))
@@ -72,6 +79,8 @@ def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFra
             .parquet(log_path)
         )
         current.unpersist()
+        if (batch_id + 1) % merge_every == 0:
+            merge_log(batch.sparkSession, log_path, buckets)
         if publish_path is not None:
             replace_table(current_works(batch.sparkSession, log_path), publish_path, previous_is_own=bool(published))
             published.append(batch_id)
@@ -83,12 +92,44 @@ def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFra
     return writer.start()
 
 
+def _merged_path(log_path: str) -> str:
+    return f"{log_path.rstrip('/')}_merged"
+
+
+def _newest_rows(spark: SparkSession, log_path: str, after: int) -> DataFrame:
+    """The log's rows of the latest batch of each work, markers included, among batches later than ``after``."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("batch_id") > after)
+    log = log.withColumn("_latest", F.max("batch_id").over(Window.partitionBy("work_id")))
+    return log.where(F.col("batch_id") == F.col("_latest")).drop("_latest")
+
+
+def merge_log(spark: SparkSession, log_path: str, buckets: int = 64) -> None:
+    """Take the log's new batches into the merged table beside it, rewriting only the buckets of their works.
+
+    How far the log is merged is part of the table's version, so a merge that
+    fails or runs twice leaves the current works as they are.
+    """
+    path = _merged_path(log_path)
+    if latest_version(spark, path) is None:
+        create_buckets(spark, path, "work_id", buckets)
+    done = latest_version(spark, path).progress
+    newest = _newest_rows(spark, log_path, done)
+    upto = newest.agg(F.max("batch_id")).first()[0]
+    if upto is not None:
+        merge_rows(spark, path, WORKS, newest.where("not is_marker"), newest.select("work_id"), progress=upto)
+
+
 def current_works(spark: SparkSession, log_path: str) -> DataFrame:
-    """The works table as of the last finished batch: each work's rows from its latest batch."""
-    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    by_work = Window.partitionBy("work_id")
-    return (
-        log.withColumn("_latest", F.max("batch_id").over(by_work))
-        .where((F.col("batch_id") == F.col("_latest")) & ~F.col("is_marker"))
-        .select(*WORKS_COLUMNS)
-    )
+    """The works table as of the last finished batch: each work's rows from its latest batch.
+
+    Works of the merged table are only looked up among those of later batches.
+    """
+    path = _merged_path(log_path)
+    merged = latest_version(spark, path)
+    newest = _newest_rows(spark, log_path, merged.progress if merged else -1)
+    rows = newest.where("not is_marker").select(*WORKS_COLUMNS)
+    if merged is None:
+        return rows
+    before = read_buckets(spark, path, WORKS, version=merged)
+    touched = newest.select(F.col("work_id").alias("_touched")).distinct()
+    return before.join(touched, before["work_id"].eqNullSafe(F.col("_touched")), "left_anti").unionByName(rows)
