@@ -1,5 +1,6 @@
 """Benchmark passages against a plain search for every window."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -28,9 +29,10 @@ def plain(docs, items):
         yield key, len(words), len(hit), tuple(sorted(str(x) for x in found if x is not None))
 
 
-@pytest.mark.parametrize("values", [1 << 14, 8])
-def test_overlap_matches_a_plain_search(spark, odd_docs, monkeypatch, values):
-    monkeypatch.setattr(decontamination, "FILTER_VALUES", values)
+@pytest.mark.parametrize("per_shingle", [16, 0])
+def test_overlap_matches_a_plain_search(spark, odd_docs, monkeypatch, per_shingle):
+    """Also with a filter that is much too small for its shingles."""
+    monkeypatch.setattr(decontamination, "SHINGLE_BITS", per_shingle)
     long_item = " ".join(f"t{k}" for k in range(25))
     items = [(1, long_item), (2, "One-two!"), (10, "lone"), (3, None), (4, "..."), (None, "é ß"), (1, long_item), (5, "a b a b a b a b a b a b")]
     texts = ["x " + long_item.upper().replace(" ", ", "), "t0 " * 9 + long_item[:40], "a lone one two three", "a b " * 9, long_item[30:],
@@ -44,3 +46,18 @@ def test_overlap_matches_a_plain_search(spark, odd_docs, monkeypatch, values):
     assert clean.columns == docs.columns and clean.count() == sum(n for r, n in want.items() if not r[2])
     assert benchmark_overlap(docs, table.where("false")).where("n_hit > 0").count() == 0
     assert benchmark_overlap(docs.where("false"), table).count() == 0
+
+
+def test_few_other_shingles_pass_for_a_large_benchmark(spark):
+    """100,000 item shingles: those that the items share with a document pass, and hardly any others."""
+    rng = random.Random(5)
+    items = [(k, " ".join(f"i{rng.randrange(10**6)}" for _ in range(1002))) for k in range(100)]
+    docs = [(k, " ".join(f"d{rng.randrange(10**6)}" for _ in range(500))) for k in range(40)]
+    docs.append((99, "before " + " ".join(items[7][1].split()[100:115]) + " after"))
+    windows = decontamination.item_windows(spark.createDataFrame(items, "item_id long, text string"))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: r.n for r in decontamination._shared_shingles(table, windows).selectExpr("doc_id", "size(found) n").collect()}
+    assert 13 <= found.pop(99) <= 15
+    assert sum(found.values()) < 0.02 * 40 * 498
+    got = benchmark_overlap(table, spark.createDataFrame(items, "item_id long, text string")).where("n_hit > 0").collect()
+    assert [(r.doc_id, r.n_hit, r["items"]) for r in got] == [(99, 15, ["7"])]

@@ -20,8 +20,11 @@ SHINGLE = 3
 #: ASCII characters outside words; every other character belongs to a word.
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Shingles that documents are filtered by before they are joined; beyond that, so many buckets of them.
-FILTER_VALUES = 1 << 14
+#: Documents' shingles are filtered by a Bloom filter of the items' shingles: bits per shingle, and at most in all.
+SHINGLE_BITS = 16
+MOST_BITS = 1 << 24
+#: A shingle's three bits are taken from its hash after shifting it so far.
+SHIFTS = (0, 20, 40)
 
 
 def words_of(text: Column) -> Column:
@@ -62,22 +65,38 @@ def text_print() -> list[Column]:
 PRINT = ["print_a", "print_b"]
 
 
+def _bloom_filter(shingles: DataFrame) -> tuple[str, int]:
+    """A Bloom filter of the column ``shingle``: its 64-bit words as text, separated by commas, and its number of bits."""
+    n_bits = 1 << 10
+    while n_bits < min(shingles.count() * SHINGLE_BITS, MOST_BITS):
+        n_bits *= 2
+    bits = F.explode(F.array(*[F.shiftrightunsigned("shingle", by).bitwiseAND(F.lit(n_bits - 1)) for by in SHIFTS]))
+    words = shingles.select(bits.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("word"))
+    found = {r["at"]: r["word"] for r in words.collect()}  # at most a row for every 64 bits
+    return ",".join(str(found.get(k, 0)) for k in range(n_bits // 64)), n_bits
+
+
 def _shared_shingles(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """``docs`` without the text, with ``n_words`` and ``found``, the places of shingles that items may have."""
-    wanted = windows.select("shingle", F.least("n_words", F.lit(SHINGLE)).alias("width")).distinct()
-    few = wanted.limit(FILTER_VALUES + 1).count() <= FILTER_VALUES
+    wanted = stored(windows.select("shingle", F.least("n_words", F.lit(SHINGLE)).alias("width")).distinct(), "item-shingles")
+    words, n_bits = _bloom_filter(wanted)
+    table = F.split(F.lit(words), ",").cast("array<bigint>")  # worked out once, in planning
+
+    def has_bit(shingle: Column, by: int) -> Column:
+        bit = F.shiftrightunsigned(shingle, by).bitwiseAND(F.lit(n_bits - 1))
+        word = F.get(table, F.shiftright(bit, 6).cast("int"))
+        return F.call_function("shiftright", word, bit.bitwiseAND(F.lit(63)).cast("int")).bitwiseAND(F.lit(1)) == 1
 
-    def value(shingle: str) -> str:
-        return shingle if few else f"pmod({shingle}, {FILTER_VALUES})"
+    def may_be_wanted(shingle: Column) -> Column:
+        first, second, third = (has_bit(shingle, by) for by in SHIFTS)
+        return first & second & third
 
     df = _with_shingles(docs.withColumn("words", words_of(F.col("text"))))
     found = []
-    for row in wanted.groupBy("width").agg(F.collect_set(F.expr(value("shingle"))).alias("values")).collect():
-        values = ", ".join(f"{v}L" for v in row["values"])
-        found.append(F.expr(
-            f"filter(transform(s{row['width']}, (s, k) -> if({value('s')} in ({values}), struct(k as at, s as shingle), null)),"
-            " x -> x is not null)"
-        ))
+    for row in wanted.select("width").distinct().collect():
+        places = F.transform(f"s{row['width']}", lambda s, k: F.when(may_be_wanted(s), F.struct(k.alias("at"), s.alias("shingle"))))
+        found.append(F.array_compact(places))
     none = F.array().cast("array<struct<at:int,shingle:bigint>>")
     df = df.select("*", F.size("words").cast("long").alias("n_words"), F.concat(none, *found).alias("found"))
     return df.drop("words", "text", "s1", "s2", "s3")
