@@ -1,6 +1,7 @@
 """Trained operators: verdicts on held-out rows, and their behaviour on odd ones."""
 
 import random
+import re
 
 import pytest
 
@@ -26,6 +27,50 @@ def test_urls(spark):
         assert [r.host, r.path, r.rule] == parts and r.verdict in ([verdict] if verdict else ["allow", "block"])
 
 
+#: Made-up hosts whose words are in no list of the filter, so the model knows them by pieces and by their pages only.
+NEW_WANTED = """
+https://www.lighthouse-keepers.example/2020/11/storm-season https://oldmaps.example.org/sheets/north
+https://beekeeping.example.net/forum/questions/17/winter-feeding https://astronomy-club.example/events/autumn
+https://www.townhall.example.com/services/permits https://violinmaker.example/about https://grammar.example.org/chapter/3
+https://birdwatch.example.net/photos/album-9 https://www.ferry.example/timetable https://compilers.example.org/docs/parsing.html
+https://pottery.example.com/products/bowls https://climbing.example/trips/day-1 https://botany.example.edu/publications/2015/ferns
+https://www.parliament.example/debates/2011 https://translation.example.org/essays/idioms https://vet.example.com/opening-hours
+https://geology.example.net/courses/minerals https://harbour.example/contact https://www.opera.example/programme/spring
+https://carpentry.example.org/de/12
+"""
+NEW_UNWANTED = """
+https://bingo-party.example/bonus/deposit https://steroid-shop.example.net/buy/discount https://phish-bank.example/verify/login.php
+https://hot-singles.example.org/live/free-girls https://quickcredit.example/apply/no-credit-check https://luxury-watch-copy.example/replica/sale
+https://win-a-car.example.com/claim-your-prize/now https://baccarat.example/play-now https://valium-online.example.net/order/no-prescription
+https://serialz.example.org/download/crack https://instafollow.example/buy-followers/cheap https://stripchat.example.com/videos/xxx
+https://moneymaker.example/earn-fast https://sportsbet.example.net/live/free-bet https://account-locked.example/signin/confirm
+https://bitcoins-x2.example/double-profit https://pharmacy-4u.example.com/cheap-online/pills https://sexting.example.org/fr/9
+https://scratchcards.example/free-spins https://rankbooster.example.net/backlinks/order
+"""
+
+
+def test_urls_of_new_hosts(spark):
+    rows = [(u, v) for v, urls in (("allow", NEW_WANTED), ("block", NEW_UNWANTED)) for u in urls.split()]
+    known = [w for kinds in (url_filter.WANTED_SITES, url_filter.UNWANTED_SITES) for names, _ in kinds.values() for w in names.split()]
+    assert not [u for u, _ in rows if set(re.split(r"[.-]", u.split("/")[2])) & set(known)]
+    pages = spark.createDataFrame(rows, "url string, want string")
+    got = url_filter.judged(pages, url_filter.train(url_filter.example_urls(spark)), []).select("row.url", "row.want", "verdict", "rule").collect()
+    wrong = [(r.url, r.verdict) for r in got if r.verdict != r.want]
+    print(wrong)
+    assert all(r.rule is None for r in got)
+    assert sum(v == "block" for _, v in wrong) <= 1 and len(wrong) <= 5, wrong
+
+
+def test_odd_urls(spark):
+    """No pages at all, repeated rows and a very long URL."""
+    model = url_filter.train(url_filter.example_urls(spark))
+    long_url = "http://a.com/" + "x" * 200_000
+    pages = spark.createDataFrame([(long_url, 1), ("http://b.net/", 2), ("http://b.net/", 2)], "url string, verdict int")
+    got = url_filter.judged(pages, model, RULES)
+    assert sorted((r.rule or "", len(r.path)) for r in got.collect()) == [("", 1), ("", 1), ("com/", 200_001)]
+    assert url_filter.judged(pages.where("false"), model, RULES).count() == 0
+
+
 def test_licences(spark, odd_docs):
     texts = {1: ("A poem.\nReleased under the MIT License.\nThe end.", ["MIT"]), 2: ("She got her driving license in March.", []),
              3: ("This work is licensed under the GNU General Public License, version 3.\nAll rights reserved.", ["GPL", "all rights reserved"])}

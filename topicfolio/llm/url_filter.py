@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,34 +21,66 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Lengths of the character pieces, and how many features they are hashed into.
 PIECES = (3, 4, 5)
 FEATURES = 1 << 16
-
-#: Words in the names of hosts that training text should come from, and of those that it shouldn't.
-ALLOWED_HOSTS = """
-news daily times herald library archive museum university college school science physics history garden weather
-recipes kitchen travel nature river mountain forest ocean city council health clinic hospital music theatre gallery
-books reader journal review letters poems stories teacher student research institute observatory street corner house
-family friends letters notes notebook diary essays language grammar dictionary encyclopedia atlas maps station
-railway bicycle football chess running orchestra software developer docs manual forum community network engineering
-energy water solar climate farmers market bakery coffee tea wood stone metal tools repair craft paint photo film radio
-"""
-BLOCKED_HOSTS = """
-casino poker slots jackpot roulette betting bets free-bets casino-win big-win lotto gambling pills cheap-pills
-viagra cialis pharma-discount diet-pills weight-loss-miracle adult adult-x xxx porn porno sex hot-girls cams
-live-cams escort dating-sexy nude spam spam-farm link-farm seo-links buy-links backlinks payday-loan fast-loans
-easy-money earn-cash get-rich crypto-doubler free-iphone free-gift prize-winner win-prize replica-watches
-fake-designer warez cracked-keygen torrent-crack free-download-crack click-here cheap-meds buy-followers
-"""
-_PAGES = ("/", "/en/12.html", "/de/345", "/fr/9?page=2", "/es/78/", "/about", "/2021/05/post", "/index.html")
-_FRAMES = ("www.{}.example", "{}.example.net", "blog.{}.example.org", "m.{}.example.com")
+#: The model blocks a page from this probability on.
+LEAST_PROBABILITY = 0.7
+
+#: By kind of site: words in the names of its hosts, and pages that such hosts have.
+WANTED_SITES = {
+    "press": ("news daily times herald tribune gazette journal review magazine weekly observer chronicle",
+              "/2021/05/council-votes-on-budget /politics/article-4711 /culture/review-of-the-week"),
+    "learning": ("university college school science physics history museum library archive institute research academy",
+                 "/courses/introduction /publications/2019/paper.html /exhibitions/past"),
+    "life": ("garden weather recipes kitchen travel nature river mountain forest village city parish",
+             "/recipes/bean-soup /trips/day-3 /events/summer"),
+    "care": ("health clinic hospital nursing dental council police court ministry embassy charity rescue",
+             "/patients/visiting-hours /services/forms /contact"),
+    "arts": ("music theatre gallery books poems stories letters essays film radio orchestra choir",
+             "/chapter/12 /programme/autumn /authors/a-z"),
+    "technology": ("software developer docs manual forum community network engineering energy solar railway tools",
+                   "/docs/install.html /questions/1234/how-to-sort /release-notes"),
+    "trade": ("bakery coffee farmers market repair craft paint furniture bicycle tailor printing stationery",
+              "/about /products/chairs /opening-hours"),
+    "people": ("family friends diary notes blog chess football running sailing knitting teacher student",
+               "/2018/03/first-day /photos/album-2 /archive/page/4"),
+}
+UNWANTED_SITES = {
+    "gambling": ("casino poker slots jackpot roulette betting bets gambling lotto blackjack wager spins",
+                 "/bonus/free-spins /play-now /live-casino/deposit"),
+    "medicines": ("pills viagra cialis pharma meds tablets steroids xanax tramadol slimming enhancement kamagra",
+                  "/buy/no-prescription /order-now/discount /cheap-online"),
+    "sex": ("porn porno sex xxx adult nude cams escort milf erotic fetish hentai",
+            "/videos/hot-girls /live-cams/free /watch/amateur-xxx"),
+    "money": ("payday loans cash forex bitcoin crypto doubler profit earn millionaire investment instant",
+              "/apply/no-credit-check /earn-money-fast /double-your-money"),
+    "lures": ("prize winner giveaway freegift reward voucher claim lucky survey sweepstakes iphone coupon",
+              "/claim-your-prize /you-won/verify /free-gift/click-here"),
+    "fraud": ("spoof login-verify secure-account update-billing wallet-connect signin-alert unlock password recovery suspended "
+              "confirm-identity support-alert", "/verify/account/login.php /secure/update-billing /signin/confirm-password"),
+    "copies": ("replica fake designer-bags warez keygen crack torrent cracked nulled serials pirated counterfeit",
+               "/download/full-crack /free-keygen /replica-watches/sale"),
+    "links": ("spam seo backlinks followers likes traffic link-farm buy-links clicks ranking autopost directory-submit",
+              "/buy-followers /cheap-backlinks /boost-ranking/order"),
+}
+#: Pages that any host may have, and what can stand around a word in a host's name.
+COMMON_PAGES = ("/", "/en/12.html", "/de/345", "/fr/9", "/es/78/", "/index.html")
+HOSTS = ("www.{0}.example", "{0}-{1}.example.net", "{0}{1}.example.org", "my{0}.example.com", "{1}-{0}24.example", "{0}.example.com")
 
 
 def example_urls(spark: SparkSession) -> DataFrame:
-    """A small labelled table (url, blocked): every host name above in every frame, pages taken in turn."""
+    """A small labelled table (url, blocked): every word in every form of host, with the next word of its kind.
+
+    Every second URL has a page of the site's kind and the others a common one,
+    so the model learns from both parts.
+    """
     rows = []
-    for blocked, names in ((0.0, ALLOWED_HOSTS), (1.0, BLOCKED_HOSTS)):
-        for k, name in enumerate(names.split()):
-            rows += [(f"https://{frame.format(name)}{_PAGES[(k + j) % len(_PAGES)]}", blocked)
-                     for j, frame in enumerate(_FRAMES)]
+    for blocked, kinds in ((0.0, WANTED_SITES), (1.0, UNWANTED_SITES)):
+        for names, pages in kinds.values():
+            names, pages = names.split(), pages.split()
+            for k, name in enumerate(names):
+                for j, form in enumerate(HOSTS):
+                    page = (COMMON_PAGES, pages)[j % 2]
+                    host = form.format(name, names[(k + j) % len(names)])
+                    rows.append((f"https://{host}{page[(k + j // 2) % len(page)]}", blocked))
     return spark.createDataFrame(rows, "url string, blocked double")
 
 
@@ -61,8 +94,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def _with_pieces(df: DataFrame) -> DataFrame:
     """Add ``pieces``: the runs of characters of ``host`` and ``path``, marked with where they come from."""
     def runs(text: Column, mark: str, size: int) -> Column:
-        last = F.length(text) - (size - 1)
-        return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda k: F.concat(F.lit(mark), F.substr(text, k, F.lit(size)))))
+        def joined(letters: Column) -> Column:
+            last = F.size(letters) - (size - 1)
+            return F.when(last > 0, F.transform(
+                F.sequence(F.lit(1), last), lambda k: F.concat(F.lit(mark), F.array_join(F.slice(letters, k, size), ""))))
+
+        # The text is split once, as the one item of an array; a substring would be looked for from the text's start.
+        return F.element_at(F.transform(F.array(F.split(text, "")), joined), 1)
 
     host, path = F.concat(F.lit("."), "host", F.lit(".")), F.concat("path", F.lit("/"))
     none = F.array().cast("array<string>")
@@ -91,19 +129,21 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
         fits = ((host == own) | host.endswith(f".{own}")) & path.startswith(slash + rest)
         return F.when(fits, F.struct(F.lit(verdict).alias("verdict"), F.lit(pattern).alias("rule"))).otherwise(later)
 
-    return reduce(then, sorted(rules, key=lambda rule: (len(rule[1]), rule[1])), F.lit(None))
+    none = F.lit(None).cast("struct<verdict:string,rule:string>")
+    return reduce(then, sorted(rules, key=lambda rule: (len(rule[1]), rule[1])), none)
 
 
 def judged(pages: DataFrame, model: PipelineModel, rules: Sequence[tuple[str, str]], url: str = "url") -> DataFrame:
     """The columns of ``pages`` in ``row`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     A NULL URL and one without ``://`` have an empty host and path; the model
-    judges them, too.  Repeated rows are judged alike.
+    judges them, too.  Repeated rows are judged alike.  Without rules the model
+    judges every page.
     """
     host, path = host_and_path(F.col(url))
     df = pages.select(F.struct(*pages.columns).alias("row"), host.alias("host"), path.alias("path"))
     df = model.transform(_with_pieces(df))
-    by_model = F.when(F.col("prediction") == 1, "block").otherwise("allow")
+    by_model = F.when(vector_to_array("probability")[1] >= LEAST_PROBABILITY, "block").otherwise("allow")
     df = df.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
     return df.select("row", "host", "path", F.col("found.rule").alias("rule"),
                      F.coalesce("found.verdict", by_model).alias("verdict"))
