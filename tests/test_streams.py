@@ -165,3 +165,10 @@ def test_streams_read_tables_stored_as_folders(spark, source, tmp_path, job, bat
         read_table(spark, source, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     got = rows_of(job(spark, str(tmp_path)))
     assert got and got == rows_of(batch(spark, str(tmp_path)))
+
+
+def test_harvest_stream_keeps_no_records_in_state(spark, source, tmp_path):
+    """Texts of all records would otherwise be copied to the state store and its checkpoint."""
+    stream_jobs.harvest_stream(spark, source, str(tmp_path))
+    assert (tmp_path / "_checkpoint" / "commits").exists()
+    assert not [p for p in (tmp_path / "_checkpoint" / "state").rglob("*") if p.is_file()]

@@ -64,7 +64,7 @@ def best_institutions(current: DataFrame) -> DataFrame:
     )
 
 
-def author_slots(current: DataFrame, keep: list | None = None) -> DataFrame:
+def author_slots(current: DataFrame, keep: list | None = None, only: str | None = None) -> DataFrame:
     """One row per (work, distinct author id) with the author's first authorship in list order.
 
     Adds ``work_id``, ``author_openalex_id``, ``position`` (1-based) and
@@ -72,13 +72,14 @@ def author_slots(current: DataFrame, keep: list | None = None) -> DataFrame:
     sorted by author and position inside the array, so an author's first
     authorship is the one whose neighbour before it has another author, and each
     output row carries only its own authorship, not the work's whole list.
+    ``only`` names a column with a map; authors that aren't keys of it are left out.
     """
     keep = list(keep or [])
     slots = F.transform(
         F.col("authorships"),
         lambda a, i: F.struct(a["author"]["id"].alias("aid"), (i + 1).alias("position"), a.alias("authorship")),
     )
-    slots = F.array_sort(F.filter(slots, lambda s: s["aid"].isNotNull()))
+    slots = F.array_sort(F.filter(slots, lambda s: F.map_contains_key(only, s["aid"]) if only else s["aid"].isNotNull()))
     framed = current.select(F.col("id").alias("work_id"), *keep, slots.alias("_slots"))
     firsts = F.filter("_slots", lambda s, i: ~F.get("_slots", i - 1)["aid"].eqNullSafe(s["aid"]))
     return framed.select("work_id", *keep, F.explode(firsts).alias("_s")).select(
@@ -87,16 +88,27 @@ def author_slots(current: DataFrame, keep: list | None = None) -> DataFrame:
     )
 
 
-def roster_pairs(current: DataFrame, id_counts: DataFrame, keep: list | None = None) -> DataFrame:
+def roster_pairs(current: DataFrame, id_counts: DataFrame, keep: list | None = None,
+                 versions: DataFrame | None = None) -> DataFrame:
     """Distinct (roster author, work) pairs with the author's authorship and ``roster_rows``.
 
     ``id_counts`` has one row per distinct roster ID (``openalex_id``,
-    ``roster_rows``), so the join key is unique on the roster side.
+    ``roster_rows``), so the join key is unique on the roster side.  Only IDs of
+    works and authors are joined with the roster, so a roster too large to
+    broadcast doesn't move whole authorships and ``keep`` once for each author.
+    ``versions``, if ``current`` was chosen from them, are read for these IDs, so
+    that the choice is made once.
     """
-    slots = author_slots(current, keep)
-    ids = id_counts.withColumnRenamed("openalex_id", "author_openalex_id")
-    return slots.join(ids, "author_openalex_id").select(
-        "work_id", *(keep or []), "author_openalex_id", "position", "authorship", "roster_rows"
+    authors = F.array_distinct(F.transform("authorships", lambda a: a["author"]["id"]))
+    listed = (current if versions is None else versions).select(F.col("id").alias("_listed_in"), F.explode(authors).alias("openalex_id"))
+    rostered = listed.join(id_counts, "openalex_id").groupBy("_listed_in").agg(
+        F.map_from_entries(F.collect_set(F.struct("openalex_id", "roster_rows"))).alias("_rostered")
+    )
+    found = current.join(rostered, F.col("id") == F.col("_listed_in"))
+    slots = author_slots(found, [*(keep or []), "_rostered"], only="_rostered")
+    return slots.select(
+        "work_id", *(keep or []), "author_openalex_id", "position", "authorship",
+        F.element_at("_rostered", F.col("author_openalex_id")).alias("roster_rows"),
     )
 
 

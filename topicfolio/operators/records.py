@@ -57,6 +57,19 @@ def since_condition(start: dt.date | str = DEFAULT_START) -> Column:
     return F.coalesce(by_date | by_year, F.lit(False))
 
 
+def harvest_fields(records: DataFrame, start: dt.date | str = DEFAULT_START) -> DataFrame:
+    """What the harvest needs of each record version.
+
+    A version from before ``start`` loses its lists and so gives no rows, but
+    still takes the place of the work's older versions.
+    """
+    since = since_condition(start)
+    return with_dates(records).select(
+        "id", "updated_date", "published_date", "year", F.when(since, F.col("authorships")).alias("authorships"),
+        F.when(since, F.filter("concepts", usable_concept)).alias("concepts"),
+    )
+
+
 def record_dates(current: DataFrame) -> DataFrame:
     return with_dates(current).select(F.col("id").alias("work_id"), "published_date", "year")
 

@@ -1,9 +1,9 @@
 """The harvest: nested work records and the roster become the flat works table.
 
-One Spark plan: newest version per work (one shuffle by work id), date
-filter, one row per distinct roster author on each work (a broadcast or
-shuffle join with the roster IDs), unit attribution, then one row per usable
-concept, repeated for roster rows that give the same ID.
+One Spark plan: date filter, newest version per work (one shuffle by work id),
+one row per distinct roster author on each work (IDs alone are joined with the
+roster), unit attribution, then one row per usable concept, repeated for
+roster rows that give the same ID.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from topicfolio.operators.attribution import repeat_by, resolve, roster_pairs
 from topicfolio.operators.facts import global_concept_counts
-from topicfolio.operators.records import DEFAULT_START, dedupe_work_records, explode_concepts, since_condition, with_dates
+from topicfolio.operators.records import DEFAULT_START, dedupe_work_records, explode_concepts, harvest_fields, since_condition, with_dates
 from topicfolio.operators.roster import roster_id_counts, roster_ids
 from topicfolio.operators.seeds import AliasRules, alias_rule_table, load_alias_rules
 from topicfolio.schemas import GLOBALS, WORKS, WORKS_COLUMNS
@@ -33,21 +33,26 @@ def harvest_works(records: DataFrame, roster: DataFrame, aliases: DataFrame, ove
     """
     counts = roster_id_counts(roster_ids(roster))
     rules = load_alias_rules(alias_rule_table(aliases))
-    return harvest_current(dedupe_work_records(records), counts, rules, overrides, start)
+    versions = harvest_fields(records, start)
+    return harvest_current(dedupe_work_records(versions), counts, rules, overrides, versions)
 
 
 def harvest_current(current: DataFrame, id_counts: DataFrame, rules: AliasRules, overrides: DataFrame,
-                    start: dt.date | str = DEFAULT_START) -> DataFrame:
-    """The harvest of records already reduced to one version per work, with prepared seeds."""
-    dated = with_dates(current).where(since_condition(start))
-    pairs = roster_pairs(dated, id_counts, keep=["published_date", "year", "concepts"])
+                    versions: DataFrame | None = None, keep: list | None = None) -> DataFrame:
+    """The harvest of :func:`harvest_fields` already reduced to one version per work, with prepared seeds.
+
+    ``versions`` may name those that ``current`` was chosen from, and ``keep``
+    columns of it to put behind those of the works table.
+    """
+    more = list(keep or [])
+    pairs = roster_pairs(current, id_counts, ["published_date", "year", "concepts", *more], versions)
     resolved = resolve(pairs, rules, overrides)
     keep = ["work_id", "published_date", "year", "author_openalex_id", "raw_affiliation", "unit_id_auto",
-            "unit_name_auto", "institution_ror", "roster_rows"]
+            "unit_name_auto", "institution_ror", "roster_rows", *more]
     rows = repeat_by(explode_concepts(resolved, keep))
     return rows.select(
         *[F.col("concept_label").alias("concept_label_openalex") if c == "concept_label_openalex" else F.col(c)
-          for c in WORKS_COLUMNS]
+          for c in [*WORKS_COLUMNS, *more]]
     )
 
 
@@ -80,7 +85,7 @@ def harvest_topics(records: DataFrame, roster: DataFrame, aliases: DataFrame, ov
     """
     counts = roster_id_counts(roster_ids(roster))
     dated = with_dates(dedupe_work_records(records)).where(since_condition(start))
-    pairs = roster_pairs(dated, counts, keep=["published_date", "year"])
+    pairs = roster_pairs(dated, counts, ["published_date", "year"], records)
     resolved = resolve(pairs, load_alias_rules(alias_rule_table(aliases)), overrides)
     return resolved.join(topics, "work_id").withColumnsRenamed(
         {"topic_id": "concept_id", "topic_level": "concept_level", "topic_label": "concept_label_openalex"}

@@ -28,7 +28,8 @@ def _counts(spark, data_dir):
 
 
 def _pairs(spark, data_dir):
-    return attribution.roster_pairs(_current(spark, data_dir), _counts(spark, data_dir))
+    return attribution.roster_pairs(_current(spark, data_dir), _counts(spark, data_dir),
+                                    versions=read_table(spark, data_dir, "work_records"))
 
 
 def _rules(spark, data_dir):
@@ -80,7 +81,7 @@ def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct roster ID: its roster rows and the current works since the start date listing it."""
     counts = _counts(spark, data_dir)
     since = records.with_dates(_current(spark, data_dir)).where(records.since_condition())
-    listed = attribution.roster_pairs(since, counts)
+    listed = attribution.roster_pairs(since, counts, versions=read_table(spark, data_dir, "work_records"))
     found = listed.groupBy(F.col("author_openalex_id").alias("openalex_id")).agg(F.count(F.lit(1)).alias("works"))
     return counts.join(found, "openalex_id", "left").select(
         "openalex_id", F.col("roster_rows").cast("bigint").alias("roster_rows"),

@@ -20,7 +20,6 @@ from topicfolio.streaming.sources import table_stream, use_rocksdb_state
 
 def harvest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The works table kept current as record versions stream in; returns it after the stream ends."""
-    use_rocksdb_state(spark)
     out = out_dir or fresh_dir(spark, "harvest_stream")
     q = harvest.start_harvest(
         table_stream(spark, data_dir, "work_records"), read_table(spark, data_dir, "roster"),

@@ -1,15 +1,15 @@
 """The harvest kept current over a stream of work record versions.
 
-The state store keeps the newest version of every work (``max_by`` on the
-update time), so a revision arriving after its original replaces it and an
-older version arriving late changes nothing.  Each micro-batch harvests the
-works whose newest version was touched and appends their rows, plus one
-marker row per touched work, to a log partitioned by batch id.  A retried
-batch overwrites its own partition only, so nothing is written twice.
+Each micro-batch harvests the newest version that it holds of each work and
+appends the rows, plus one marker row per work, to a log partitioned by batch
+id.  A retried batch overwrites its own partition only, so nothing is written
+twice.  All rows carry their version's update time, so the stream keeps no
+records in state.
 
-The current works table is the log's latest batch per work, markers
-removed: a work whose newest version yields no rows (too old, no roster
-author) disappears.  The table is readable between batches.
+The current works table is the log's newest version of each work, markers
+removed: a revision arriving after its original replaces it, an older version
+arriving late changes nothing, and a work whose newest version yields no rows
+(too old, no roster author) disappears.  The table is readable between batches.
 
 Now and then the log's new batches are merged into a table in buckets beside
 it, so a reader takes that table and only sorts out the batches since.
@@ -24,24 +24,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from topicfolio.operators.records import DEFAULT_START
+from topicfolio.operators.records import DEFAULT_START, dedupe_work_records, harvest_fields
 from topicfolio.operators.roster import roster_id_counts, roster_ids
 from topicfolio.operators.seeds import alias_rule_table, load_alias_rules
 from topicfolio.plans.harvest import harvest_current
 from topicfolio.schemas import WORKS, WORKS_COLUMNS
 from topicfolio.sources.buckets import create_buckets, latest_version, merge_rows, read_buckets
-from topicfolio.sources.folders import replace_table
+from topicfolio.sources.folders import names_in, replace_table
 
-LOG_SCHEMA = T.StructType(WORKS.fields + [
+# The merged table keeps the markers too: they hold the update times of works without rows.
+MERGED_SCHEMA = T.StructType(WORKS.fields + [
+    T.StructField("updated_date", T.TimestampType()),
     T.StructField("is_marker", T.BooleanType()),
-    T.StructField("batch_id", T.LongType()),
 ])
-
-
-def newest_versions(records_stream: DataFrame) -> DataFrame:
-    """The newest record per work id, updated as versions arrive."""
-    cols = records_stream.columns
-    return records_stream.groupBy("id").agg(F.max_by(F.struct(*cols), "updated_date").alias("rec"))
+LOG_SCHEMA = T.StructType(MERGED_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFrame, overrides: DataFrame,
@@ -64,30 +60,23 @@ def start_harvest(records_stream: DataFrame, roster: DataFrame, aliases: DataFra
     published: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = batch.select("rec.*").persist()
-        rows = harvest_current(current, id_counts, rules, overrides, start).withColumn(
-            "is_marker", F.lit(False)
-        )
-        markers = current.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "work_id" else F.col("id").alias("work_id")
-              for f in WORKS.fields],
-            F.lit(True).alias("is_marker"),
-        )
+        versions = harvest_fields(batch, start)
+        rows = harvest_current(dedupe_work_records(versions), id_counts, rules, overrides, versions, ["updated_date"])
+        markers = batch.groupBy(F.col("id").alias("work_id")).agg(F.max("updated_date").alias("updated_date"))
         (
-            rows.unionByName(markers).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            rows.withColumn("is_marker", F.lit(False))
+            .unionByName(markers.withColumn("is_marker", F.lit(True)), allowMissingColumns=True)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
             .parquet(log_path)
         )
-        current.unpersist()
         if (batch_id + 1) % merge_every == 0:
             merge_log(batch.sparkSession, log_path, buckets)
         if publish_path is not None:
             replace_table(current_works(batch.sparkSession, log_path), publish_path, previous_is_own=bool(published))
             published.append(batch_id)
 
-    writer = newest_versions(records_stream).writeStream.outputMode("update").foreachBatch(write).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = records_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -97,10 +86,21 @@ def _merged_path(log_path: str) -> str:
 
 
 def _newest_rows(spark: SparkSession, log_path: str, after: int) -> DataFrame:
-    """The log's rows of the latest batch of each work, markers included, among batches later than ``after``."""
+    """The log's rows of the newest version of each work, markers included, among batches later than ``after``."""
     log = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("batch_id") > after)
-    log = log.withColumn("_latest", F.max("batch_id").over(Window.partitionBy("work_id")))
-    return log.where(F.col("batch_id") == F.col("_latest")).drop("_latest")
+    batches = [int(n.removeprefix("batch_id=")) for n in names_in(spark, log_path) if n.startswith("batch_id=")]
+    if sum(n > after for n in batches) < 2:  # a batch has one version of each work
+        return log
+    version = F.struct("updated_date", "batch_id")
+    log = log.withColumn("_newest", F.max(version).over(Window.partitionBy("work_id")))
+    return log.where(version == F.col("_newest")).drop("_newest")
+
+
+def _without_stale(newest: DataFrame, merged: DataFrame) -> DataFrame:
+    """Leaves out works of which the merged table has a newer version."""
+    known = merged.where("is_marker").select("work_id", F.col("updated_date").alias("_known"))
+    stale = newest.where("is_marker").join(known, "work_id").where("_known > updated_date").select("work_id")
+    return newest.join(stale, "work_id", "left_anti")
 
 
 def merge_log(spark: SparkSession, log_path: str, buckets: int = 64) -> None:
@@ -112,24 +112,25 @@ def merge_log(spark: SparkSession, log_path: str, buckets: int = 64) -> None:
     path = _merged_path(log_path)
     if latest_version(spark, path) is None:
         create_buckets(spark, path, "work_id", buckets)
-    done = latest_version(spark, path).progress
-    newest = _newest_rows(spark, log_path, done)
+    merged = latest_version(spark, path)
+    newest = _newest_rows(spark, log_path, merged.progress)
     upto = newest.agg(F.max("batch_id")).first()[0]
     if upto is not None:
-        merge_rows(spark, path, WORKS, newest.where("not is_marker"), newest.select("work_id"), progress=upto)
+        fresh = _without_stale(newest, read_buckets(spark, path, MERGED_SCHEMA, version=merged))
+        merge_rows(spark, path, MERGED_SCHEMA, fresh, fresh.where("is_marker").select("work_id"), progress=upto)
 
 
 def current_works(spark: SparkSession, log_path: str) -> DataFrame:
-    """The works table as of the last finished batch: each work's rows from its latest batch.
+    """The works table as of the last finished batch: the rows of each work's newest version.
 
     Works of the merged table are only looked up among those of later batches.
     """
     path = _merged_path(log_path)
     merged = latest_version(spark, path)
     newest = _newest_rows(spark, log_path, merged.progress if merged else -1)
-    rows = newest.where("not is_marker").select(*WORKS_COLUMNS)
     if merged is None:
-        return rows
-    before = read_buckets(spark, path, WORKS, version=merged)
-    touched = newest.select(F.col("work_id").alias("_touched")).distinct()
-    return before.join(touched, before["work_id"].eqNullSafe(F.col("_touched")), "left_anti").unionByName(rows)
+        return newest.where("not is_marker").select(*WORKS_COLUMNS)
+    before = read_buckets(spark, path, MERGED_SCHEMA, version=merged)
+    fresh = _without_stale(newest, before)
+    kept = before.join(fresh.where("is_marker").select("work_id"), "work_id", "left_anti")
+    return kept.unionByName(fresh.drop("batch_id")).where("not is_marker").select(*WORKS_COLUMNS)
