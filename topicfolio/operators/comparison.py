@@ -91,24 +91,30 @@ def institution_network(current: DataFrame, start: dt.date | str = DEFAULT_START
 
 
 def harvest_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per work of either works table, whether its rows differ, and whether its units or topics do."""
+    """Per work of either works table, whether its rows differ, and whether its units or topics do.
+
+    Rows are compared by 128-bit fingerprints of all their columns, so both tables
+    are shuffled once, by work, without their texts.
+    """
+    parts = {"rows": WORKS_COLUMNS, "units": ["author_openalex_id", "unit_id_auto"], "concepts": ["concept_id"]}
+
     def described(df, side):
-        rows = df.select(*WORKS_COLUMNS).distinct()
-        return rows.groupBy("work_id").agg(
-            F.count("*").alias(f"rows_{side}"),
-            F.array_sort(F.collect_set(F.to_json(F.struct(*WORKS_COLUMNS)))).alias(f"all_{side}"),
-            F.array_sort(F.collect_set(F.struct("author_openalex_id", "unit_id_auto"))).alias(f"units_{side}"),
-            F.array_sort(F.collect_set("concept_id")).alias(f"concepts_{side}"),
-        )
-
-    one, other = described(before, "before"), described(after, "after").withColumnRenamed("work_id", "after_id")
-    both = one.join(other, F.col("work_id").eqNullSafe(F.col("after_id")), "full")
-    status = F.when(F.col("rows_before").isNull(), "new").when(F.col("rows_after").isNull(), "gone").when(
-        F.col("all_before") == F.col("all_after"), "same").otherwise("changed")
+        prints = [F.unhex(F.md5(F.to_json(F.struct(*columns)))).alias(part) for part, columns in parts.items()]
+        return df.select("work_id", F.lit(side).alias("side"), *prints)
+
+    def found(part, side):
+        return F.collect_set(F.when(F.col("side") == side, F.col(part))).alias(f"{part}_{side}")
+
+    both = described(before, "before").unionByName(described(after, "after")).groupBy("work_id").agg(
+        *[found(part, side) for part in parts for side in ("before", "after")])
+
+    def differs(part):
+        return F.array_sort(f"{part}_before") != F.array_sort(f"{part}_after")
+
+    new, gone = F.size("rows_before") == 0, F.size("rows_after") == 0
     return both.select(
-        F.coalesce("work_id", "after_id").alias("work_id"), status.alias("status"),
-        F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
-        F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
-        (F.col("units_before") != F.col("units_after")).alias("units_changed"),
-        (F.col("concepts_before") != F.col("concepts_after")).alias("concepts_changed"),
+        "work_id", F.when(new, "new").when(gone, "gone").when(differs("rows"), "changed").otherwise("same").alias("status"),
+        F.size("rows_before").cast("bigint").alias("rows_before"), F.size("rows_after").cast("bigint").alias("rows_after"),
+        F.when(~new & ~gone, differs("units")).alias("units_changed"),
+        F.when(~new & ~gone, differs("concepts")).alias("concepts_changed"),
     )
