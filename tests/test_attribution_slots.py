@@ -1,7 +1,9 @@
 """An author's first authorship is found in lists of any length."""
 
+import datetime as dt
+
 from topicfolio import schemas
-from topicfolio.operators.attribution import author_slots
+from topicfolio.operators.attribution import author_slots, newest_roster_pairs
 
 
 def test_first_authorships_of_a_long_list(spark):
@@ -12,3 +14,20 @@ def test_first_authorships_of_a_long_list(spark):
     got = {r.author_openalex_id: (r.position, r.authorship.raw_affiliation_string)
            for r in author_slots(spark.createDataFrame(records, schemas.WORK_RECORD)).collect()}
     assert got == {a: (k, f"{a} at {k - 1}") for k, a in enumerate(names, 2)}
+
+
+def test_roster_authors_of_the_newest_version(spark):
+    # Versions made up for the test; year and day tell them apart.
+    def version(work, day, *authors):
+        found = [(None if a is None else (a,), f"{a} in slot {k}", None) for k, a in enumerate(authors, 1)]
+        return (work, None, None, day, None, found, None, dt.datetime(2024, 1, day))
+
+    records = [
+        version("W1", 1, "A1", "A2"), version("W1", 2, "A3", "A2", "A2"), version("W1", 2, "A3", "A2", "A2"),
+        version("W2", 3, "A1"), version("W2", 4), version("W3", 1, None, "A1"), version("W3", 1, None, "A1"),
+    ]
+    counts = spark.createDataFrame([("A1", 1), ("A2", 2)], "openalex_id string, roster_rows long")
+    got = newest_roster_pairs(spark.createDataFrame(records, schemas.WORK_RECORD), counts, ["publication_year"])
+    rows = sorted((r.work_id, r.publication_year, r.author_openalex_id, r.position, r.authorship.raw_affiliation_string, r.roster_rows)
+                  for r in got.collect())
+    assert rows == [("W1", 2, "A2", 2, "A2 in slot 2", 2), ("W3", 1, "A1", 2, "A1 in slot 2", 1)]

@@ -19,7 +19,7 @@ sort-merge join (with skew splitting) beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicfolio.functions.pyregex import first_match
@@ -112,6 +112,31 @@ def roster_pairs(current: DataFrame, id_counts: DataFrame, keep: list | None = N
     )
 
 
+def newest_roster_pairs(versions: DataFrame, id_counts: DataFrame, keep: list | None = None) -> DataFrame:
+    """The pairs of :func:`roster_pairs` on the newest version of each work, chosen here from all ``versions``.
+
+    Most authors of a work aren't on the roster, so authorships meet the roster
+    first, and only those found are shuffled by work.  The version is chosen from
+    ``keep`` alone.  Both are dealt out before they are sorted: a sort of whole
+    records in the tasks that read them would spill most of the input.
+    """
+    slots = versions.select(F.col("id").alias("work_id"), F.col("updated_date").alias("_version"),
+                            F.posexplode("authorships").alias("_at", "authorship"))
+    listed = slots.join(id_counts, F.col("authorship.author.id") == F.col("openalex_id")).repartition("work_id")
+    newest_first = F.col("_version").desc()
+    place = F.row_number().over(Window.partitionBy("work_id", "openalex_id").orderBy(newest_first, "_at"))
+    firsts = listed.withColumn("_place", place).where("_place = 1")
+    works = versions.select("id", F.col("updated_date").alias("_newest"), *(keep or [])).repartition("id")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.col("_newest").desc()))
+    works = works.withColumn("_rank", rank).where("_rank = 1")
+    # An author's newest version is never newer than the work's.  As an equality this would be a key of the join and shuffle again.
+    is_newest = F.coalesce(F.col("_version") >= F.col("_newest"), F.col("_newest").isNull())
+    return firsts.join(works, (F.col("work_id") == F.col("id")) & is_newest).select(
+        "work_id", *(keep or []), F.col("openalex_id").alias("author_openalex_id"),
+        (F.col("_at") + 1).cast("int").alias("position"), "authorship", "roster_rows",
+    )
+
+
 def repeat_by(df: DataFrame, count_col: str = "roster_rows") -> DataFrame:
     """Repeat each row ``count_col`` times (roster rows that give the same ID)."""
     return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col(count_col).cast("int")))).drop(

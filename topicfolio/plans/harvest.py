@@ -1,9 +1,8 @@
 """The harvest: nested work records and the roster become the flat works table.
 
-One Spark plan: date filter, newest version per work (one shuffle by work id),
-one row per distinct roster author on each work (IDs alone are joined with the
-roster), unit attribution, then one row per usable concept, repeated for
-roster rows that give the same ID.
+One Spark plan: date filter, one row per distinct roster author on the newest
+version of each work, unit attribution, then one row per usable concept,
+repeated for roster rows that give the same ID.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicfolio.operators.attribution import repeat_by, resolve, roster_pairs
+from topicfolio.operators.attribution import newest_roster_pairs, repeat_by, resolve, roster_pairs
 from topicfolio.operators.facts import global_concept_counts
-from topicfolio.operators.records import DEFAULT_START, dedupe_work_records, explode_concepts, harvest_fields, since_condition, with_dates
+from topicfolio.operators.records import DEFAULT_START, explode_concepts, harvest_fields
 from topicfolio.operators.roster import roster_id_counts, roster_ids
 from topicfolio.operators.seeds import AliasRules, alias_rule_table, load_alias_rules
 from topicfolio.schemas import GLOBALS, WORKS, WORKS_COLUMNS
@@ -33,8 +32,8 @@ def harvest_works(records: DataFrame, roster: DataFrame, aliases: DataFrame, ove
     """
     counts = roster_id_counts(roster_ids(roster))
     rules = load_alias_rules(alias_rule_table(aliases))
-    versions = harvest_fields(records, start)
-    return harvest_current(dedupe_work_records(versions), counts, rules, overrides, versions)
+    pairs = newest_roster_pairs(harvest_fields(records, start), counts, ["published_date", "year", "concepts"])
+    return _works_rows(pairs, rules, overrides, [])
 
 
 def harvest_current(current: DataFrame, id_counts: DataFrame, rules: AliasRules, overrides: DataFrame,
@@ -46,6 +45,11 @@ def harvest_current(current: DataFrame, id_counts: DataFrame, rules: AliasRules,
     """
     more = list(keep or [])
     pairs = roster_pairs(current, id_counts, ["published_date", "year", "concepts", *more], versions)
+    return _works_rows(pairs, rules, overrides, more)
+
+
+def _works_rows(pairs: DataFrame, rules: AliasRules, overrides: DataFrame, more: list) -> DataFrame:
+    """The rows of the works table, and the columns ``more``, for roster authors on works."""
     resolved = resolve(pairs, rules, overrides)
     keep = ["work_id", "published_date", "year", "author_openalex_id", "raw_affiliation", "unit_id_auto",
             "unit_name_auto", "institution_ror", "roster_rows", *more]
@@ -84,8 +88,7 @@ def harvest_topics(records: DataFrame, roster: DataFrame, aliases: DataFrame, ov
     however often the roster lists them.
     """
     counts = roster_id_counts(roster_ids(roster))
-    dated = with_dates(dedupe_work_records(records)).where(since_condition(start))
-    pairs = roster_pairs(dated, counts, ["published_date", "year"], records)
+    pairs = newest_roster_pairs(harvest_fields(records, start), counts, ["published_date", "year"])
     resolved = resolve(pairs, load_alias_rules(alias_rule_table(aliases)), overrides)
     return resolved.join(topics, "work_id").withColumnsRenamed(
         {"topic_id": "concept_id", "topic_level": "concept_level", "topic_label": "concept_label_openalex"}

@@ -28,8 +28,7 @@ def _counts(spark, data_dir):
 
 
 def _pairs(spark, data_dir):
-    return attribution.roster_pairs(_current(spark, data_dir), _counts(spark, data_dir),
-                                    versions=read_table(spark, data_dir, "work_records"))
+    return attribution.newest_roster_pairs(read_table(spark, data_dir, "work_records"), _counts(spark, data_dir))
 
 
 def _rules(spark, data_dir):
