@@ -15,6 +15,13 @@ from topicfolio.llm import decontamination, jaccard_join, packing, quality_rules
 from topicfolio.session import stored
 from topicfolio.sources.tables import table_path
 
+#: Documents that a Python worker gets at a time.  A batch is held several times over, in the JVM and in the worker.
+BATCH_ROWS = 500
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that every quality rule accepts."""
@@ -23,6 +30,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the model, trained on the labels, finds unlikely to be toxic."""
+    _small_batches(spark)
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = toxicity.train(*toxicity.labelled_sample(docs, labels))
     return toxicity.with_scores(docs, model).where("score < 0.5").select("row.*")
@@ -30,6 +38,7 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 % of its five-word shingles."""
+    _small_batches(spark)
     return jaccard_join.one_of_each_group(docs, width=5, similarity=Fraction(4, 5))
 
 
