@@ -91,3 +91,15 @@ def test_upsert_of_one_work_rewrites_one_bucket(spark, data_root):
     harvest.upsert_bucketed_works(spark, path, records, *seeds)
     after = buckets.latest_version(spark, path)
     assert sum(a != b for a, b in zip(before.updates, after.updates)) <= 1
+
+
+def test_only_keys_are_stored_aside(spark, monkeypatch):
+    """New rows are written once, straight into their buckets."""
+    path = tempfile.mkdtemp(prefix="buckets-") + "/t"
+    buckets.create_buckets(spark, path, "id", 4)
+    columns = []
+    monkeypatch.setattr(buckets, "stored", lambda df, name, f=buckets.stored: columns.append(df.columns) or f(df, name))
+    buckets.merge_rows(spark, path, SCHEMA, table(spark, [("a", 1), ("b", 2)]))
+    buckets.merge_rows(spark, path, SCHEMA, table(spark, [("a", 3)]), table(spark, [("a", 0)]))
+    assert content(spark, path) == Counter([("a", 3), ("b", 2)])
+    assert all(c == ["id"] for c in columns)

@@ -76,15 +76,18 @@ def merge_rows(spark: SparkSession, path: str, schema: T.StructType, rows: DataF
     if old is None:
         raise FileNotFoundError(f"{path} holds no table in buckets")
     key, update = old.key, uuid.uuid4().hex[:12]
-    rows = stored(rows.select(*schema.names), "new-rows")
+    folder = f"{path}/rows/{update}"
+
+    def add(some: DataFrame) -> None:
+        some.withColumn("bucket", old.bucket()).hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(folder)
+
     gone = stored((rows.limit(0) if replaced is None else replaced).select(key).distinct(), "replaced-keys")
-    changed = rows.select(key).unionByName(gone).select(old.bucket().alias("bucket")).distinct()
-    changed = sorted(r["bucket"] for r in changed.collect())  # at most one row per bucket
+    add(rows.select(*schema.names))
+    changed = {r["bucket"] for r in gone.select(old.bucket().alias("bucket")).distinct().collect()}  # at most one row per bucket
+    changed = sorted(changed | {int(name.removeprefix("bucket=")) for name in names_in(spark, folder) if name.startswith("bucket=")})
     before = read_buckets(spark, path, schema, changed, old)
-    kept = before.join(gone.withColumnRenamed(key, "_gone"), before[key].eqNullSafe(F.col("_gone")), "left_anti")
-    merged = kept.unionByName(rows).withColumn("bucket", old.bucket()).hint("rebalance", "bucket")
-    merged.write.partitionBy("bucket").parquet(f"{path}/rows/{update}")
-    filled = set(names_in(spark, f"{path}/rows/{update}"))
+    add(before.join(gone.withColumnRenamed(key, "_gone"), before[key].eqNullSafe(F.col("_gone")), "left_anti"))
+    filled = set(names_in(spark, folder))
     updates = list(old.updates)
     for k in changed:
         updates[k] = update if f"bucket={k}" in filled else None
