@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import split_words
-from topicfolio.llm.jaccard_join import one_of_each_group, similar_documents, sketch_keys
+from topicfolio.llm.jaccard_join import _close_pairs, one_of_each_group, similar_documents, sketch_keys
 from topicfolio.llm.word_hashes import text_shingles, text_words
 
 
@@ -77,6 +77,15 @@ def test_empty_upper_parts_leave_the_lower_ones_as_they_are():
     assert len(np.intersect1d(*keys))
 
 
+def test_every_set_with_a_close_partner_is_in_a_nearest_pair(spark):
+    # Sets 2 and 3 are close to 1 only; 4 is far from all, and 5 shares no part with them.
+    bits = {1: b"\0" * 8, 2: b"\x07" + b"\0" * 7, 3: b"\0" * 7 + b"\x0f", 4: b"\xff" * 8, 5: b"\0" * 8}
+    rows = [(9 if k == 5 else 7, 0, k, k, 20, bytearray(sketch)) for k, sketch in bits.items()]
+    apart = spark.createDataFrame(rows, "key long, band int, set_id long, root long, size long, sketch binary")
+    got = sorted(tuple(r) for r in _close_pairs(apart, Fraction(4, 5), nearest=True).collect())
+    assert got == [(1, 2), (1, 3)]
+
+
 def test_one_of_each_group_keeps_the_smallest_key(odd_docs):
     kept = one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns

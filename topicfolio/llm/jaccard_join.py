@@ -189,13 +189,18 @@ def _sketches(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
 def _close_pairs(apart: DataFrame, similarity: Fraction, nearest: bool) -> DataFrame:
     """Pairs of sets that share a key, lie in different components and have sketches close enough.
 
-    With ``nearest``, only the closest such partner of each set in a block.
+    With ``nearest``, only the closest such partner of each set in a block, so that
+    every set with such a partner is in some pair.
 
     The members of a key are dealt into blocks of about ``BLOCK`` sets, and each
     pair of blocks is compared on its own, so no task holds more than two blocks.
+    Few keys need more than one block; only these are joined, so that sketches are
+    shuffled once.
     """
     sizes = apart.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = apart.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    large = sent_if_small(stored(sizes.where("blocks > 1"), "large-parts"))
+    rows = apart.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                        "set_id", "root", "size", "sketch")
@@ -217,17 +222,17 @@ def _close_pairs(apart: DataFrame, similarity: Fraction, nearest: bool) -> DataF
                     some = slice(first + k, min(first + k + step, last))
                     most = sizes[some, None] + sizes[None, first:last]
                     fits = apart * share.denominator <= most * share.numerator
-                    fits &= roots[some, None] < roots[None, first:last]
+                    fits &= roots[some, None] != roots[None, first:last]
                     if nearest:
                         a = np.flatnonzero(fits.any(axis=1))
                         b = np.where(fits[a], apart[a], 1 << 40).argmin(axis=1)
                     else:
-                        a, b = np.nonzero(fits)
+                        a, b = np.nonzero(fits & (roots[some, None] < roots[None, first:last]))
                     found.append((ids[first + k + a], ids[first + b]))
             if found:
                 yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in zip(*found)], ["a", "b"])
 
-    return map_batches(rows, compare, "a long, b long").distinct()
+    return map_batches(rows, compare, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
@@ -259,10 +264,12 @@ def similarity_components(docs: DataFrame, text: str = "text", width: int = 5,
     ``set_id`` and ``root`` for every set with a link to a different set; a set
     that is missing here stands alone.
 
-    Of the sets that share a part, each is first compared with one hub, which
-    joins most groups with as many comparisons as members.  Sets that still lie
+    Of the sets that share a part, each is first compared with the hub of most of
+    its parts, which joins most groups with as many comparisons as members.  Sets that still lie
     in different components are then compared by their sketches, first with
     their closest partner, and what remains with every partner close enough.
+    A set without a close partner the first time has none later, as components
+    only grow, so few texts are left to move.
     """
     texts = docs.select(F.col(text).alias("text"))
     shared = stored(_shared_keys(_keys(texts, width, similarity)), "sets-of-parts")
@@ -270,16 +277,18 @@ def similarity_components(docs: DataFrame, text: str = "text", width: int = 5,
     found = with_sets(texts, "text", width).join(members, "set_id", "left_semi")
     found = stored(found.groupBy("set_id").agg(F.first("text").alias("text")), "candidate-texts")
 
-    stars = shared.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    stars = shared.where("set_id <> hub").groupBy("set_id", "hub").agg(F.count("*").alias("keys"))
+    stars = stars.groupBy(F.col("set_id").alias("b")).agg(F.max_by("hub", F.struct("keys", "hub")).alias("a")).select("a", "b")
     links = stored(_verified(stars, found, width, similarity), "links")
-    sketches = _sketches(found, width, similarity)
     shared = stored(_one_key_of_each_group(shared), "groups-of-sets")
     for nearest in (True, False):
         roots = connected_components(links).withColumnRenamed("node", "set_id")
         placed = shared.join(roots, "set_id", "left").select("key", "band", "set_id", F.coalesce("root", "set_id").alias("root"))
         split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        apart = stored(placed.join(split.select("key"), "key").join(sketches, ["set_id", "band"]), "parts-apart")
+        apart = stored(placed.join(split.select("key"), "key").join(_sketches(found, width, similarity), ["set_id", "band"]), "parts-apart")
         pairs = stored(_close_pairs(apart, similarity, nearest), "close-pairs")
+        close = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "close-sets")
+        found, shared = (x.join(sent_if_small(close), "set_id", "left_semi") for x in (found, shared))
         links = links.unionByName(stored(_verified(pairs, found, width, similarity), "links"))
     return connected_components(links)
 
