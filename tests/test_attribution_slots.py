@@ -3,7 +3,7 @@
 import datetime as dt
 
 from topicfolio import schemas
-from topicfolio.operators.attribution import author_slots, newest_roster_pairs
+from topicfolio.operators.attribution import author_slots, maybe_rostered, newest_roster_pairs
 
 
 def test_first_authorships_of_a_long_list(spark):
@@ -31,3 +31,11 @@ def test_roster_authors_of_the_newest_version(spark):
     rows = sorted((r.work_id, r.publication_year, r.author_openalex_id, r.position, r.authorship.raw_affiliation_string, r.roster_rows)
                   for r in got.collect())
     assert rows == [("W1", 2, "A2", 2, "A2 in slot 2", 2), ("W3", 1, "A1", 2, "A1 in slot 2", 1)]
+
+
+def test_filter_keeps_every_roster_author_and_few_others(spark):
+    ids = spark.range(20_000).selectExpr("concat('A', id) openalex_id")
+    roster = ids.where("openalex_id like '%7'")
+    kept = {r.openalex_id for r in maybe_rostered(ids.unionByName(spark.sql("select string(null) openalex_id")), roster).collect()}
+    wanted = {f"A{k}" for k in range(7, 20_000, 10)}
+    assert wanted <= kept and len(kept - wanted) < 100

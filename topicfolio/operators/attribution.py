@@ -14,7 +14,8 @@ Everything but the regex search is built-in expressions over arrays and
 structs.  Joins with the roster and the seeds carry no broadcast hints:
 Spark broadcasts a side when its estimated or, under adaptive execution,
 measured size is below the broadcast threshold, and falls back to a
-sort-merge join (with skew splitting) beyond it.
+sort-merge join (with skew splitting) beyond it.  Only the roster's bit filter,
+whose size is bounded, is always broadcast.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from topicfolio.functions.text import blank_to_null, ustrip
 from topicfolio.operators.seeds import AliasRules, override_table
 from topicfolio.schemas import INSTITUTION
 
+# Words of 64 bits in the roster's filter at most: about 17 million bits.
+FILTER_WORDS = 1 << 18
+
 
 def best_institution(institutions: Column) -> Column:
     """The institution with the longest display name (NULL as 0 characters); the first wins ties."""
@@ -112,17 +116,34 @@ def roster_pairs(current: DataFrame, id_counts: DataFrame, keep: list | None = N
     )
 
 
+def maybe_rostered(slots: DataFrame, id_counts: DataFrame) -> DataFrame:
+    """The rows of ``slots`` without most of those whose ``openalex_id`` isn't on the roster; none that is gets lost.
+
+    Each roster ID sets the bit that its hash names.  Every task gets these bits, so a
+    roster too large to broadcast needn't be met by the authorships of all other authors.
+    """
+    code = F.xxhash64("openalex_id")
+    word, bit = F.pmod(code, F.lit(FILTER_WORDS)), F.shiftrightunsigned(code, 58).cast("int")
+    ones = id_counts.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
+    bits = ones.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return slots.join(F.broadcast(bits), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 def newest_roster_pairs(versions: DataFrame, id_counts: DataFrame, keep: list | None = None) -> DataFrame:
     """The pairs of :func:`roster_pairs` on the newest version of each work, chosen here from all ``versions``.
 
     Most authors of a work aren't on the roster, so authorships meet the roster
-    first, and only those found are shuffled by work.  The version is chosen from
+    first, and only those found are shuffled by work.  Of an authorship's
+    institutions only the chosen one is kept.  The version is chosen from
     ``keep`` alone.  Both are dealt out before they are sorted: a sort of whole
     records in the tasks that read them would spill most of the input.
     """
     slots = versions.select(F.col("id").alias("work_id"), F.col("updated_date").alias("_version"),
-                            F.posexplode("authorships").alias("_at", "authorship"))
-    listed = slots.join(id_counts, F.col("authorship.author.id") == F.col("openalex_id")).repartition("work_id")
+                            F.posexplode("authorships").alias("_at", "_listed"))
+    slots = maybe_rostered(slots.withColumn("openalex_id", F.col("_listed.author.id")), id_counts)
+    chosen = F.array(best_institution(F.col("_listed.institutions"))).alias("institutions")
+    authorship = F.struct(F.col("_listed.raw_affiliation_string"), chosen).alias("authorship")
+    listed = slots.select("work_id", "_version", "_at", "openalex_id", authorship).join(id_counts, "openalex_id").repartition("work_id")
     newest_first = F.col("_version").desc()
     place = F.row_number().over(Window.partitionBy("work_id", "openalex_id").orderBy(newest_first, "_at"))
     firsts = listed.withColumn("_place", place).where("_place = 1")
